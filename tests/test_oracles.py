@@ -1,0 +1,21 @@
+"""Each job with a SQL statement of its result must match it on real and odd tables."""
+
+import pytest
+
+from tests.compare import assert_same, duck
+from threatlens import jobs
+from threatlens.plans.sql import oracle_queries
+
+ORACLES = oracle_queries()
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_matches_sql_sf001(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same(df.collect(), duck(sf001, ORACLES[name]))
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_matches_sql_odd(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df.collect(), duck(odd, ORACLES[name]))
