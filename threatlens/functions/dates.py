@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.functions.sqltext import quote
 from threatlens.functions.text import strip
 
 # Values (compared after trimming, in any case) that mean "no date given".
@@ -35,7 +36,7 @@ SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
-    return F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-M-d"))
+    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
 
 
 def date_format_of(text: Column) -> Column:
@@ -47,17 +48,10 @@ def date_format_of(text: Column) -> Column:
     return expr.otherwise(UNKNOWN)
 
 
-def parse_date(raw: Column, patterns: list[str] | None = None) -> Column:
-    """Struct ``(parsed_date, format, status)`` for one column of date text.
-
-    Skipped text has neither a date nor a format. A shape that matches but
-    names an impossible date (``2021-02-30``) keeps its format and fails.
-    """
-    patterns = DEFAULT_PATTERNS if patterns is None else patterns
-    text = strip(raw)
-    skipped = raw.isNull() | F.lower(text).isin(SKIP_VALUES)
-    fmt = date_format_of(text)
-
+def _parse_steps(patterns: list[str]) -> tuple[Column, Column, Column]:
+    """Expressions over the staged columns ``_dtext`` (trimmed) and ``_dfmt``."""
+    text = F.col("_dtext")
+    fmt = F.col("_dfmt")
     slash = F.split(text, "/")
     first = slash.getItem(0).cast("int")
     second = slash.getItem(1).cast("int")
@@ -65,27 +59,41 @@ def parse_date(raw: Column, patterns: list[str] | None = None) -> Column:
         .otherwise(_ymd(slash.getItem(2), first, second))
     month_year = _ymd(slash.getItem(1), first, F.lit(1))
     spaced = F.regexp_replace(text, r"\s+", " ")
-    text_month = F.coalesce(F.try_to_date(spaced, F.lit("MMMM yyyy")),
-                            F.try_to_date(spaced, F.lit("MMM yyyy")))
-    rewritten = F.regexp_replace(text, r"(?i)\bsept\b", "Sep")
-    unknown = F.coalesce(*[F.try_to_date(rewritten, F.lit(p)) for p in patterns])
-
+    text_month = F.coalesce(F.try_to_date(spaced, "MMMM yyyy"), F.try_to_date(spaced, "MMM yyyy"))
+    rewritten = "regexp_replace(_dtext, '(?i)\\\\bsept\\\\b', 'Sep')"
+    unknown = F.expr("coalesce(" + ", ".join(f"try_to_date({rewritten}, {quote(p)})" for p in patterns) + ")")
     parsed = (
-        F.when(fmt.isin("iso_datetime", "iso_date"),
-               F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+        F.when(F.col("_dskip"), F.lit(None).cast("date"))
+        .when(fmt.isin("iso_datetime", "iso_date"), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
         .when(fmt == "us_slash", us_slash)
         .when(fmt == "month_year_slash", month_year)
         .when(fmt == "text_month_year", text_month)
         .when(fmt == "year_only", _ymd(text, F.lit(1), F.lit(1)))
         .otherwise(unknown)
     )
-    return F.when(skipped, F.struct(F.lit(None).cast("date").alias("parsed_date"),
-                                    F.lit(None).cast("string").alias("format"),
-                                    F.lit(SKIPPED).alias("status"))) \
-        .otherwise(F.struct(parsed.alias("parsed_date"), fmt.alias("format"),
-                            F.when(parsed.isNotNull(), SUCCESS).otherwise(FAILED).alias("status")))
+    out_fmt = F.when(F.col("_dskip"), F.lit(None).cast("string")).otherwise(fmt)
+    status = (F.when(F.col("_dskip"), F.lit(SKIPPED))
+              .when(F.col("_dparsed").isNotNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILED)))
+    return parsed, out_fmt, status
+
 
+def with_parsed_date(df: DataFrame, col: str, date_out: str, format_out: str | None = None,
+                     status_out: str | None = None, patterns: list[str] | None = None) -> DataFrame:
+    """Add the parsed date (and optionally the format and status) of ``col``.
 
-def to_date_or_null(raw: Column) -> Column:
-    """The parsed date, null unless parsing succeeded."""
-    return parse_date(raw).getField("parsed_date")
+    Skipped text has neither a date nor a format. A shape that matches but
+    names an impossible date (``2021-02-30``) keeps its format and fails.
+    The trimmed text and its shape are staged as columns so that every rule
+    reads them once.
+    """
+    patterns = DEFAULT_PATTERNS if patterns is None else patterns
+    staged = df.withColumn("_dtext", strip(F.col(col))) \
+        .withColumn("_dskip", F.col(col).isNull() | F.lower(F.col("_dtext")).isin(SKIP_VALUES)) \
+        .withColumn("_dfmt", date_format_of(F.col("_dtext")))
+    parsed, out_fmt, status = _parse_steps(patterns)
+    staged = staged.withColumn("_dparsed", parsed)
+    if format_out:
+        staged = staged.withColumn(format_out, out_fmt)
+    if status_out:
+        staged = staged.withColumn(status_out, status)
+    return staged.withColumn(date_out, F.col("_dparsed")).drop("_dtext", "_dskip", "_dfmt", "_dparsed")

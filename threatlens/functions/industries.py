@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.functions.sqltext import first_match, map_literal, quote
 from threatlens.functions.text import strip, title_case
 
 # Sector codes, matched exactly in any case.
@@ -45,15 +46,16 @@ SECTOR_KEYWORDS = [
 UNKNOWN = "Unknown"
 
 
-def classify_sector(raw: Column) -> Column:
-    """Sector of an organisation type: code, then keyword, then title case."""
-    text = strip(raw)
-    codes = F.create_map(*[F.lit(x) for kv in SECTOR_CODES.items() for x in kv])
-    lowered = F.lower(text)
-    keyword = None
-    for word, sector in SECTOR_KEYWORDS:
-        cond = lowered.contains(word)
-        keyword = F.when(cond, sector) if keyword is None else keyword.when(cond, sector)
-    return (F.when(text.isNull() | (text == ""), F.lit(UNKNOWN))
-            .otherwise(F.coalesce(F.try_element_at(codes, F.upper(text)), keyword,
-                                  title_case(text))))
+def with_sector(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``, the sector of the organisation type in ``col``.
+
+    Blank text is Unknown; else an exact code in any case, else the first
+    keyword found in the lower-cased text, else the text in title case.
+    """
+    codes = F.expr(f"try_element_at({map_literal(SECTOR_CODES.items())}, upper(_sector_text))")
+    keyword = first_match([(f"contains(lower(_sector_text), {quote(w)})", sector)
+                           for w, sector in SECTOR_KEYWORDS])
+    text = F.col("_sector_text")
+    decided = F.when(text.isNull() | (text == ""), F.lit(UNKNOWN)) \
+        .otherwise(F.coalesce(codes, keyword, title_case(text)))
+    return df.withColumn("_sector_text", strip(F.col(col))).withColumn(out, decided).drop("_sector_text")

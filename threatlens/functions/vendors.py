@@ -1,7 +1,9 @@
 """Canonical vendor names for raw vendor spellings.
 
-The mapping runs once per distinct spelling and is joined back, so the cost
-grows with the number of spellings, not with the number of rows.
+The alias table is a small lookup: when its row count is within a checked
+bound it is compiled into one column expression (a literal map and an ordered
+``contains`` ladder), so canonicalisation adds no shuffle. A larger table is
+joined once per distinct spelling instead.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.functions.sqltext import first_match, quote
+from threatlens.functions.sqltext import lookup as sql_lookup
 from threatlens.functions.text import blank, printable, strip, title_case
 
 # Company suffixes removed from the end of a name (up to three times), each the
@@ -38,6 +42,58 @@ def vendor_key(raw: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"\s+", " "))
 
 
+class VendorLookup:
+    """The alias table held as literals: ``alias -> canonical`` and the canonical names.
+
+    Built only from a table whose row count is checked against
+    ``MAX_INLINE_ALIASES``, so the expression it yields stays small.
+    """
+
+    def __init__(self, aliases: dict[str, str]):
+        self.aliases = aliases
+        names = sorted(set(aliases.values()))
+        # Longest lower-cased name first, ties to the smaller name.
+        self.by_length = sorted(names, key=lambda n: (-len(n.lower()), n))
+
+
+# Largest alias table compiled into a column expression; bigger tables are joined.
+MAX_INLINE_ALIASES = 5_000
+
+
+def load_lookup(aliases: DataFrame, limit: int = MAX_INLINE_ALIASES) -> VendorLookup | None:
+    """Read a small alias table as literals, or None when it holds over ``limit`` rows."""
+    rows = aliases.select("alias", "canonical").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return VendorLookup({r["alias"]: r["canonical"] for r in rows})
+
+
+def with_canonical_vendor(df: DataFrame, col: str, lookup: VendorLookup, out: str,
+                          stage: str | None = None) -> DataFrame:
+    """Add ``out`` (and ``stage``) for the raw vendor names in ``col``.
+
+    The cleaned key and the exact and substring matches are computed as
+    columns one after another, so each expression is evaluated once per row.
+    """
+    key = F.col("_vkey")
+    sub = first_match([(f"contains({quote(n.lower())}, _vkey) OR contains(_vkey, {quote(n.lower())})", n)
+                       for n in lookup.by_length])
+    staged = (df.withColumn("_vkey", vendor_key(F.col(col)))
+              .withColumn("_vexact", sql_lookup("_vkey", sorted(lookup.aliases.items())))
+              .withColumn("_vsub", F.when(F.col("_vexact").isNull(), sub))
+              .withColumn("_vblank", blank(F.col(col))))
+    is_blank = F.col("_vblank")
+    staged = staged.withColumn(
+        out, F.when(is_blank, F.lit(UNKNOWN))
+        .otherwise(F.coalesce(F.col("_vexact"), F.col("_vsub"), title_case(key))))
+    if stage:
+        staged = staged.withColumn(
+            stage, F.when(is_blank, F.lit(None).cast("string"))
+            .when(F.col("_vexact").isNotNull(), EXACT)
+            .when(F.col("_vsub").isNotNull(), SUBSTRING).otherwise(FALLBACK))
+    return staged.drop("_vkey", "_vexact", "_vsub", "_vblank")
+
+
 def _lookup(df: DataFrame, rows_bound: int) -> DataFrame:
     """Broadcast a lookup table only when its row count is proven small."""
     return F.broadcast(df) if rows_bound <= MAX_BROADCAST_ALIASES else df
@@ -49,12 +105,20 @@ def vendor_mapping(spellings: DataFrame, aliases: DataFrame, alias_rows: int | N
     Stages: ``exact`` (alias table hit), ``substring`` (the longest canonical
     name that contains the key or is contained in it, ties to the smaller
     name), ``fallback`` (title case of the key); null for blank input, which
-    maps to Unknown.
+    maps to Unknown. A small alias table is compiled into the expression;
+    a large one is joined, once per distinct spelling.
     """
+    lookup = load_lookup(aliases)
+    names = spellings.select(F.col("raw_vendor")).distinct()
+    if lookup is not None:
+        return with_canonical_vendor(names, "raw_vendor", lookup, "canonical_vendor", "stage")
+    return _joined_mapping(names, aliases, alias_rows)
+
+
+def _joined_mapping(names: DataFrame, aliases: DataFrame, alias_rows: int | None) -> DataFrame:
     if alias_rows is None:
         alias_rows = aliases.count()
-    names = spellings.select(F.col("raw_vendor")).distinct() \
-        .withColumn("_key", vendor_key(F.col("raw_vendor")))
+    names = names.withColumn("_key", vendor_key(F.col("raw_vendor")))
     alias_tab = _lookup(aliases.select(F.col("alias").alias("_alias"),
                                        F.col("canonical").alias("_exact")), alias_rows)
     with_exact = names.join(alias_tab, names["_key"] == alias_tab["_alias"], "left") \
@@ -80,8 +144,15 @@ def vendor_mapping(spellings: DataFrame, aliases: DataFrame, alias_rows: int | N
 
 def canonicalise_column(df: DataFrame, col: str, aliases: DataFrame, out: str,
                         stage: str | None = None, alias_rows: int | None = None) -> DataFrame:
-    """Add ``out`` (and optionally ``stage``) holding the canonical vendor of ``col``."""
-    mapping = vendor_mapping(df.select(F.col(col).alias("raw_vendor")), aliases, alias_rows)
+    """Add ``out`` (and optionally ``stage``) holding the canonical vendor of ``col``.
+
+    With a small alias table this is one column expression and no shuffle;
+    otherwise the distinct spellings are mapped and joined back.
+    """
+    lookup = load_lookup(aliases)
+    if lookup is not None:
+        return with_canonical_vendor(df, col, lookup, out, stage)
+    mapping = _joined_mapping(df.select(F.col(col).alias("raw_vendor")).distinct(), aliases, alias_rows)
     mapping = mapping.filter(F.col("raw_vendor").isNotNull())
     joined = df.join(mapping, df[col] == mapping["raw_vendor"], "left").drop("raw_vendor")
     joined = joined.withColumn(

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatlens.plans import analysis, enrich
-from threatlens.sources.tables import BREACHES, EXPLOITED, VULNERABILITIES, read_table
+from threatlens.plans import analysis, cleaning, enrich, ingest, quality
+from threatlens.sources import curated
+from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG,
+                                      NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES, WIDTH_LIMITS,
+                                      read_table)
 
 
 def _v(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,3 +100,139 @@ def exploit_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exploit_lag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.exploit_lag_summary(exploit_windows(spark, base_dir))
+
+
+# Feed ingestion
+
+def ingest_nvd_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.ingest_nvd_feed(read_table(spark, base_dir, NVD_PAGES))
+
+
+def ingest_kev_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.ingest_kev_catalog(read_table(spark, base_dir, KEV_CATALOG))
+
+
+def ingest_breach_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.ingest_breach_export(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def extract_breach_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.extract_breach_tables(read_table(spark, base_dir, BREACH_PAGES))
+
+
+# Cleaning rules over the raw feeds
+
+def _aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, VENDOR_ALIASES)
+
+
+def _cve_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest_nvd_feed(spark, base_dir)
+
+
+def _kev_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest_kev_catalog(spark, base_dir)
+
+
+def _breach_raw_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.ingest_breach_export_ordered(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def standardise_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.standardise_dates(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def date_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.date_audit(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def canonicalise_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.canonicalise_vendors(read_table(spark, base_dir, KEV_CATALOG), _aliases(spark, base_dir))
+
+
+def vendor_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.vendor_audit(read_table(spark, base_dir, KEV_CATALOG), _aliases(spark, base_dir))
+
+
+def canonicalise_vendor_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.canonicalise_vendor_lists(_cve_raw(spark, base_dir), _aliases(spark, base_dir))
+
+
+def classify_industries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.classify_industries(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def standardise_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.standardise_record_counts(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def relabel_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.relabel_categories(_b(spark, base_dir))
+
+
+def clean_vulnerabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.clean_vulnerabilities(_cve_raw(spark, base_dir), _aliases(spark, base_dir))
+
+
+def clean_exploited(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.clean_exploited(_kev_raw(spark, base_dir), _aliases(spark, base_dir))
+
+
+def clean_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.clean_breaches(_breach_raw_ordered(spark, base_dir))
+
+
+def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.cleaning_funnel(_cve_raw(spark, base_dir), _kev_raw(spark, base_dir),
+                                    _breach_raw_ordered(spark, base_dir), _aliases(spark, base_dir))
+
+
+# Loads into the curated tables
+
+def load_vulnerabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    batch = clean_vulnerabilities(spark, base_dir)
+    accepted, _ = curated.split_by_width(batch, WIDTH_LIMITS[VULNERABILITIES])
+    return curated.merge_by_key(_v(spark, base_dir), accepted, "cve_id",
+                                ["severity", "vendor", "publish_date", "modified_date", "description"])
+
+
+def load_exploited(spark: SparkSession, base_dir: str) -> DataFrame:
+    batch = clean_exploited(spark, base_dir)
+    accepted, _ = curated.split_by_width(batch, WIDTH_LIMITS[EXPLOITED])
+    return curated.merge_by_key(_k(spark, base_dir), accepted, "cve_id",
+                                ["vendor", "product", "exploitation_date", "required_action"],
+                                keep_old=["vulnerability_name"])
+
+
+# Data-quality audits
+
+def profile_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.profile_nulls({VULNERABILITIES: _v(spark, base_dir), EXPLOITED: _k(spark, base_dir),
+                                  BREACHES: _b(spark, base_dir)})
+
+
+def extraction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.extraction_audit(read_table(spark, base_dir, NVD_PAGES),
+                                    read_table(spark, base_dir, KEV_CATALOG),
+                                    read_table(spark, base_dir, BREACH_ROWS))
+
+
+def row_count_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.row_count_gate({"cve_raw": _cve_raw(spark, base_dir), "kev_raw": _kev_raw(spark, base_dir),
+                                   "breach_raw": ingest_breach_export(spark, base_dir)})
+
+
+def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.load_audit(read_table(spark, base_dir, BREACH_ROWS))
+
+
+def cve_kev_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cve_kev_overlap(_cve_raw(spark, base_dir), _kev_raw(spark, base_dir))
+
+
+def vendor_name_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.vendor_name_comparison(_cve_raw(spark, base_dir), _kev_raw(spark, base_dir))
+
+
+def raw_industry_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.raw_industry_counts(read_table(spark, base_dir, BREACH_ROWS))

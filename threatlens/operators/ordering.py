@@ -76,15 +76,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, value: Column,
     """
     bucket = F.floor(F.col(order) / F.lit(bucket_rows))
     tagged = df.withColumn("_bucket", bucket).withColumn("_val", value)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    tagged = tagged.withColumn("_prev", F.lag("_val").over(w)) \
-        .withColumn("_first", F.row_number().over(w) == 1)
     summary = tagged.groupBy(*keys, "_bucket").agg(
         F.max(F.struct(F.col(order).alias("_o"), F.col("_val").alias("_v"))).alias("_last"))
     summary = summary.withColumn(
         "_carry", F.lag(F.col("_last._v")).over(Window.partitionBy(*keys).orderBy("_bucket"))) \
         .select(*[F.col(k).alias(f"_sk_{k}") for k in keys], F.col("_bucket").alias("_sb"), "_carry")
-    cond = [tagged[k].eqNullSafe(summary[f"_sk_{k}"]) for k in keys] + [tagged["_bucket"] == summary["_sb"]]
-    joined = tagged.join(summary, cond, "left")
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))) \
-        .drop("_bucket", "_val", "_prev", "_first", "_carry", "_sb", *[f"_sk_{k}" for k in keys])
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    lagged = tagged.withColumn("_lagged", F.lag("_val").over(w)) \
+        .withColumn("_first", F.row_number().over(w) == 1)
+    cond = [lagged[k].eqNullSafe(summary[f"_sk_{k}"]) for k in keys] + [lagged["_bucket"] == summary["_sb"]]
+    joined = lagged.join(summary, cond, "left")
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lagged"))) \
+        .drop("_bucket", "_val", "_lagged", "_first", "_carry", "_sb", *[f"_sk_{k}" for k in keys])
