@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatlens.plans import analysis, cleaning, enrich, ingest, quality
+from threatlens.plans import analysis, cleaning, enrich, graph, ingest, quality
 from threatlens.sources import curated
 from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG,
                                       NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES, WIDTH_LIMITS,
@@ -236,3 +236,95 @@ def vendor_name_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_industry_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.raw_industry_counts(read_table(spark, base_dir, BREACH_ROWS))
+
+
+# The threat graph
+
+class Graph:
+    """Vertices and the three edge tables built from the curated tables."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        breaches = _b(spark, base_dir)
+        self.merged = enrich.exploit_windows(_v(spark, base_dir), _k(spark, base_dir))
+        self.vertices = graph.graph_vertices(self.merged, breaches)
+        self.exploits = graph.exploits_edges(self.merged)
+        self.affects = graph.affects_edges(self.merged, breaches)
+        self.breached = graph.breached_in_edges(breaches)
+
+
+def graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Graph(spark, base_dir).vertices
+
+
+def exploits_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Graph(spark, base_dir).exploits
+
+
+def breached_in_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.breached_in_edges(_b(spark, base_dir))
+
+
+def affects_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Graph(spark, base_dir).affects
+
+
+def graph_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.graph_stats(g.vertices, g.exploits, g.affects, g.breached)
+
+
+def vulnerability_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.vulnerability_centrality(g.vertices, g.exploits)
+
+
+def software_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.software_centrality(g.vertices, g.exploits, g.affects)
+
+
+def organisation_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.organisation_centrality(g.vertices, g.breached)
+
+
+def most_breached_industries(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.most_breached_industries(g.vertices, g.breached)
+
+
+def graph_vendor_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.graph_vendor_exposure(g.vertices, g.exploits)
+
+
+def vendor_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.vendor_risk_scores(g.vertices, g.exploits, g.affects)
+
+
+def degree_by_exploitation(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.degree_by_exploitation(g.vertices, g.exploits)
+
+
+def industry_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
+
+
+def industry_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.industry_communities(industry_similarity(spark, base_dir))
+
+
+def shortest_exposure_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.shortest_exposure_path(g.vertices, g.exploits, g.affects, g.breached)
+
+
+def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    risk = graph.vendor_risk_scores(g.vertices, g.exploits, g.affects)
+    sim = graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
+    return graph.graph_summary(g.vertices, [g.exploits, g.affects, g.breached], risk,
+                               graph.industry_communities(sim))
