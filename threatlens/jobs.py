@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatlens.plans import analysis, cleaning, enrich, graph, ingest, quality
+from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, quality
 from threatlens.sources import curated
 from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG,
                                       NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES, WIDTH_LIMITS,
@@ -328,3 +328,54 @@ def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     sim = graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
     return graph.graph_summary(g.vertices, [g.exploits, g.affects, g.breached], risk,
                                graph.industry_communities(sim))
+
+
+# Dashboard figures
+
+def slice_by_year_industry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.slice_by_year_industry(_b(spark, base_dir))
+
+
+def cves_above_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.cves_above_severity(_v(spark, base_dir))
+
+
+def breach_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.breach_trend(_b(spark, base_dir))
+
+
+def filtered_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.filtered_kpis(_v(spark, base_dir), _k(spark, base_dir), _b(spark, base_dir))
+
+
+def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.headline_kpis(severity_exploitation(spark, base_dir), industry_impact(spark, base_dir))
+
+
+def filter_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.filter_domains(_b(spark, base_dir), _v(spark, base_dir))
+
+
+def yearly_severity_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.yearly_severity_mix(yearly_threat_landscape(spark, base_dir))
+
+
+def lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.lag_histogram(time_to_weaponisation(spark, base_dir))
+
+
+def severity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.severity_histogram(_v(spark, base_dir))
+
+
+def lag_bracket_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.lag_bracket_distribution(time_to_weaponisation(spark, base_dir))
+
+
+def top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.top_vendors(most_exploited_vendors(spark, base_dir))
+
+
+def key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.key_findings(industry_impact(spark, base_dir), yearly_threat_landscape(spark, base_dir),
+                                  severity_exploitation(spark, base_dir), most_exploited_vendors(spark, base_dir))
