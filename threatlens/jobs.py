@@ -10,12 +10,15 @@ write under a new folder of the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, quality
-from threatlens.sources import curated
+from threatlens.session import fresh_folder
+from threatlens.sources import curated, snapshots
+from threatlens.streaming import feed
 from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG,
-                                      NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES, WIDTH_LIMITS,
-                                      read_table)
+                                      FEED_MESSAGES, NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES,
+                                      VULNERABILITIES_SCHEMA, WIDTH_LIMITS, read_table)
 
 
 def _v(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,3 +382,68 @@ def top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
 def key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.key_findings(industry_impact(spark, base_dir), yearly_threat_landscape(spark, base_dir),
                                   severity_exploitation(spark, base_dir), most_exploited_vendors(spark, base_dir))
+
+
+# Snapshots, exports and streams (written under new folders of the checkpoint root)
+
+STANDARD_ANALYSES = {
+    "industry_impact": industry_impact,
+    "yearly_threat_landscape": yearly_threat_landscape,
+    "severity_exploitation": severity_exploitation,
+    "most_exploited_vendors": most_exploited_vendors,
+    "time_to_weaponisation": time_to_weaponisation,
+    "breach_types": breach_types,
+    "monthly_cve_volume": monthly_cve_volume,
+    "industry_profile": industry_profile,
+    "top_exploited_products": top_exploited_products,
+    "weaponisation_summary": weaponisation_summary,
+}
+
+
+def json_snapshot_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "snapshot")
+    snapshots.write_json_snapshot(_v(spark, base_dir), folder)
+    good, _ = snapshots.read_json_snapshot(spark, folder, VULNERABILITIES_SCHEMA)
+    return good
+
+
+def export_analysis_csv(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> DataFrame:
+    folder = fresh_folder(spark, "export")
+    chosen = {n: STANDARD_ANALYSES[n](spark, base_dir) for n in (names or list(STANDARD_ANALYSES))}
+    paths = snapshots.export_csv(chosen, folder)
+    return snapshots.exported_row_counts(spark, paths, {n: df.schema for n, df in chosen.items()})
+
+
+def publish_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "published")
+    feed.write_messages(feed.publish_records(_cve_raw(spark, base_dir)), folder)
+    sent = spark.read.parquet(folder)
+    return sent.select("topic", F.get_json_object("value", "$.cve_id").alias("cve_id"), "value")
+
+
+def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.read_messages(spark, base_dir.rstrip("/"), file_glob=f"{FEED_MESSAGES}.parquet")
+
+
+def route_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "routed")
+    feed.route_stream(_message_stream(spark, base_dir), out, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/routed").drop("batch")
+
+
+def _upsert(spark: SparkSession, base_dir: str, spec) -> DataFrame:
+    out = fresh_folder(spark, "upsert")
+    feed.upsert_stream(_message_stream(spark, base_dir), spec, out, f"{out}/_checkpoint")
+    return feed.upserted_table(spark, spec, out)
+
+
+def stream_upsert_cves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _upsert(spark, base_dir, feed.cve_upsert())
+
+
+def stream_upsert_kev(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _upsert(spark, base_dir, feed.kev_upsert())
+
+
+def stream_upsert_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _upsert(spark, base_dir, feed.breach_upsert())
