@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from threatlens.session import build_session
+from threatlens.session import build_session, checkpoint_root
 
 
 def data_root() -> str:
@@ -14,8 +14,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "threatlens-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="threatlens-test-"))
+    checkpoint_root(session)
     yield session
     session.stop()
 
