@@ -117,7 +117,7 @@ def severity_histogram(vulns: DataFrame, minimum: float = 0.0, bins: int = 30) -
     s = F.col("severity")
     scores = vulns.filter(s.isNotNull() & (s >= minimum)).select("severity")
     return equal_width_bins(scores, (s * 10).cast("long"), bins, scale=10,
-                            extra={"mean_severity": F.avg(s).cast("double")})
+                            extra={"mean_severity": F.avg(s.cast("double"))})
 
 
 def lag_bracket_distribution(weaponisation: DataFrame) -> DataFrame:
