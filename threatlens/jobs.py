@@ -244,9 +244,16 @@ def raw_industry_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # The threat graph
 
 class Graph:
-    """Vertices and the three edge tables built from the curated tables."""
+    """Vertices and the three edge tables built from the curated tables.
+
+    Analyses that pass over the graph more than once call ``persist()`` first,
+    so the edges are built from the scans once and read back from Parquet.
+    """
+
+    TABLES = ("vertices", "exploits", "affects", "breached")
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark = spark
         breaches = _b(spark, base_dir)
         self.merged = enrich.exploit_windows(_v(spark, base_dir), _k(spark, base_dir))
         self.vertices = graph.graph_vertices(self.merged, breaches)
@@ -254,6 +261,20 @@ class Graph:
         self.affects = graph.affects_edges(self.merged, breaches)
         self.breached = graph.breached_in_edges(breaches)
 
+    def persist(self, folder: str | None = None) -> "Graph":
+        """Write vertices and edges under ``folder`` (a new folder of the checkpoint
+        root by default) and read the graph back from there."""
+        folder = folder or fresh_folder(self.spark, "graph")
+        for name in self.TABLES:
+            getattr(self, name).write.mode("errorifexists").parquet(f"{folder}/{name}")
+            setattr(self, name, self.spark.read.parquet(f"{folder}/{name}"))
+        return self
+
+
+def persist_graph(spark: SparkSession, base_dir: str, folder: str) -> Graph:
+    """Build the graph from the curated tables and persist it under ``folder``."""
+    return Graph(spark, base_dir).persist(folder)
+
 
 def graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     return Graph(spark, base_dir).vertices
@@ -312,7 +333,7 @@ def degree_by_exploitation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def industry_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = Graph(spark, base_dir)
+    g = Graph(spark, base_dir).persist()
     return graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
 
 
@@ -321,12 +342,12 @@ def industry_communities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shortest_exposure_path(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = Graph(spark, base_dir)
+    g = Graph(spark, base_dir).persist()
     return graph.shortest_exposure_path(g.vertices, g.exploits, g.affects, g.breached)
 
 
 def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = Graph(spark, base_dir)
+    g = Graph(spark, base_dir).persist()
     risk = graph.vendor_risk_scores(g.vertices, g.exploits, g.affects)
     sim = graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
     return graph.graph_summary(g.vertices, [g.exploits, g.affects, g.breached], risk,

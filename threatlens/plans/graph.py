@@ -111,15 +111,16 @@ def affects_edges(merged: DataFrame, breaches: DataFrame, per_industry: int = AF
 
 
 def graph_stats(vertices: DataFrame, exploits: DataFrame, affects: DataFrame, breached: DataFrame) -> DataFrame:
-    """One row: vertices per label and edges per type."""
-    label = F.col("label")
-    counts = vertices.agg(*[F.count_if(label == lab).alias(name) for lab, name in [
+    """One row: vertices per label and edges per type, counted in a single pass."""
+    kinds = vertices.select(F.col("label").alias("kind")).unionByName(
+        exploits.select(F.lit(EXPLOITS).alias("kind"))).unionByName(
+        affects.select(F.lit(AFFECTS).alias("kind"))).unionByName(
+        breached.select(F.lit(BREACHED_IN).alias("kind")))
+    kind = F.col("kind")
+    return kinds.agg(*[F.count_if(kind == k).alias(name) for k, name in [
         (VULNERABILITY, "vulnerability_nodes"), (SOFTWARE, "software_nodes"),
-        (INDUSTRY, "industry_nodes"), (ORGANIZATION, "organization_nodes")]])
-    return counts.select("*",
-                         exploits.select(F.count(F.lit(1))).scalar().alias("exploits_edges"),
-                         affects.select(F.count(F.lit(1))).scalar().alias("affects_edges"),
-                         breached.select(F.count(F.lit(1))).scalar().alias("breached_in_edges"))
+        (INDUSTRY, "industry_nodes"), (ORGANIZATION, "organization_nodes"),
+        (EXPLOITS, "exploits_edges"), (AFFECTS, "affects_edges"), (BREACHED_IN, "breached_in_edges")]])
 
 
 def _degrees(edges: DataFrame, end: str, name: str) -> DataFrame:
@@ -319,14 +320,27 @@ def shortest_exposure_path(vertices: DataFrame, exploits: DataFrame, affects: Da
 
 def graph_summary(vertices: DataFrame, edges: list[DataFrame], risk: DataFrame,
                   communities: DataFrame) -> DataFrame:
-    """One row: graph size, top risk vendor and score, number of communities."""
-    total_rels = None
-    for e in edges:
-        n = e.select(F.count(F.lit(1))).scalar()
-        total_rels = n if total_rels is None else total_rels + n
-    top = risk.orderBy(F.desc("composite_risk_score"), "vendor").limit(1)
-    return vertices.agg(F.count(F.lit(1)).alias("total_nodes")).select(
-        "total_nodes", total_rels.alias("total_rels"),
-        top.select("vendor").scalar().alias("top_risk_vendor"),
-        top.select("composite_risk_score").scalar().alias("top_risk_score"),
-        communities.select(F.count_distinct("community_id")).scalar().alias("community_count"))
+    """One row: graph size, top risk vendor and score, number of communities.
+
+    The inputs are tagged and unioned so that one aggregation pass computes all of it.
+    """
+    def tagged(df: DataFrame, kind: str, vendor=None, score=None, community=None) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"),
+                         (vendor if vendor is not None else F.lit(None)).cast("string").alias("vendor"),
+                         (score if score is not None else F.lit(None)).cast("double").alias("score"),
+                         (community if community is not None else F.lit(None)).cast("int").alias("community"))
+
+    parts = [tagged(vertices, "node")] + [tagged(e, "rel") for e in edges] + [
+        tagged(risk, "risk", F.col("vendor"), F.col("composite_risk_score")),
+        tagged(communities, "community", community=F.col("community_id"))]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    kind, score = F.col("kind"), F.col("score")
+    best = F.min_by(F.when(kind == "risk", F.struct("vendor", "score")),
+                    F.when(kind == "risk", F.struct((-score).alias("s"), F.col("vendor").alias("v"))))
+    return rows.agg(F.count_if(kind == "node").alias("total_nodes"), F.count_if(kind == "rel").alias("total_rels"),
+                    best.alias("_best"),
+                    F.count_distinct(F.when(kind == "community", F.col("community"))).alias("community_count")) \
+        .select("total_nodes", "total_rels", F.col("_best.vendor").alias("top_risk_vendor"),
+                F.col("_best.score").alias("top_risk_score"), "community_count")
