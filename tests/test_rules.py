@@ -117,3 +117,11 @@ def test_text_helpers(spark):
     assert rows[0]["a"] == "x y"
     assert rows[1]["a"] == "​z​"
     assert rows[2]["b"] == "O'Neil 3Com"
+
+
+def test_vendor_paths_agree_on_real_spellings(spark, sf001, monkeypatch):
+    from threatlens import jobs
+    inline = sorted(jobs.canonicalise_vendors(spark, sf001).collect(), key=repr)
+    monkeypatch.setattr("threatlens.functions.vendors.MAX_INLINE_ALIASES", 1)
+    joined = sorted(jobs.canonicalise_vendors(spark, sf001).collect(), key=repr)
+    assert inline == joined

@@ -56,8 +56,10 @@ class VendorLookup:
         self.by_length = sorted(names, key=lambda n: (-len(n.lower()), n))
 
 
-# Largest alias table compiled into a column expression; bigger tables are joined.
-MAX_INLINE_ALIASES = 5_000
+# Largest alias table compiled into a column expression (a map literal and a
+# CASE ladder over the canonical names); beyond it the generated code outgrows
+# Java's method size limit, so bigger tables are joined instead.
+MAX_INLINE_ALIASES = 256
 
 
 def load_lookup(aliases: DataFrame, limit: int = MAX_INLINE_ALIASES) -> VendorLookup | None:
@@ -94,6 +96,18 @@ def with_canonical_vendor(df: DataFrame, col: str, lookup: VendorLookup, out: st
     return staged.drop("_vkey", "_vexact", "_vsub", "_vblank")
 
 
+def substrings(text: Column) -> Column:
+    """Every distinct non-empty substring of ``text`` (quadratic in its length)."""
+    n = F.length(text)
+    starts = F.sequence(F.lit(1), n)
+    per_start = F.transform(starts, lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(text, i, j - i + 1)))
+    return F.when(n > 0, F.array_distinct(F.flatten(per_start))).otherwise(F.array().cast("array<string>"))
+
+
+def with_empty(parts: Column) -> Column:
+    return F.array_union(parts, F.array(F.lit("")))
+
+
 def _lookup(df: DataFrame, rows_bound: int) -> DataFrame:
     """Broadcast a lookup table only when its row count is proven small."""
     return F.broadcast(df) if rows_bound <= MAX_BROADCAST_ALIASES else df
@@ -123,11 +137,20 @@ def _joined_mapping(names: DataFrame, aliases: DataFrame, alias_rows: int | None
                                        F.col("canonical").alias("_exact")), alias_rows)
     with_exact = names.join(alias_tab, names["_key"] == alias_tab["_alias"], "left") \
         .drop("_alias")
-    canon = _lookup(aliases.select(F.col("canonical").alias("_canon")).distinct()
-                    .withColumn("_lc", F.lower("_canon")), alias_rows)
+    canon = aliases.select(F.col("canonical").alias("_canon")).distinct().withColumn("_lc", F.lower("_canon"))
     misses = with_exact.filter(F.col("_exact").isNull()).select("raw_vendor", "_key")
-    contains = (F.instr(canon["_lc"], misses["_key"]) > 0) | (F.instr(misses["_key"], canon["_lc"]) > 0)
-    best = misses.join(canon, contains, "inner").groupBy("raw_vendor").agg(
+    # A name and a key match when one contains the other. Both directions are
+    # equi-joins on enumerated substrings, so no pair of spelling and name is
+    # compared unless they share the exact text.
+    # The empty text is part of every text. Adaptive execution broadcasts the
+    # name parts when their measured size is small.
+    name_parts = canon.select("_canon", "_lc", F.explode(with_empty(substrings(F.col("_lc")))).alias("_part"))
+    key_parts = misses.select("raw_vendor", F.explode(with_empty(substrings(F.col("_key")))).alias("_part"))
+    name_holds_key = misses.join(name_parts, misses["_key"] == name_parts["_part"]) \
+        .select("raw_vendor", "_canon", "_lc")
+    key_holds_name = key_parts.join(_lookup(canon, alias_rows), key_parts["_part"] == canon["_lc"]) \
+        .select("raw_vendor", "_canon", "_lc")
+    best = name_holds_key.unionByName(key_holds_name).groupBy("raw_vendor").agg(
         F.min_by("_canon", F.struct(-F.length("_lc"), F.col("_canon"))).alias("_sub"))
     mapped = with_exact.join(best, "raw_vendor", "left")
     is_blank = blank(F.col("raw_vendor"))
