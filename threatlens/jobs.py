@@ -85,6 +85,10 @@ def enrich_cves(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.enrich_cves(_v(spark, base_dir), _k(spark, base_dir))
 
 
+def enrich_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.match_counts(_v(spark, base_dir), _k(spark, base_dir))
+
+
 def exploit_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.exploit_windows(_v(spark, base_dir), _k(spark, base_dir))
 
@@ -302,6 +306,11 @@ def vulnerability_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.vulnerability_centrality(g.vertices, g.exploits)
 
 
+def most_connected_vulnerabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    g = Graph(spark, base_dir)
+    return graph.most_connected_vulnerabilities(g.vertices, g.exploits)
+
+
 def software_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir)
     return graph.software_centrality(g.vertices, g.exploits, g.affects)
@@ -337,10 +346,18 @@ def industry_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
 
 
+def top_similar_industry_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.top_similar_pairs(industry_similarity(spark, base_dir))
+
+
 def industry_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.industry_communities(industry_similarity(spark, base_dir))
 
 
+def community_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.community_members(industry_communities(spark, base_dir))
+
+
 def shortest_exposure_path(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir).persist()
     return graph.shortest_exposure_path(g.vertices, g.exploits, g.affects, g.breached)

@@ -140,6 +140,13 @@ def vulnerability_centrality(vertices: DataFrame, exploits: DataFrame, top: int
         .orderBy(F.desc("exploits_degree"), "cve_id").limit(top)
 
 
+def most_connected_vulnerabilities(vertices: DataFrame, exploits: DataFrame, top: int = 20) -> DataFrame:
+    """Vulnerabilities with at least one EXPLOITS edge, most edges first."""
+    return vulnerability_degrees(vertices, exploits).filter(F.col("exploits_degree") > 0).select(
+        F.col("key").alias("cve_id"), "severity", "vendor", "is_exploited", "exploits_degree") \
+        .orderBy(F.desc("exploits_degree"), "cve_id").limit(top)
+
+
 def software_centrality(vertices: DataFrame, exploits: DataFrame, affects: DataFrame, top: int = 20) -> DataFrame:
     """Software by incoming exploited CVEs plus affected organisations."""
     soft = vertices.filter(F.col("label") == SOFTWARE)
@@ -305,6 +312,13 @@ def industry_communities(similarity: DataFrame, threshold: float = SIMILARITY_TH
     return own.unionByName(joined).join(ids, "founder").select("industry", "community_id", "founder")
 
 
+def community_members(communities: DataFrame) -> DataFrame:
+    """Per community: its founder, the sorted member list and its size."""
+    return communities.groupBy("community_id", "founder").agg(
+        F.array_sort(F.collect_list("industry")).alias("members"),
+        F.count(F.lit(1)).alias("member_count")).orderBy("community_id")
+
+
 def shortest_exposure_path(vertices: DataFrame, exploits: DataFrame, affects: DataFrame,
                            breached: DataFrame, max_edges: int = MAX_PATH_EDGES) -> DataFrame:
     """Shortest undirected paths from the first exploiting vulnerability to organisations."""
