@@ -144,9 +144,13 @@ def ingest_breach_export_ordered(rows: DataFrame) -> DataFrame:
     """
     lines = breach_export_lines(rows).filter(F.col("organisation") != "")
     keys = ["organisation", "breach_date"]
-    last = last_per_key(lines, keys, ["row_no"])
-    firsts = lines.groupBy(*keys).agg(F.min("row_no").alias("first_row_no"))
-    return last.join(firsts, keys).select(*BREACH_RAW_COLUMNS, "first_row_no")
+    values = [c for c in BREACH_RAW_COLUMNS if c not in keys]
+    # One aggregation gives both the last line (the winner) and the first line
+    # number of each key, combined map-side before the shuffle.
+    per_key = lines.groupBy(*keys).agg(
+        F.max(F.struct("row_no", *values)).alias("_last"), F.min("row_no").alias("first_row_no"))
+    return per_key.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values], "first_row_no") \
+        .select(*BREACH_RAW_COLUMNS, "first_row_no")
 
 
 def ingest_breach_export(rows: DataFrame) -> DataFrame:
