@@ -479,6 +479,13 @@ def stream_upsert_cves(spark: SparkSession, base_dir: str) -> DataFrame:
     return _upsert(spark, base_dir, feed.cve_upsert())
 
 
+def stream_upsert_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the CVE topic into the raw CVE table and report applied messages per micro-batch."""
+    out = fresh_folder(spark, "upsert")
+    feed.upsert_stream(_message_stream(spark, base_dir), feed.cve_upsert(), out, f"{out}/_checkpoint")
+    return feed.upsert_totals(spark, out)
+
+
 def stream_upsert_kev(spark: SparkSession, base_dir: str) -> DataFrame:
     return _upsert(spark, base_dir, feed.kev_upsert())
 
