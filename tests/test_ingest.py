@@ -176,3 +176,45 @@ def test_ingest_breach_export(spark, folder):
 def test_extract_breach_tables(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.extract_breach_tables(spark, base).collect(), pages_expected(base))
+
+
+def test_read_json_records_by_file_kind(spark, scratch):
+    import json
+    import os
+
+    from pyspark.sql import types as T
+
+    from threatlens.sources.snapshots import read_json_records
+
+    # Made-up record files: a JSON array, a single object and JSON Lines with one broken line.
+    folder = os.path.join(scratch, "records")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "kev_2024.json"), "w", encoding="utf-8") as f:
+        json.dump([{"cve_id": "CVE-1", "vendor": "Äcme"}, {"cve_id": "CVE-2", "vendor": None}], f, indent=2)
+    with open(os.path.join(folder, "breach_one.json"), "w", encoding="utf-8") as f:
+        json.dump({"cve_id": None, "vendor": "x"}, f, indent=2)
+    with open(os.path.join(folder, "nvd_page.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"cve_id": "CVE-3", "vendor": "v"}\n{"cve_id": "CVE-4", broken\n{"cve_id": "CVE-5"}\n')
+    schema = T.StructType([T.StructField("cve_id", T.StringType()), T.StructField("vendor", T.StringType())])
+    good, bad = read_json_records(spark, folder, schema)
+    rows = sorted((r["dataset"], r["cve_id"], r["vendor"]) for r in good.collect())
+    assert rows == sorted([("kev", "CVE-1", "Äcme"), ("kev", "CVE-2", None), ("breach", None, "x"),
+                           ("cve", "CVE-3", "v"), ("cve", "CVE-5", None)])
+    assert bad.count() == 1
+
+
+def test_json_snapshot_round_trip_counts_malformed_lines(spark, sf001, scratch):
+    import os
+
+    from threatlens.sources.snapshots import read_json_snapshot, write_json_snapshot
+    from threatlens.sources.tables import VULNERABILITIES_SCHEMA
+
+    vulns = spark.read.parquet(os.path.join(sf001, "vulnerabilities.parquet"))
+    folder = os.path.join(scratch, "snapshot")
+    write_json_snapshot(vulns, folder)
+    # A made-up damaged file next to the snapshot's own files.
+    with open(os.path.join(folder, "part-damaged.json"), "w", encoding="utf-8") as f:
+        f.write('{"cve_id": "CVE-0000-0001", "severity": \n')
+    good, bad = read_json_snapshot(spark, folder, VULNERABILITIES_SCHEMA)
+    assert sorted(good.collect(), key=repr) == sorted(vulns.collect(), key=repr)
+    assert bad.count() == 1

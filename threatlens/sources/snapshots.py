@@ -11,6 +11,17 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 
+def _malformed(schema: T.StructType):
+    """Rows holding a malformed line or document.
+
+    Spark refuses scans that need only the corrupt-record column, and a
+    malformed line may keep partly parsed fields, so the condition also holds
+    an always-true test on the first data column to keep that column in the scan.
+    """
+    first = F.col(schema.fieldNames()[0]).cast("string")
+    return F.col(CORRUPT).isNotNull() & (F.length(F.concat_ws("", first)) >= 0)
+
+
 def write_json_snapshot(df: DataFrame, folder: str) -> None:
     """UTF-8 JSON Lines with every column, nulls written explicitly."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(folder)
@@ -22,14 +33,58 @@ def read_json_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -
     raw = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE") \
         .option("columnNameOfCorruptRecord", CORRUPT).json(folder)
     good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    bad = raw.filter(_malformed(schema)).select(*schema.fieldNames(), CORRUPT)
     return good, bad
 
 
-def export_csv(results: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each result as headed CSV under ``folder/<name>``; empty results get a header only."""
+# File-name prefixes that name a record file's dataset; other files hold CVE records.
+DATASET_PREFIXES = [("kev", "kev"), ("breach", "breach")]
+DEFAULT_DATASET = "cve"
+
+
+def dataset_of_file(file_name) -> "F.Column":
+    """The dataset a record file holds, from the start of its name (CVE by default)."""
+    name = F.lower(file_name)
+    out = None
+    for prefix, dataset in DATASET_PREFIXES:
+        cond = name.startswith(prefix)
+        out = F.when(cond, dataset) if out is None else out.when(cond, dataset)
+    return out.otherwise(DEFAULT_DATASET)
+
+
+def read_json_records(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Records of every JSON file in ``folder``, with the dataset its file name names.
+
+    ``*.jsonl`` files hold one record per line; ``*.json`` files hold a JSON
+    array of records or a single record. Returns the records (``schema`` plus
+    ``dataset`` and ``file_name``) and the malformed lines or documents with
+    their file name.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+
+    def read(glob: str, multi_line: bool) -> DataFrame:
+        return (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+                .option("columnNameOfCorruptRecord", CORRUPT).option("multiLine", multi_line)
+                .option("pathGlobFilter", glob).option("encoding", "UTF-8").json(folder)
+                .withColumn("file_name", F.col("_metadata.file_name")))
+
+    raw = read("*.jsonl", False).unionByName(read("*.json", True))
+    good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT) \
+        .withColumn("dataset", dataset_of_file(F.col("file_name")))
+    bad = raw.filter(_malformed(schema)).select(*schema.fieldNames(), "file_name", CORRUPT)
+    return good, bad
+
+
+def export_csv(results: Mapping[str, DataFrame], folder: str, skip_empty: bool = False) -> dict[str, str]:
+    """Write each result as headed CSV under ``folder/<name>``.
+
+    Empty results get a header only, or are left out with ``skip_empty`` (as
+    graph exports do).
+    """
     paths = {}
     for name, df in results.items():
+        if skip_empty and df.isEmpty():
+            continue
         path = f"{folder}/{name}"
         df.write.mode("errorifexists").option("header", True).csv(path)
         paths[name] = path
