@@ -265,11 +265,11 @@ class Graph:
         self.affects = graph.affects_edges(self.merged, breaches)
         self.breached = graph.breached_in_edges(breaches)
 
-    def persist(self, folder: str | None = None) -> "Graph":
-        """Write vertices and edges under ``folder`` (a new folder of the checkpoint
-        root by default) and read the graph back from there."""
+    def persist(self, folder: str | None = None, tables: tuple[str, ...] = TABLES) -> "Graph":
+        """Write ``tables`` (vertices and edges by default) under ``folder`` (a new
+        folder of the checkpoint root by default) and read them back from there."""
         folder = folder or fresh_folder(self.spark, "graph")
-        for name in self.TABLES:
+        for name in tables:
             getattr(self, name).write.mode("errorifexists").parquet(f"{folder}/{name}")
             setattr(self, name, self.spark.read.parquet(f"{folder}/{name}"))
         return self
@@ -342,7 +342,7 @@ def degree_by_exploitation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def industry_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = Graph(spark, base_dir).persist()
+    g = Graph(spark, base_dir).persist(tables=("vertices", "affects", "breached"))
     return graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threatlens.operators.graph import first_independent_set, shortest_paths, undirected
 from threatlens.operators.ordering import first_per_key
+from threatlens.session import checkpoint_root
 
 VULNERABILITY, SOFTWARE, INDUSTRY, ORGANIZATION = "Vulnerability", "Software", "Industry", "Organization"
 EXPLOITS, AFFECTS, BREACHED_IN = "EXPLOITS", "AFFECTS", "BREACHED_IN"
@@ -299,6 +300,8 @@ def top_similar_pairs(similarity: DataFrame, top: int = 5) -> DataFrame:
 def industry_communities(similarity: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Greedy single pass in name order: each unassigned industry founds a community
     and takes every unassigned industry at least ``threshold`` similar to it."""
+    checkpoint_root(similarity.sparkSession)
+    similarity = similarity.checkpoint(eager=True)
     nodes = similarity.select(F.col("industry_a").alias("node")).distinct()
     links = similarity.filter((F.col("industry_a") != F.col("industry_b")) & (F.col("jaccard") >= threshold)) \
         .select(F.col("industry_a").alias("a"), F.col("industry_b").alias("b"))

@@ -89,11 +89,19 @@ def refresh_raw_tables(spark: SparkSession, base_dir: str, raw_root: str) -> Dat
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    """Put the columns of one-row frames side by side (joined on a constant key)."""
-    out = frames[0].withColumn("_one", F.lit(1))
-    for f in frames[1:]:
-        out = out.join(f.withColumn("_one", F.lit(1)), "_one")
-    return out.drop("_one")
+    """Put the columns of one-row frames side by side.
+
+    Each frame fills its own columns of a union and one aggregation keeps the
+    single non-null value per column, so no join is needed.
+    """
+    columns = [c for f in frames for c in f.columns]
+    types = {c: t for f in frames for c, t in f.dtypes}
+    parts = [f.select(*[F.col(c) if c in f.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
+             for f in frames]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.agg(*[F.max(c).alias(c) for c in columns])
 
 
 def read_raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
@@ -107,11 +115,12 @@ def _width_checked(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return curated.split_by_width(df, WIDTH_LIMITS[table])
 
 
-def _load_row(table: str, attempted: DataFrame, written: DataFrame) -> DataFrame:
-    a = attempted.agg(F.count(F.lit(1)).alias("attempted"))
-    w = written.agg(F.count(F.lit(1)).alias("written"))
-    return _one_row(a, w).select(F.lit(table).alias("table_name"), "attempted", "written",
-                                 (F.col("attempted") - F.col("written")).alias("rejected"))
+def _load_row(table: str, batch: DataFrame) -> DataFrame:
+    """Attempted, written and rejected rows of a batch, counted in one pass."""
+    fits = curated.fits_widths(WIDTH_LIMITS[table], batch.columns)
+    return batch.agg(F.count(F.lit(1)).alias("attempted"), F.count_if(fits).alias("written")) \
+        .select(F.lit(table).alias("table_name"), "attempted", "written",
+                (F.col("attempted") - F.col("written")).alias("rejected"))
 
 
 def refresh_curated_tables(spark: SparkSession, base_dir: str, raw_root: str, curated_root: str,
@@ -145,7 +154,7 @@ def refresh_curated_tables(spark: SparkSession, base_dir: str, raw_root: str, cu
         report = row if report is None else report.unionByName(row)
     accepted, _ = _width_checked(breaches, BREACHES)
     curated.replace_table(spark, _table(curated_root, BREACHES), accepted)
-    return report.unionByName(_load_row(BREACHES, breaches, accepted))
+    return report.unionByName(_load_row(BREACHES, breaches))
 
 
 def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, update: Sequence[str],
@@ -161,7 +170,7 @@ def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, u
     state = accepted if old is None else curated.merge_by_key(old, accepted, "cve_id", list(update),
                                                               keep_old=list(keep_old))
     curated.commit_version(spark, folder, state)
-    return _load_row(table, batch, accepted)
+    return _load_row(table, batch)
 
 
 def write_industry_summary(spark: SparkSession, curated_root: str) -> str:
