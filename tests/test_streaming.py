@@ -151,3 +151,49 @@ def test_published_records_round_trip(spark, sf001, scratch):
         r = raw[obj["cve_id"]]
         assert obj["severity"] == r["severity"] and obj["vendors"] == r["vendors"]
         assert obj["description"] == r["description"]
+
+
+def test_only_whole_json_objects_are_routed(spark):
+    import json
+
+    from threatlens.streaming.feed import decode
+
+    # Made-up message values, valid and damaged.
+    values = ['{"cve_id":"CVE-1"}', '{"a":1} x', '{"a":1}{"b":2}', '[{"a":1}]', '"text"', '123', '{"a":',
+              None, 'null', '{}', ' {"a": {"b": [1, 2]}} ', '{"a":1,}', "{'a':1}", '{"cve_id": null}']
+
+    def python_object(v):
+        try:
+            parsed = json.loads(v)
+        except (TypeError, ValueError):
+            return False
+        return isinstance(parsed, dict)
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = {r["i"]: r["_fields"] is not None for r in decode(df).collect()}
+    assert got == {i: python_object(v) for i, v in enumerate(values)}
+
+
+def test_routing_matches_python_reading(spark, sf001):
+    import json
+    import os
+
+    from threatlens.streaming.feed import TOPIC_DATASETS, route_messages
+
+    messages = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet"))
+    expected = set()
+    for r in messages.collect():
+        dataset = TOPIC_DATASETS.get(r["topic"])
+        if dataset is None or r["value"] is None:
+            continue
+        try:
+            obj = json.loads(r["value"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        key = obj.get("organisation" if dataset == "breach" else "cve_id")
+        expected.add((r["topic"], r["partition"], r["offset"], dataset,
+                      None if key is None else str(key), len(obj)))
+    got = {tuple(r) for r in route_messages(messages).collect()}
+    assert got == expected
