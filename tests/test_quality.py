@@ -130,3 +130,106 @@ def test_cleaning_funnel_adds_up(spark, folder):
     assert rows["breach"]["final"] == jobs.clean_breaches(spark, base).count()
     for r in rows.values():
         assert r["raw"] == r["dropped"] + r["duplicates"] + r["final"]
+
+
+def _rule_values(spark, texts, rule):
+    """Apply one Spark rule to each distinct text; a dict text -> result."""
+    from pyspark.sql import functions as F
+
+    from threatlens.functions.counts import record_count
+    from threatlens.functions.dates import with_parsed_date
+    from threatlens.functions.industries import with_sector
+
+    df = spark.createDataFrame([(t,) for t in sorted(set(texts), key=repr)], "t string")
+    if rule == "date":
+        out = with_parsed_date(df, "t", "v")
+    elif rule == "sector":
+        out = with_sector(df, "t", "v")
+    else:
+        out = df.withColumn("v", record_count(F.col("t")))
+    return {r["t"]: r["v"] for r in out.collect()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_breaches_matches_sequential_cleaning(spark, folder):
+    import re
+
+    from threatlens.functions.text import WHITE_SPACE
+    from threatlens.plans.ingest import BREACH_RAW_COLUMNS
+
+    base = _base(folder)
+    space = re.compile(re.sub(r"\\x\{([0-9A-Fa-f]+)\}", lambda m: "\\u" + m.group(1).zfill(4), WHITE_SPACE))
+
+    def strip(t):
+        return re.sub(f"^{space.pattern}+|{space.pattern}+$", "", t)
+
+    # The raw table: the last line of each (organisation, date) key, ordered by the key's first line.
+    last, first = {}, {}
+    for line in _breach_lines(spark, base):
+        if line["organisation"] == "":
+            continue
+        key = (line["organisation"], line["breach_date"])
+        last[key] = {c: line[c] for c in BREACH_RAW_COLUMNS}
+        first.setdefault(key, line["row_no"])
+    raw = [last[k] for k in sorted(last, key=first.get)]
+    kept = [r for r in raw if strip(r["organisation"]).lower() not in ("", "unknown", "n/a", "-")]
+    sector_text = [r["breach_type"] if r["industry"] == "" else r["industry"] for r in kept]
+    dates = _rule_values(spark, [r["breach_date"] for r in kept], "date")
+    sectors = _rule_values(spark, sector_text, "sector")
+    counts = _rule_values(spark, [r["records_exposed"] for r in kept], "count")
+    expected, seen = [], set()
+    for r, s in zip(kept, sector_text):
+        org = r["organisation"][:500]
+        key = (strip(org).lower(), dates[r["breach_date"]])
+        if key in seen:
+            continue
+        seen.add(key)
+        expected.append((len(expected) + 1, org, sectors[s], r["breach_type"], dates[r["breach_date"]],
+                         counts[r["records_exposed"]], r["state"]))
+    got = sorted(tuple(r) for r in jobs.clean_breaches(spark, base).collect())
+    assert got == expected
+
+
+def _vendor_values(spark, base, texts):
+    from threatlens.functions.vendors import vendor_mapping
+    from threatlens.sources.tables import VENDOR_ALIASES, read_table
+
+    df = spark.createDataFrame([(t,) for t in sorted(set(texts), key=repr)], "raw_vendor string")
+    mapping = vendor_mapping(df, read_table(spark, base, VENDOR_ALIASES))
+    return {r["raw_vendor"]: r["canonical_vendor"] for r in mapping.collect()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_vulnerabilities_row_by_row(spark, folder):
+    import decimal
+
+    base = _base(folder)
+    raw = jobs.ingest_nvd_feed(spark, base).collect()
+    firsts = [r["vendors"][0] if r["vendors"] else None for r in raw]
+    vendors = _vendor_values(spark, base, firsts)
+    dates = _rule_values(spark, [r["publish_date"] for r in raw] + [r["modified_date"] for r in raw], "date")
+
+    def score(s):
+        if s is None or not 0 <= s <= 10:
+            return None
+        return decimal.Decimal(repr(s)).quantize(decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_EVEN)
+
+    expected = sorted((r["cve_id"], score(r["severity"]), vendors[f], dates[r["publish_date"]],
+                       dates[r["modified_date"]], r["description"][:2000])
+                      for r, f in zip(raw, firsts) if r["cve_id"] and r["cve_id"].strip())
+    got = sorted(tuple(r) for r in jobs.clean_vulnerabilities(spark, base).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_exploited_row_by_row(spark, folder):
+    base = _base(folder)
+    raw = jobs.ingest_kev_catalog(spark, base).collect()
+    texts = [r["date_added"] if r["exploitation_date"] in (None, "") else r["exploitation_date"] for r in raw]
+    vendors = _vendor_values(spark, base, [r["vendor"] for r in raw])
+    dates = _rule_values(spark, texts, "date")
+    expected = sorted((r["cve_id"], vendors[r["vendor"]], r["product"], r["vulnerability_name"], dates[t],
+                       None if r["required_action"] is None else r["required_action"][:1000])
+                      for r, t in zip(raw, texts))
+    got = sorted(tuple(r) for r in jobs.clean_exploited(spark, base).collect())
+    assert got == expected
