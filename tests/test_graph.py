@@ -117,3 +117,19 @@ def test_risk_score_weighted_mean(spark):
     row = graph.vendor_risk_scores(v, exploits, affects).collect()[0]
     assert row["avg_severity"] == pytest.approx(8.0)
     assert row["composite_risk_score"] == 0.0
+
+
+def test_affects_through_vendor_industry_table(spark):
+    from datetime import date
+
+    # Made-up merged rows and breaches: vendor "acme" serves the Retail industry.
+    merged = spark.createDataFrame(
+        [("CVE-1", "acme", "Acme", "Widget", True)],
+        "cve_id string, vendor string, kev_vendor string, product string, is_exploited boolean")
+    breaches = spark.createDataFrame(
+        [(1, "Shop A", "Retail", date(2020, 1, 1), "CA"), (2, "Clinic B", "Healthcare", date(2020, 1, 2), "NY")],
+        "id long, organisation string, industry string, breach_date date, state string")
+    assert graph.affects_edges(merged, breaches).count() == 0
+    table = spark.createDataFrame([("ACME", "retail")], "vendor string, industry string")
+    edges = graph.affects_edges(merged, breaches, vendor_industries=table).collect()
+    assert [(r["src"], r["dst"]) for r in edges] == [("Software: Acme::Widget", "Organization: Shop A")]

@@ -218,3 +218,15 @@ def test_json_snapshot_round_trip_counts_malformed_lines(spark, sf001, scratch):
     good, bad = read_json_snapshot(spark, folder, VULNERABILITIES_SCHEMA)
     assert sorted(good.collect(), key=repr) == sorted(vulns.collect(), key=repr)
     assert bad.count() == 1
+
+
+def test_breach_key_is_an_argument(spark, sf001):
+    import os
+
+    from threatlens.plans.ingest import ingest_breach_export
+
+    rows = spark.read.parquet(os.path.join(sf001, "breach_rows.parquet"))
+    by_org = ingest_breach_export(rows, keys=("organisation",))
+    by_org_date = ingest_breach_export(rows)
+    assert by_org.count() == by_org.select("organisation").distinct().count()
+    assert by_org.count() <= by_org_date.count()

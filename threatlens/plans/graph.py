@@ -97,12 +97,20 @@ def breached_in_edges(breaches: DataFrame) -> DataFrame:
                          F.col("last.records_exposed").alias("records_exposed"), "incident_count")
 
 
-def affects_edges(merged: DataFrame, breaches: DataFrame, per_industry: int = AFFECTS_PER_INDUSTRY) -> DataFrame:
+def affects_edges(merged: DataFrame, breaches: DataFrame, per_industry: int = AFFECTS_PER_INDUSTRY,
+                  vendor_industries: DataFrame | None = None) -> DataFrame:
     """Software of each catalogue vendor's first exploited CVE to the first organisations
-    whose industry equals that CVE's vendor, ignoring case."""
+    whose industry equals that CVE's vendor, ignoring case.
+
+    ``vendor_industries`` (columns ``vendor, industry``) may name the industries
+    a vendor serves instead; the vendor is then matched to those industries.
+    """
     firsts = first_per_key(exploited_rows(merged).select("kev_vendor", "cve_id", "product", "vendor"),
                            ["kev_vendor"], ["cve_id"]).filter(F.col("vendor").isNotNull())
     firsts = firsts.select(vid(SOFTWARE, _software_key()).alias("src"), F.lower("vendor").alias("_match"))
+    if vendor_industries is not None:
+        served = vendor_industries.select(F.lower("vendor").alias("_match"), F.lower("industry").alias("_served"))
+        firsts = firsts.join(served, "_match").select("src", F.col("_served").alias("_match")).distinct()
     orgs = organisation_rows(breaches).filter(F.col("industry").isNotNull()) \
         .withColumn("_match", F.lower("industry"))
     rank = F.row_number().over(Window.partitionBy("_match").orderBy("first_id"))

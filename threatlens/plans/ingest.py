@@ -137,13 +137,16 @@ def breach_export_lines(rows: DataFrame) -> DataFrame:
         .withColumn("state", F.lit("")).withColumn("city", F.lit(""))
 
 
-def ingest_breach_export_ordered(rows: DataFrame) -> DataFrame:
+BREACH_KEYS = ("organisation", "breach_date")
+
+
+def ingest_breach_export_ordered(rows: DataFrame, keys: tuple[str, ...] = BREACH_KEYS) -> DataFrame:
     """Raw breach rows keyed by (organisation, breach_date), the last line winning.
 
     ``first_row_no`` is the first line of each key, the order later jobs use.
     """
     lines = breach_export_lines(rows).filter(F.col("organisation") != "")
-    keys = ["organisation", "breach_date"]
+    keys = list(keys)
     values = [c for c in BREACH_RAW_COLUMNS if c not in keys]
     # One aggregation gives both the last line (the winner) and the first line
     # number of each key, combined map-side before the shuffle.
@@ -153,8 +156,10 @@ def ingest_breach_export_ordered(rows: DataFrame) -> DataFrame:
         .select(*BREACH_RAW_COLUMNS, "first_row_no")
 
 
-def ingest_breach_export(rows: DataFrame) -> DataFrame:
-    return ingest_breach_export_ordered(rows).select(*BREACH_RAW_COLUMNS)
+def ingest_breach_export(rows: DataFrame, keys: tuple[str, ...] = BREACH_KEYS) -> DataFrame:
+    """Raw breach table, one row per ``keys`` (organisation and raw date by default;
+    ``("organisation",)`` keeps one row per organisation)."""
+    return ingest_breach_export_ordered(rows, keys).select(*BREACH_RAW_COLUMNS)
 
 
 # HTML entities decoded in table cells, '&amp;' last so nothing is decoded twice.
