@@ -4,18 +4,18 @@ import pytest
 
 from tests.compare import assert_same, duck
 from threatlens import jobs
-from threatlens.plans.sql import oracle_queries
+from threatlens.plans.sql import result_sql
 
-ORACLES = oracle_queries()
+STATEMENTS = result_sql()
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_sql_sf001(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same(df.collect(), duck(sf001, ORACLES[name]))
+    assert_same(df.collect(), duck(sf001, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_sql_odd(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
-    assert_same(df.collect(), duck(odd, ORACLES[name]))
+    assert_same(df.collect(), duck(odd, STATEMENTS[name]))
