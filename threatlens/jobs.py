@@ -359,7 +359,8 @@ def community_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shortest_exposure_path(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = Graph(spark, base_dir).persist()
+    # The search checkpoints its edge table itself, so the graph is not persisted first.
+    g = Graph(spark, base_dir)
     return graph.shortest_exposure_path(g.vertices, g.exploits, g.affects, g.breached)
 
 

@@ -26,24 +26,33 @@ def shortest_paths(adjacency: DataFrame, source: DataFrame, max_hops: int) -> Da
     Returns ``(node, path)`` for every vertex within ``max_hops`` edges, where
     ``path`` is a shortest path (the smallest such list of vertex ids) from the
     source. Each round expands only the newly reached frontier and removes
-    vertices already visited with an anti join.
+    vertices already visited with an anti join. Every level is checkpointed,
+    so the visited set is a union of at most ``max_hops + 1`` short plans.
     """
     spark = adjacency.sparkSession
     checkpoint_root(spark)
     adjacency = adjacency.checkpoint(eager=True)
-    frontier = source.select("node", F.array("node").alias("path"))
-    visited = frontier
+    frontier = source.select("node", F.array("node").alias("path")).checkpoint(eager=True)
+    levels = [frontier]
     for _ in range(max_hops):
+        visited = _union(levels).select("node")
         step = frontier.join(adjacency, frontier["node"] == adjacency["a"]) \
             .select(F.col("b").alias("node"), F.concat("path", F.array("b")).alias("path"))
-        step = step.join(visited.select("node"), "node", "left_anti") \
+        step = step.join(visited, "node", "left_anti") \
             .groupBy("node").agg(F.min("path").alias("path"))
         step = step.checkpoint(eager=True)
         if step.isEmpty():
             break
-        visited = visited.unionByName(step).checkpoint(eager=True)
+        levels.append(step)
         frontier = step
-    return visited
+    return _union(levels)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def first_independent_set(nodes: DataFrame, edges: DataFrame) -> DataFrame:
