@@ -45,6 +45,29 @@ BREACHES_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
 ])
 
+# Stored NVD feed pages: one row per page, its items as the feed nests them.
+# Scores stay text (the feed may hold non-numeric values); metrics and
+# configurations can sit inside ``cve`` or beside it.
+_SCORES = "array<struct<cvssData: struct<baseScore: string>>>"
+_METRICS = f"struct<cvssMetricV31: {_SCORES}, cvssMetricV30: {_SCORES}, cvssMetricV2: {_SCORES}>"
+_CONFIGS = "array<struct<nodes: array<struct<cpeMatch: array<struct<criteria: string>>>>>>"
+NVD_PAGES_DDL = (
+    "page_id bigint, start_index bigint, results_per_page int, total_results bigint, fetched_at timestamp, "
+    "vulnerabilities array<struct<"
+    "cve: struct<id: string, published: string, lastModified: string, "
+    f"descriptions: array<struct<lang: string, value: string>>, metrics: {_METRICS}, configurations: {_CONFIGS}>, "
+    f"metrics: {_METRICS}, configurations: {_CONFIGS}>>"
+)
+
+# Stored KEV catalogue snapshots: the envelope and its entries.
+KEV_CATALOG_DDL = (
+    "snapshot_id bigint, catalogVersion string, dateReleased string, count int, "
+    "vulnerabilities array<struct<cveID: string, vendorProject: string, product: string, "
+    "vulnerabilityName: string, dateAdded: string, requiredAction: string, dueDate: string>>"
+)
+
+FEED_SCHEMAS = {NVD_PAGES: NVD_PAGES_DDL, KEV_CATALOG: KEV_CATALOG_DDL}
+
 # Column width limits of the curated tables; wider values are rejected on load.
 WIDTH_LIMITS = {
     VULNERABILITIES: {"cve_id": 30, "vendor": 255},
@@ -58,8 +81,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder of Parquet tables."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one table of a folder of Parquet tables; nested feed tables with their declared schema."""
+    reader = spark.read
+    if name in FEED_SCHEMAS:
+        reader = reader.schema(FEED_SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 def curated(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
