@@ -21,6 +21,8 @@ from threatlens.sources.tables import (BREACH_ROWS, BREACHES, EXPLOITED, KEV_CAT
 
 CVE_RAW, KEV_RAW, BREACH_RAW = "cve_raw", "kev_raw", "breach_raw"
 INDUSTRY_SUMMARY = "industry_summary"
+# Date column each curated table is sorted by when written, for row-group skipping.
+SORT_KEYS = {VULNERABILITIES: ["publish_date"], EXPLOITED: ["exploitation_date"], BREACHES: ["breach_date"]}
 RAW_KEYS = {CVE_RAW: ["cve_id"], KEV_RAW: ["cve_id"], BREACH_RAW: ["organisation", "breach_date"]}
 
 
@@ -153,7 +155,7 @@ def refresh_curated_tables(spark: SparkSession, base_dir: str, raw_root: str, cu
         row = load_batch(spark, _table(curated_root, table), batch, table, update, keep_old)
         report = row if report is None else report.unionByName(row)
     accepted, _ = _width_checked(breaches, BREACHES)
-    curated.replace_table(spark, _table(curated_root, BREACHES), accepted)
+    curated.replace_table(spark, _table(curated_root, BREACHES), accepted, SORT_KEYS[BREACHES])
     return report.unionByName(_load_row(BREACHES, breaches))
 
 
@@ -169,7 +171,7 @@ def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, u
     old = curated.read_current(spark, folder)
     state = accepted if old is None else curated.merge_by_key(old, accepted, "cve_id", list(update),
                                                               keep_old=list(keep_old))
-    curated.commit_version(spark, folder, state)
+    curated.commit_version(spark, folder, state, SORT_KEYS.get(table, ()))
     return _load_row(table, batch)
 
 
