@@ -10,20 +10,31 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "threatlens",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session tuned for these jobs: adaptive execution, UTC, no UI."""
-    return (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+def build_session(master: str | None = "local[*]", app: str = "threatlens",
+                  shuffle_partitions: int | None = 8, extra: dict[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs: adaptive execution, UTC, no UI.
+
+    On a cluster pass ``master=None`` (spark-submit names it) and
+    ``shuffle_partitions=None`` to keep the cluster's own setting; adaptive
+    execution then coalesces small shuffle partitions and splits skewed ones.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings.update(extra or {})
+    for key, value in settings.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 _LOCAL_ROOTS: dict[str, str] = {}
