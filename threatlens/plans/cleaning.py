@@ -8,7 +8,7 @@ keyed ``min`` over each row's ingest order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.counts import parse_record_count, record_count
@@ -163,10 +163,15 @@ def clean_exploited(kev_raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return cleaned
 
 
+def _real_organisation(org: Column) -> Column:
+    """The organisation names a real organisation (not blank, unknown, n/a or '-')."""
+    return org.isNotNull() & ~F.lower(strip(org)).isin(NO_ORGANISATION)
+
+
 def breach_rows_to_clean(breach_raw_ordered: DataFrame) -> DataFrame:
     """Raw breach rows with a real organisation, cleaned, before deduplication."""
     org = F.col("organisation")
-    kept = breach_raw_ordered.filter(~F.lower(strip(org)).isin(NO_ORGANISATION) & org.isNotNull())
+    kept = breach_raw_ordered.filter(_real_organisation(org))
     sector_source = F.when(F.col("industry") == "", F.col("breach_type")).otherwise(F.col("industry"))
     kept = with_parsed_date(kept, "breach_date", "_date")
     kept = with_sector(kept.withColumn("_sector_source", sector_source), "_sector_source", "_sector")
@@ -191,21 +196,29 @@ def clean_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
                            "records_exposed", "state")
 
 
+def _funnel(name: str, rows: DataFrame, kept: Column, key: Column | None = None) -> DataFrame:
+    """One row of counts for a dataset in a single aggregation pass.
+
+    ``kept`` marks rows that pass the row filters; ``key`` (when given) is the
+    deduplication key, so the kept rows' distinct keys are the final rows.
+    """
+    final = F.count_if(kept) if key is None else F.count_distinct(F.when(kept, key))
+    counts = rows.agg(F.count(F.lit(1)).alias("raw"), F.count_if(kept).alias("cleaned"), final.alias("final"))
+    return counts.select(F.lit(name).alias("dataset"), "raw", "cleaned",
+                         (F.col("raw") - F.col("cleaned")).alias("dropped"),
+                         (F.col("cleaned") - F.col("final")).alias("duplicates"), "final")
+
+
 def cleaning_funnel(cve_raw: DataFrame, kev_raw: DataFrame, breach_raw_ordered: DataFrame,
                     aliases: DataFrame) -> DataFrame:
-    """Per dataset: raw, cleaned (after row filters), dropped, duplicates and final rows."""
-    def counts(name: str, raw: DataFrame, cleaned: DataFrame, final: DataFrame) -> DataFrame:
-        r = raw.select(F.count(F.lit(1))).scalar()
-        c = cleaned.select(F.count(F.lit(1))).scalar()
-        f = final.select(F.count(F.lit(1))).scalar()
-        return raw.sparkSession.range(1).select(
-            F.lit(name).alias("dataset"), r.alias("raw"), c.alias("cleaned"),
-            (r - c).alias("dropped"), (c - f).alias("duplicates"), f.alias("final"))
-
-    breach_clean = breach_rows_to_clean(breach_raw_ordered)
-    breach_final = first_per_key(breach_clean, [F.lower(strip(F.col("organisation"))), F.col("breach_date")],
-                                 ["first_row_no"])
-    return (counts("cve", cve_raw, cve_rows_to_clean(cve_raw), clean_vulnerabilities(cve_raw, aliases))
-            .unionByName(counts("kev", kev_raw, kev_rows_to_clean(kev_raw), clean_exploited(kev_raw, aliases)))
-            .unionByName(counts("breach", breach_raw_ordered, breach_clean, breach_final)))
+    """Per dataset: raw, cleaned (after row filters), dropped, duplicates and final rows.
 
+    Each dataset is counted in one pass; the CVE and catalogue tables are
+    already one row per key, so only breaches lose duplicates.
+    """
+    org = F.col("organisation")
+    breaches = with_parsed_date(breach_raw_ordered, "breach_date", "_date")
+    breach_key = F.struct(F.lower(strip(F.substring(org, 1, MAX_ORGANISATION))).alias("o"), F.col("_date").alias("d"))
+    return (_funnel("cve", cve_raw, ~blank(F.col("cve_id")))
+            .unionByName(_funnel("kev", kev_raw, ~blank(F.col("cve_id"))))
+            .unionByName(_funnel("breach", breaches, _real_organisation(org), breach_key)))
