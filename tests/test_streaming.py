@@ -130,14 +130,21 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     _split(table, src, 1)
     batch = spark.read.parquet(src)
     out = os.path.join(scratch, "out")
-    first = spec.updates(batch)
-    first.write.parquet(f"{out}/state/batch=0")
-    again = feed.merge_states(feed.latest_state(spark, f"{out}/state"), spec.updates(batch),
-                              spec.keys, list(spec.fields))
+    spec.updates(batch).write.parquet(f"{out}/updates/batch=0")
     cols = spec.keys + list(spec.fields)
-    before = current_values(spark.read.parquet(f"{out}/state/batch=0"), spec.keys, list(spec.fields))
-    after = current_values(again, spec.keys, list(spec.fields))
-    assert_same(before.select(*cols).collect(), after.select(*cols).collect())
+    before = feed.upserted_table(spark, spec, out).select(*cols).collect()
+    # The same micro-batch delivered again under the next batch id.
+    spec.updates(batch).write.parquet(f"{out}/updates/batch=1")
+    assert_same(before, feed.upserted_table(spark, spec, out).select(*cols).collect())
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    spec = feed.kev_upsert()
+    out, rows = _drain_in_two_runs(spark, scratch, lambda s, o, c: feed.upsert_stream(s, spec, o, c))
+    cols = spec.keys + list(spec.fields)
+    before = feed.upserted_table(spark, spec, out).select(*cols).collect()
+    assert feed.compact_state(spark, spec, out) is not None
+    assert_same(before, feed.upserted_table(spark, spec, out).select(*cols).collect())
 
 
 def test_published_records_round_trip(spark, sf001, scratch):
