@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatlens.session import checkpoint_root
+
 _ROW = "_row"
 
 
@@ -52,6 +54,10 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str = "id", start: int
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # The counts and the numbering must see the same partitions: fix them once in
+    # the checkpoint folder (this also runs the input plan only once).
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << 33) - 1))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
