@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, quality
+from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, layers, quality
 from threatlens.session import fresh_folder
 from threatlens.sources import curated, snapshots
 from threatlens.streaming import feed
@@ -211,6 +211,12 @@ def load_exploited(spark: SparkSession, base_dir: str) -> DataFrame:
                                 keep_old=["vulnerability_name"])
 
 
+def raw_layer_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the stored feeds into raw tables under a new folder of the checkpoint root
+    and report, per table, records read, dropped for a blank key, inserted, modified and unchanged."""
+    return layers.refresh_raw_tables(spark, base_dir, fresh_folder(spark, "raw"))
+
+
 # Data-quality audits
 
 def profile_nulls(spark: SparkSession, base_dir: str) -> DataFrame:

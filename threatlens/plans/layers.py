@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,19 +47,25 @@ def upsert_table(spark: SparkSession, folder: str, batch: DataFrame, keys: Seque
     o = old.select(*[F.col(c).alias(f"o_{c}") for c in columns], F.lit(True).alias("_old"))
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns], F.lit(True).alias("_new"))
     cond = [o[f"o_{k}"].eqNullSafe(b[f"b_{k}"]) for k in keys]
-    joined = o.join(b, cond, "full_outer")
-    in_new = F.col("_new").isNotNull()
-    state = joined.select(*[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
-                            for c in columns])
-    curated.commit_version(spark, folder, state)
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
-    in_old = F.col("_old").isNotNull()
-    return joined.agg(F.count_if(in_new).alias("rows_in"),
-                      F.count_if(in_new & ~in_old).alias("inserted"),
-                      F.count_if(in_new & in_old & ~same).alias("modified"),
-                      F.count_if(in_new & in_old & same).alias("unchanged"))
+    # The commit and the counts read the same joined rows; keep them for both
+    # (spilling to disk as needed) instead of running the batch's plan twice.
+    joined = o.join(b, cond, "full_outer").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        in_new = F.col("_new").isNotNull()
+        state = joined.select(*[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
+                                for c in columns])
+        curated.commit_version(spark, folder, state)
+        same = F.lit(True)
+        for c in values:
+            same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
+        in_old = F.col("_old").isNotNull()
+        counts = joined.agg(F.count_if(in_new).alias("rows_in"),
+                            F.count_if(in_new & ~in_old).alias("inserted"),
+                            F.count_if(in_new & in_old & ~same).alias("modified"),
+                            F.count_if(in_new & in_old & same).alias("unchanged")).collect()[0]
+    finally:
+        joined.unpersist()
+    return spark.createDataFrame([tuple(counts)], "rows_in bigint, inserted bigint, modified bigint, unchanged bigint")
 
 
 def refresh_raw_tables(spark: SparkSession, base_dir: str, raw_root: str) -> DataFrame:
