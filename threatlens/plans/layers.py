@@ -150,20 +150,27 @@ def refresh_curated_tables(spark: SparkSession, base_dir: str, raw_root: str, cu
                                   minimums or quality.ROW_MINIMUMS)
     quality.require_gate(gate)
     aliases = read_table(spark, base_dir, VENDOR_ALIASES)
-    vulns = cleaning.clean_vulnerabilities(cve_raw, aliases)
-    if vulns.isEmpty():
-        raise ValueError("no CVE row survived cleaning; the curated tables were left unchanged")
-    exploited = cleaning.clean_exploited(kev_raw, aliases)
+    # Each cleaned table is checked, written and counted; keep it for all three.
+    vulns = cleaning.clean_vulnerabilities(cve_raw, aliases).persist(StorageLevel.MEMORY_AND_DISK)
+    exploited = cleaning.clean_exploited(kev_raw, aliases).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if vulns.isEmpty():
+            raise ValueError("no CVE row survived cleaning; the curated tables were left unchanged")
+        rows = []
+        for table, batch, keep_old in [(VULNERABILITIES, vulns, ()),
+                                       (EXPLOITED, exploited, ("vulnerability_name",))]:
+            update = [c for c in batch.columns if c not in ("cve_id", *keep_old)]
+            rows += load_batch(spark, _table(curated_root, table), batch, table, update, keep_old).collect()
+    finally:
+        vulns.unpersist()
+        exploited.unpersist()
+    # Numbering checkpoints the cleaned breaches, so they are computed once.
     breaches = cleaning.clean_breaches(breach_raw)
-
-    report = None
-    for table, batch, keep_old in [(VULNERABILITIES, vulns, ()), (EXPLOITED, exploited, ("vulnerability_name",))]:
-        update = [c for c in batch.columns if c not in ("cve_id", *keep_old)]
-        row = load_batch(spark, _table(curated_root, table), batch, table, update, keep_old)
-        report = row if report is None else report.unionByName(row)
     accepted, _ = _width_checked(breaches, BREACHES)
     curated.replace_table(spark, _table(curated_root, BREACHES), accepted, SORT_KEYS[BREACHES])
-    return report.unionByName(_load_row(BREACHES, breaches))
+    rows += _load_row(BREACHES, breaches).collect()
+    return spark.createDataFrame([tuple(r) for r in rows],
+                                 "table_name string, attempted bigint, written bigint, rejected bigint")
 
 
 def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, update: Sequence[str],
