@@ -123,3 +123,13 @@ def test_exposure_paths_through_a_shared_industry(spark):
     got = {r["organisation"]: (r["path_length"], list(r["path_nodes"])) for r in rows}
     assert got["X"] == (2, ["Vulnerability: CVE-1", "Software: Acme::Widget", "Organization: X"])
     assert got["Y"][0] == 4 and got["Y"][1][-2:] == ["Industry: Retail", "Organization: Y"]
+
+
+def test_numbering_is_dense_and_ordered_across_partitions(spark):
+    from threatlens.operators.ordering import number_rows
+
+    # Enough rows in one input partition that range partitioning only samples them.
+    n = 50_000
+    df = spark.range(n).select((F.col("id") * 7 % n).alias("pos")).coalesce(1)
+    rows = number_rows(df, ["pos"], partitions=16).select("pos", "id").collect()
+    assert sorted((r["id"], r["pos"]) for r in rows) == [(i + 1, i) for i in range(n)]
