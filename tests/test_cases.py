@@ -133,3 +133,19 @@ def test_numbering_is_dense_and_ordered_across_partitions(spark):
     df = spark.range(n).select((F.col("id") * 7 % n).alias("pos")).coalesce(1)
     rows = number_rows(df, ["pos"], partitions=16).select("pos", "id").collect()
     assert sorted((r["id"], r["pos"]) for r in rows) == [(i + 1, i) for i in range(n)]
+
+
+def test_exposure_path_from_a_named_source_to_one_organisation(spark):
+    v = _vulns(spark, [("CVE-1", Decimal("9.0"), "Retail", D(2020, 1, 1), None, ""),
+                       ("CVE-2", Decimal("5.0"), "Other", D(2020, 1, 1), None, "")])
+    k = spark.createDataFrame([("CVE-1", "Acme", "Widget", "n", D(2020, 2, 1), "a"),
+                               ("CVE-2", "Zed", "Tool", "n", D(2020, 2, 1), "a")], EXPLOITED_SCHEMA)
+    b = spark.createDataFrame([(1, "X", "Retail", "HACK", D(2021, 1, 1), 5, "CA"),
+                               (2, "Y", "Retail", "HACK", D(2021, 1, 2), 6, "NY")], BREACHES_SCHEMA)
+    merged = enrich.exploit_windows(v, k)
+    parts = (graph.graph_vertices(merged, b), graph.exploits_edges(merged),
+             graph.affects_edges(merged, b, per_industry=1), graph.breached_in_edges(b))
+    rows = graph.shortest_exposure_path(*parts, source_cve="CVE-2").collect()
+    assert rows == []
+    rows = graph.shortest_exposure_path(*parts, source_cve="CVE-1", organisation="Y").collect()
+    assert [(r["organisation"], r["path_length"]) for r in rows] == [("Y", 4)]

@@ -331,13 +331,23 @@ def community_members(communities: DataFrame) -> DataFrame:
 
 
 def shortest_exposure_path(vertices: DataFrame, exploits: DataFrame, affects: DataFrame,
-                           breached: DataFrame, max_edges: int = MAX_PATH_EDGES) -> DataFrame:
-    """Shortest undirected paths from the first exploiting vulnerability to organisations."""
+                           breached: DataFrame, max_edges: int = MAX_PATH_EDGES,
+                           source_cve: str | None = None, organisation: str | None = None) -> DataFrame:
+    """Shortest undirected paths from a vulnerability to the organisations it can reach.
+
+    The source is ``source_cve`` or, by default, the smallest CVE with an
+    EXPLOITS edge; ``organisation`` keeps only the path to that organisation.
+    """
     edges = exploits.select("src", "dst").unionByName(affects.select("src", "dst")) \
         .unionByName(breached.select("src", "dst"))
-    source = exploits.select(F.min("src").alias("node")).filter(F.col("node").isNotNull())
+    if source_cve is None:
+        source = exploits.select(F.min("src").alias("node")).filter(F.col("node").isNotNull())
+    else:
+        source = vertices.filter(F.col("id") == vid(VULNERABILITY, F.lit(source_cve))).select(F.col("id").alias("node"))
     reached = shortest_paths(undirected(edges), source, max_edges)
     orgs = vertices.filter(F.col("label") == ORGANIZATION).select(F.col("id").alias("node"), "key")
+    if organisation is not None:
+        orgs = orgs.filter(F.col("key") == organisation)
     return reached.join(orgs, "node").select(F.col("key").alias("organisation"),
                                              (F.size("path") - 1).cast("int").alias("path_length"),
                                              F.col("path").alias("path_nodes"))
