@@ -104,9 +104,9 @@ def _drain_in_two_runs(spark, tmp, handler_run):
 
 def test_route_survives_restart(spark, scratch):
     out, rows = _drain_in_two_runs(spark, scratch, feed.route_stream)
-    got = spark.read.parquet(f"{out}/routed").drop("batch").collect()
+    got = feed.read_written(spark, f"{out}/routed").drop("batch").collect()
     assert_same(got, _route_expected(rows))
-    dropped = {r["reason"]: r["n"] for r in spark.read.parquet(f"{out}/dropped")
+    dropped = {r["reason"]: r["n"] for r in feed.read_written(spark, f"{out}/dropped")
                .groupBy("reason").sum("messages").withColumnRenamed("sum(messages)", "n").collect()}
     assert sum(dropped.values()) == len(rows) - len(got)
 
@@ -130,11 +130,14 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     _split(table, src, 1)
     batch = spark.read.parquet(src)
     out = os.path.join(scratch, "out")
-    spec.updates(batch).write.parquet(f"{out}/updates/batch=0")
+    feed.write_once(spec.updates(batch), f"{out}/updates", "batch", 0)
     cols = spec.keys + list(spec.fields)
     before = feed.upserted_table(spark, spec, out).select(*cols).collect()
-    # The same micro-batch delivered again under the next batch id.
-    spec.updates(batch).write.parquet(f"{out}/updates/batch=1")
+    # A replay of batch 0 finds its copy and writes nothing.
+    feed.write_once(spec.updates(batch), f"{out}/updates", "batch", 0)
+    assert len(os.listdir(os.path.join(out, "updates", "batch=0"))) == 1
+    # The same messages delivered again under the next batch id change nothing either.
+    feed.write_once(spec.updates(batch), f"{out}/updates", "batch", 1)
     assert_same(before, feed.upserted_table(spark, spec, out).select(*cols).collect())
 
 

@@ -473,7 +473,7 @@ def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_folder(spark, "routed")
     feed.route_stream(_message_stream(spark, base_dir), out, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/routed").drop("batch")
+    return feed.read_written(spark, f"{out}/routed").drop("batch")
 
 
 def _upsert(spark: SparkSession, base_dir: str, spec) -> DataFrame:
