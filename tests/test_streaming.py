@@ -207,3 +207,18 @@ def test_routing_matches_python_reading(spark, sf001):
                       None if key is None else str(key), len(obj)))
     got = {tuple(r) for r in route_messages(messages).collect()}
     assert got == expected
+
+
+def test_interrupted_attempt_is_left_aside(spark, scratch):
+    out = os.path.join(scratch, "outputs")
+    # A made-up attempt that stopped before committing: a data file but no _SUCCESS marker.
+    broken = os.path.join(out, "batch=0", "attempt=interrupted")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    feed.write_once(df, out, "batch", 0)
+    assert os.path.exists(broken)
+    assert sorted(tuple(r) for r in feed.read_written(spark, out).select("n", "s").collect()) == [(1, "a"), (2, "b")]
+    feed.write_once(df, out, "batch", 0)
+    assert len(os.listdir(os.path.join(out, "batch=0"))) == 2
