@@ -230,3 +230,16 @@ def test_breach_key_is_an_argument(spark, sf001):
     by_org_date = ingest_breach_export(rows)
     assert by_org.count() == by_org.select("organisation").distinct().count()
     assert by_org.count() <= by_org_date.count()
+
+
+def test_snapshot_rows_can_be_counted(spark, sf001, scratch):
+    import os
+
+    from threatlens.sources.snapshots import read_json_snapshot, write_json_snapshot
+    from threatlens.sources.tables import VULNERABILITIES_SCHEMA
+
+    vulns = spark.read.parquet(os.path.join(sf001, "vulnerabilities.parquet"))
+    folder = os.path.join(scratch, "snapshot")
+    write_json_snapshot(vulns, folder)
+    good, bad = read_json_snapshot(spark, folder, VULNERABILITIES_SCHEMA)
+    assert good.count() == vulns.count() and bad.count() == 0

@@ -11,15 +11,24 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 
-def _malformed(schema: T.StructType):
-    """Rows holding a malformed line or document.
+def _keeps_first_column(schema: T.StructType):
+    """An always-true test on the first data column.
 
-    Spark refuses scans that need only the corrupt-record column, and a
-    malformed line may keep partly parsed fields, so the condition also holds
-    an always-true test on the first data column to keep that column in the scan.
+    Spark refuses scans of raw JSON that need only the corrupt-record column,
+    which a count over a filter on that column would; this keeps a data column
+    in the scan.
     """
     first = F.col(schema.fieldNames()[0]).cast("string")
-    return F.col(CORRUPT).isNotNull() & (F.length(F.concat_ws("", first)) >= 0)
+    return F.length(F.concat_ws("", first)) >= 0
+
+
+def _malformed(schema: T.StructType):
+    """Rows holding a malformed line or document (which may keep partly parsed fields)."""
+    return F.col(CORRUPT).isNotNull() & _keeps_first_column(schema)
+
+
+def _well_formed(schema: T.StructType):
+    return F.col(CORRUPT).isNull() & _keeps_first_column(schema)
 
 
 def write_json_snapshot(df: DataFrame, folder: str) -> None:
@@ -32,7 +41,7 @@ def read_json_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE") \
         .option("columnNameOfCorruptRecord", CORRUPT).json(folder)
-    good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    good = raw.filter(_well_formed(schema)).drop(CORRUPT)
     bad = raw.filter(_malformed(schema)).select(*schema.fieldNames(), CORRUPT)
     return good, bad
 
@@ -69,7 +78,7 @@ def read_json_records(spark: SparkSession, folder: str, schema: T.StructType) ->
                 .withColumn("file_name", F.col("_metadata.file_name")))
 
     raw = read("*.jsonl", False).unionByName(read("*.json", True))
-    good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT) \
+    good = raw.filter(_well_formed(schema)).drop(CORRUPT) \
         .withColumn("dataset", dataset_of_file(F.col("file_name")))
     bad = raw.filter(_malformed(schema)).select(*schema.fieldNames(), "file_name", CORRUPT)
     return good, bad
