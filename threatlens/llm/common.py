@@ -11,11 +11,17 @@ from threatlens.session import checkpoint_root
 from threatlens.sources.tables import read_table
 
 
+#: Bytes of text that Spark hands to a Python worker at once, so long texts don't add up.
+BATCH_BYTES = 8 << 20
+
+
 def open_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A stored table, read by a session whose Python workers can import this package.
 
     Workers on the same machine find it by its path; a cluster gets it with ``--py-files``.
+    The session's batches for Python workers are bounded by ``BATCH_BYTES`` from then on.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return read_table(spark, base_dir, name)
 

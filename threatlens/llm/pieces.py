@@ -135,3 +135,16 @@ def decode_ids(ids: Column, model: bytes) -> Column:
             yield lists.map(codec.decode, na_action="ignore")
 
     return decode(ids)
+
+
+def encode_checked(text: Column, model: bytes) -> Column:
+    """A struct of the text's ``ids`` and ``restored``, whether they decode to the text again."""
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def check(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(model)
+        for texts in batches:
+            ids = [codec.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == t for i, t in zip(ids, texts)]})
+
+    return check(F.coalesce(text, F.lit("")))

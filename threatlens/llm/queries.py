@@ -37,10 +37,9 @@ def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of every document and whether they decode to its text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    docs = open_table(spark, base_dir, "documents")
-    encoded = docs.select("doc_id", "text", pieces.encode_text(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
-                          (pieces.decode_ids(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = open_table(spark, base_dir, "documents").select(
+        "doc_id", pieces.encode_checked(F.col("text"), model).alias("found"))
+    return encoded.select("doc_id", F.size("found.ids").alias("n_pieces"), "found.ids", "found.restored")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
