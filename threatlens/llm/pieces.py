@@ -4,7 +4,7 @@ An Aho-Corasick automaton of all pieces reads a word once. At each position it
 gives every piece that ends there, longest first and then along its output links;
 each relaxes the best score of that position, so one pass finds the best-scored
 segmentation. Characters that no piece covers become byte pieces. Pieces never
-reach over the space before a word, so each worker keeps the pieces of words it has
+reach over the space before a word, so each task keeps the pieces of words it has
 met; texts with several spaces in a row are encoded whole.
 
 Decoding returns the same text; only the model's own space mark becomes a space. A
@@ -101,24 +101,12 @@ class PieceCodec(dict):
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode()
 
 
-_KEPT: dict[int, PieceCodec] = {}
-
-
-def piece_codec(model: bytes) -> PieceCodec:
-    """The codec of this Python worker, kept between tasks."""
-    key = hash(model)
-    if key not in _KEPT:
-        _KEPT.clear()
-        _KEPT[key] = PieceCodec(model)
-    return _KEPT[key]
-
-
 def encode_text(text: Column, model: bytes) -> Column:
     """Piece ids of each text."""
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = piece_codec(model)
+        codec = PieceCodec(model)
         for texts in batches:
             yield texts.map(codec.encode)
 
@@ -130,7 +118,7 @@ def decode_ids(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = piece_codec(model)
+        codec = PieceCodec(model)
         for lists in batches:
             yield lists.map(codec.decode, na_action="ignore")
 
@@ -142,7 +130,7 @@ def encode_checked(text: Column, model: bytes) -> Column:
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def check(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = piece_codec(model)
+        codec = PieceCodec(model)
         for texts in batches:
             ids = [codec.encode(text) for text in texts]
             yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == t for i, t in zip(ids, texts)]})
