@@ -71,8 +71,9 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), F.col("sha").alias("text_sha256"))
     repeated = marked.where("maybe")
-    groups = repeated.groupBy("sha").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                         F.count("*").alias("group_size"))
+    # stored, so that the join below deals both sides anew and can split a text with very many copies
+    groups = kept_once(repeated.groupBy("sha").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
+                                                   F.count("*").alias("group_size")))
     return once.unionByName(repeated.join(groups, "sha").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256")))
