@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threatlens.llm import edit_prints, html_text, language, packing, pieces, token_counts, toxicity
-from threatlens.llm.tokens import read_vocabulary, word_tokenizer
+from threatlens.llm.tokens import WordTokenizer, read_vocabulary
 
 # Invented texts, with odd white space, scripts and signs.
 TEXTS = [None, "", " ", "a", "two words", "  lead and  double ", "line\n\nbreak \n end", "Ünï ñ 日本語 🎉 it's 42!!",
@@ -31,7 +31,7 @@ def encode():
 
 
 def test_word_tokens_equal_whole_text_tokens(encode):
-    tokenizer = word_tokenizer(read_vocabulary())
+    tokenizer = WordTokenizer(read_vocabulary())
     for text in TEXTS[1:]:
         assert np.frombuffer(tokenizer.encode(text), dtype=np.uint32).tolist() == encode(text)
 

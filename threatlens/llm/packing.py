@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.llm.common import kept_once, number_rows
-from threatlens.llm.tokens import word_tokenizer
+from threatlens.llm.tokens import WordTokenizer
 
 #: How many sequences hold pieces of these lengths, longest first.
 Genome = dict[tuple[int, ...], int]
@@ -48,7 +48,7 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = word_tokenizer(vocabulary)
+        tokenizer = WordTokenizer(vocabulary)
         for texts in batches:
             yield pd.Series([cut(tokenizer.encode(text) + end) for text in texts], dtype=object)
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.tokens import word_tokenizer
+from threatlens.llm.tokens import WordTokenizer
 
 #: Lengths in one block of the two-level sums.
 BLOCK = 4096
@@ -25,7 +25,7 @@ def length_histogram(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     @F.pandas_udf("long")
     def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = word_tokenizer(vocabulary)
+        tokenizer = WordTokenizer(vocabulary)
         for texts in batches:
             yield pd.Series([len(tokenizer.encode(text)) // 4 for text in texts], dtype="int64")
 

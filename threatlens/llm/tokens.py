@@ -1,8 +1,8 @@
 """Token ids by a byte-level BPE vocabulary, word by word.
 
 Such a vocabulary never joins text across the space before a word, so a word's
-ids are the same wherever it stands. Each worker keeps the ids of the words it
-has met and only encodes new ones.
+ids are the same wherever it stands. A task keeps the ids of the words it has met
+and only encodes new ones.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ SPACE_RUN = re.compile(r" (?:\s|\Z)")
 class WordTokenizer(dict):
     """Ids of words that follow a space, as packed 32-bit integers; holds at most ``limit`` words."""
 
-    def __init__(self, vocabulary: bytes, limit: int = 500_000):
+    def __init__(self, vocabulary: bytes, limit: int = 300_000):
         super().__init__()
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, vocabulary.splitlines())}
@@ -49,18 +49,6 @@ class WordTokenizer(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
-_KEPT: dict[int, WordTokenizer] = {}
-
-
-def word_tokenizer(vocabulary: bytes) -> WordTokenizer:
-    """The tokenizer of this Python worker, kept between tasks."""
-    key = hash(vocabulary)
-    if key not in _KEPT:
-        _KEPT.clear()
-        _KEPT[key] = WordTokenizer(vocabulary)
-    return _KEPT[key]
-
-
 def read_vocabulary(folder: str | None = None) -> bytes:
     """The rank file of the 50k byte-level vocabulary in ``folder`` (default: ``$TOKENIZER_DIR``)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
