@@ -125,3 +125,12 @@ def test_vendor_paths_agree_on_real_spellings(spark, sf001, monkeypatch):
     monkeypatch.setattr("threatlens.functions.vendors.MAX_INLINE_ALIASES", 1)
     joined = sorted(jobs.canonicalise_vendors(spark, sf001).collect(), key=repr)
     assert inline == joined
+
+
+def test_record_counts_are_exact(spark):
+    cases = [("1.2345678 billion", 1_234_567_800, "multiplier"), ("7.9999999", 7, "plain"), ("0.9999999", None, None),
+             ("1e33", None, None), ("1e99999999999", None, None), ("0.00012e5", 12, "plain"), ("-5", None, None),
+             ("10000000000", 10_000_000_000, "plain"), ("10000000001", None, None), ("about 1.5 million", 15, "digits")]
+    df = spark.createDataFrame(cases, "raw string, records long, rule string")
+    for row in df.withColumn("found", parse_record_count(df["raw"])).collect():
+        assert (row["found"]["records"], row["found"]["rule"]) == (row["records"], row["rule"]), row["raw"]

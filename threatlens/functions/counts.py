@@ -10,36 +10,42 @@ from threatlens.functions.text import strip
 MAX_RECORDS = 10_000_000_000
 PLAIN = r"^[+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?$"
 MULTIPLIED = r"^(\d+(?:\.\d*)?|\.\d+)\s*(thousand|k|m|b)"
-# Multipliers by the first letter of the word after the number.
-MULTIPLIERS = {"k": 1_000, "t": 1_000, "m": 1_000_000, "b": 1_000_000_000}
+# Powers of ten by the first letter of the word after the number.
+MULTIPLIERS = {"k": 3, "t": 3, "m": 6, "b": 9}
 
-_DEC = "decimal(38,6)"
+#: An exponent beyond any count, for those too long to read.
+ENDLESS = 10_000
+
+
+def _shifted(number: Column, places: Column) -> Column:
+    """The whole part of ``number`` times ten to the power ``places``, if it is a possible count.
+
+    The decimal point moves within the digits as text, so nothing is rounded.
+    """
+    whole, part = F.regexp_extract(number, r"^(\d*)", 1), F.regexp_extract(number, r"\.(\d*)", 1)
+    digits = F.concat(whole, part)
+    end = F.least(F.greatest(F.length(whole) + places, F.lit(0)), F.length(digits) + 20).cast("int")
+    count = F.regexp_replace(F.rpad(F.substr(digits, F.lit(1), end), end, F.lit("0")), "^0+", "")
+    value = F.when(F.length(count) <= 11, count.try_cast("bigint"))
+    return F.when(value.between(1, MAX_RECORDS), value)
 
 
 def parse_record_count(raw: Column) -> Column:
     """Struct ``(records, rule)``: the count and the rule that produced it."""
     text = F.regexp_replace(F.lower(strip(raw)), ",", "")
-    plain = F.when(text.rlike(PLAIN), text.try_cast(_DEC))
-    number = F.regexp_extract(text, MULTIPLIED, 1)
+    power = F.regexp_extract(text, r"e([+-]?\d+)$", 1)
+    places = F.when(power == "", 0).otherwise(
+        F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -ENDLESS).otherwise(ENDLESS)))
+    places = F.greatest(F.least(places, F.lit(ENDLESS)), F.lit(-ENDLESS))
+    plain = F.when(~text.startswith("-"), _shifted(F.regexp_replace(text, r"^\+|e.*$", ""), places))
     word = F.substring(F.regexp_extract(text, MULTIPLIED, 2), 1, 1)
     factor = F.try_element_at(
         F.create_map(*[F.lit(x) for kv in MULTIPLIERS.items() for x in kv]), word)
-    multiplied = F.when(text.rlike(MULTIPLIED),
-                        F.try_multiply(number.try_cast(_DEC), factor.cast("decimal(10,0)")))
-    digits = F.regexp_replace(text, r"[^0-9]", "")
-    joined = F.when(digits != "", digits.try_cast("decimal(38,0)"))
-
-    def bounded(v: Column) -> Column:
-        t = F.floor(v)
-        return F.when((t >= 1) & (t <= MAX_RECORDS), t.cast("bigint"))
-
-    rule = (F.when(plain.isNotNull(), F.when(bounded(plain).isNotNull(), "plain"))
-            .when(multiplied.isNotNull(), F.when(bounded(multiplied).isNotNull(), "multiplier"))
-            .when(joined.isNotNull(), F.when(bounded(joined).isNotNull(), "digits")))
-    records = (F.when(plain.isNotNull(), bounded(plain))
-               .when(multiplied.isNotNull(), bounded(multiplied))
-               .when(joined.isNotNull(), bounded(joined)))
-    return F.struct(records.alias("records"), rule.alias("rule"))
+    multiplied = _shifted(F.regexp_extract(text, MULTIPLIED, 1), factor)
+    joined = _shifted(F.regexp_replace(text, r"[^0-9]", ""), F.lit(0))
+    rule = F.when(text.rlike(PLAIN), "plain").when(text.rlike(MULTIPLIED), "multiplier").otherwise("digits")
+    records = F.when(rule == "plain", plain).when(rule == "multiplier", multiplied).otherwise(joined)
+    return F.struct(records.alias("records"), F.when(records.isNotNull(), rule).alias("rule"))
 
 
 def record_count(raw: Column) -> Column:
