@@ -1,16 +1,15 @@
 """Feed ingestion against plain-Python readings of the same Parquet files."""
 
-import html
-import math
 import os
-import re
-from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from threatlens import jobs
+from threatlens.sources.snapshots import read_json_records, write_json_snapshot
+from threatlens.sources.tables import NVD_PAGES_DDL
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
@@ -19,49 +18,6 @@ def pystrip(s):
     return None if s is None else s.strip(WS)
 
 
-def _finite(text):
-    if text is None or not re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", text):
-        return None
-    v = float(text)
-    return v if math.isfinite(v) else None
-
-
-def nvd_expected(base):
-    rows = pq.read_table(os.path.join(base, "nvd_pages.parquet")).to_pylist()
-    best = {}
-    for page in rows:
-        for pos, item in enumerate(page["vulnerabilities"] or []):
-            cve = item["cve"] or {}
-            cid = pystrip(cve.get("id"))
-            if not cid:
-                continue
-            metrics = cve.get("metrics") or item.get("metrics")
-            configs = cve.get("configurations") or item.get("configurations")
-            score = None
-            for version in ("cvssMetricV31", "cvssMetricV30", "cvssMetricV2"):
-                entries = (metrics or {}).get(version) or []
-                if entries:
-                    score = _finite(((entries[0] or {}).get("cvssData") or {}).get("baseScore"))
-                    if score is not None:
-                        break
-            vendors = set()
-            for cfg in configs or []:
-                for node in (cfg or {}).get("nodes") or []:
-                    for m in (node or {}).get("cpeMatch") or []:
-                        parts = ((m or {}).get("criteria") or "").split(":")
-                        if m and m.get("criteria") is not None and len(parts) > 3:
-                            v = parts[3].lower()
-                            if v not in ("*", "-", ""):
-                                vendors.add(v)
-            desc = next((d["value"] for d in cve.get("descriptions") or [] if d and d["lang"] == "en"), None)
-            row = (cid, score, sorted(vendors) or ["unknown"], cve.get("published"), cve.get("lastModified"),
-                   pystrip(desc) if desc is not None else "", "NVD")
-            order = (page["page_id"], pos)
-            if cid not in best or best[cid][0] < order:
-                best[cid] = (order, row)
-    return [r for _, r in best.values()]
-
-
 def kev_expected(base):
     rows = pq.read_table(os.path.join(base, "kev_catalog.parquet")).to_pylist()
     best = {}
@@ -98,66 +54,24 @@ def breach_expected(base):
     return list(table.values())
 
 
-class _Tables(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=False)
-        self.rows, self.cell, self.in_table, self.done = [], None, False, False
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "table" and not self.done:
-            self.in_table = True
-        elif self.in_table and tag == "tr":
-            self.rows.append([])
-        elif self.in_table and tag in ("td", "th"):
-            self.cell = ""
-
-    def handle_endtag(self, tag):
-        if tag == "table" and self.in_table:
-            self.in_table, self.done = False, True
-        elif self.in_table and tag in ("td", "th") and self.cell is not None:
-            self.rows[-1].append(pystrip(html.unescape(self.cell)))
-            self.cell = None
-
-    def handle_data(self, data):
-        if self.cell is not None:
-            self.cell += data
-
-    def handle_entityref(self, name):
-        if self.cell is not None:
-            self.cell += f"&{name};"
-
-
-KEYWORDS = [("organization", "organisation"), ("organisation", "organisation"), ("name of", "organisation"),
-            ("type", "breach_type"), ("year", "breach_date"), ("date", "breach_date"),
-            ("records", "records_exposed"), ("state", "state"), ("city", "city"),
-            ("industry", "industry"), ("sector", "industry")]
-FIELDS = ["organisation", "industry", "breach_type", "breach_date", "records_exposed", "state", "city"]
-
-
-def pages_expected(base):
-    out = []
-    for page in pq.read_table(os.path.join(base, "breach_pages.parquet")).to_pylist():
-        p = _Tables()
-        p.feed(page["html"])
-        if not p.rows:
-            continue
-        taken = {}
-        for i, h in enumerate(p.rows[0]):
-            for kw, field in KEYWORDS:
-                if kw in h.lower() and field not in taken:
-                    taken[field] = i
-                    break
-        for n, cells in enumerate(p.rows[1:], start=1):
-            rec = {f: (cells[taken[f]] if f in taken and taken[f] < len(cells) else "") for f in FIELDS}
-            if rec["organisation"] != "":
-                out.append((page["page_id"], n, *[rec[f] for f in FIELDS]))
-    return out
-
+def test_ingest_nvd(spark, scratch):
+    # Made-up feed items.
+    def item(cve_id, score, vendors, beside=False, text=" Text\n", modified="2024-01-02"):
+        metrics = {"cvssMetricV31": [{"cvssData": {"baseScore": score}}],
+                   "cvssMetricV2": [{"cvssData": {"baseScore": "5.0"}}]}
+        places = [{"nodes": [{"cpeMatch": [{"criteria": f"cpe:2.3:a:{v}:x"} for v in vendors]}]}]
+        cve = {"id": cve_id, "published": "2024-01-01", "lastModified": modified,
+               "descriptions": [{"lang": "es", "value": "Texto"}, {"lang": "en", "value": text}]}
+        outer = {"metrics": metrics, "configurations": places}
+        return {"cve": cve, **outer} if beside else {"cve": {**cve, **outer}}
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ingest_nvd(spark, folder):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same(jobs.ingest_nvd_feed(spark, base).collect(), nvd_expected(base))
+    items = [item("CVE-1", "9.8", ["Acme", "acme", "*", "-"]), item(" CVE-2 ", "N/A", [], beside=True),
+             item("", "1.0", ["x"]), item("CVE-1", "7.5", ["b", "a"], text="New", modified="2024-02-02")]
+    pages = spark.createDataFrame([{"page_id": 1, "vulnerabilities": items}], NVD_PAGES_DDL)
+    pages.write.parquet(f"{scratch}/nvd_pages.parquet")
+    assert_same(jobs.ingest_nvd_feed(spark, scratch).collect(), [
+        ("CVE-1", 7.5, ["a", "b"], "2024-01-01", "2024-02-02", "New", "NVD"),
+        ("CVE-2", 5.0, ["unknown"], "2024-01-01", "2024-01-02", "Text", "NVD")])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -172,10 +86,23 @@ def test_ingest_breach_export(spark, folder):
     assert_same(jobs.ingest_breach_export(spark, base).collect(), breach_expected(base))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_extract_breach_tables(spark, folder):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same(jobs.extract_breach_tables(spark, base).collect(), pages_expected(base))
+def test_extract_breach_tables(spark, scratch):
+    # Made-up pages: reordered columns, a missing last cell, a blank organisation, no table.
+    table = ("<table><tr><th>Year</th><th>Name of organization</th><th>Records lost</th><th>City</th></tr>"
+             "<tr><td>2020</td><td>A &amp; B</td><td>12</td><td>Ulm</td></tr>"
+             "<tr><td>2021</td><td> </td><td>1</td><td>Bonn</td></tr>"
+             "<tr><td>2022</td><td>Cee</td><td>7</td></tr></table>")
+    pages = spark.createDataFrame([(1, "u", table), (2, "v", "<p>none</p>")], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/breach_pages.parquet")
+    assert_same(jobs.extract_breach_tables(spark, scratch).collect(), [
+        (1, 1, "A & B", "", "", "2020", "12", "", "Ulm"), (1, 3, "Cee", "", "", "2022", "7", "", "")])
+
+
+def test_snapshot_reads_back_as_records(spark, scratch):
+    rows = spark.range(450).select(F.col("id").cast("string").alias("cve_id"))
+    write_json_snapshot(rows, f"{scratch}/snapshot")
+    good, bad = read_json_records(spark, f"{scratch}/snapshot", rows.schema)
+    assert (good.count(), bad.count()) == (450, 0)
 
 
 def test_read_json_records_by_file_kind(spark, scratch):

@@ -61,11 +61,24 @@ def dataset_of_file(file_name) -> "F.Column":
     return out.otherwise(DEFAULT_DATASET)
 
 
+# The first line of a file whose JSON goes on in the next line.
+OPEN_LINE = r"^(\[(?!.*\]$)|\{(.*[,\[{])?$)"
+
+
+def _documents(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the ``*.json`` files that hold one value over several lines."""
+    lines = spark.read.option("pathGlobFilter", "*.json").text(folder).select(
+        F.trim("value").alias("line"), F.col("_metadata.file_name").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    first = lines.where("line != ''").groupBy("file_name").agg(F.min_by("line", "place").alias("line"))
+    return [r["file_name"] for r in first.where(F.col("line").rlike(OPEN_LINE)).collect()]
+
+
 def read_json_records(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Records of every JSON file in ``folder``, with the dataset its file name names.
 
-    ``*.jsonl`` files hold one record per line; ``*.json`` files hold a JSON
-    array of records or a single record. Returns the records (``schema`` plus
+    A file holds one record per line, a JSON array of records or a single record;
+    its first line tells which, not its name. Returns the records (``schema`` plus
     ``dataset`` and ``file_name``) and the malformed lines or documents with
     their file name.
     """
@@ -77,7 +90,9 @@ def read_json_records(spark: SparkSession, folder: str, schema: T.StructType) ->
                 .option("pathGlobFilter", glob).option("encoding", "UTF-8").json(folder)
                 .withColumn("file_name", F.col("_metadata.file_name")))
 
-    raw = read("*.jsonl", False).unionByName(read("*.json", True))
+    documents = _documents(spark, folder)
+    raw = read("*.{json,jsonl}", False).where(~F.col("file_name").isin(documents)).unionByName(
+        read("*.json", True).where(F.col("file_name").isin(documents)))
     good = raw.filter(_well_formed(schema)).drop(CORRUPT) \
         .withColumn("dataset", dataset_of_file(F.col("file_name")))
     bad = raw.filter(_malformed(schema)).select(*schema.fieldNames(), "file_name", CORRUPT)
