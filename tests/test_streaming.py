@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same
+from threatlens import jobs
 from threatlens.operators.upsert import current_values
 from threatlens.streaming import feed
 
@@ -222,3 +223,19 @@ def test_interrupted_attempt_is_left_aside(spark, scratch):
     assert sorted(tuple(r) for r in feed.read_written(spark, out).select("n", "s").collect()) == [(1, "a"), (2, "b")]
     feed.write_once(df, out, "batch", 0)
     assert len(os.listdir(os.path.join(out, "batch=0"))) == 2
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf001, scratch):
+    table = spark.read.parquet(f"{sf001}/feed_messages.parquet").limit(132)
+    table.repartition(3).write.parquet(f"{scratch}/many/feed_messages.parquet")
+    table.coalesce(1).write.parquet(f"{scratch}/one/feed_messages.parquet")
+    many, one = (sorted(map(str, jobs.stream_upsert_cves(spark, f"{scratch}/{name}").collect()))
+                 for name in ("many", "one"))
+    assert many and many == one
+
+
+def test_text_after_an_object_is_not_json(spark):
+    # Made-up damaged values.
+    values = ['{"a":1}', '{"a":1}] junk', '{"a":1}} junk', '{"a":1} x', "[1]", ""]
+    kept = feed.decode(spark.createDataFrame([(v,) for v in values], "value string")).where("_fields IS NOT NULL")
+    assert [row["value"] for row in kept.collect()] == values[:1]

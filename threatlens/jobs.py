@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, layers, quality
-from threatlens.session import fresh_folder
+from threatlens.session import fresh_folder, is_folder
 from threatlens.sources import curated, snapshots
 from threatlens.streaming import feed
 from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG,
                                       FEED_MESSAGES, NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES,
-                                      VULNERABILITIES_SCHEMA, WIDTH_LIMITS, read_table)
+                                      VULNERABILITIES_SCHEMA, WIDTH_LIMITS, read_table,
+                                       table_path)
 
 
 def _v(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -467,6 +468,10 @@ def publish_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored messages as a stream, whether the table is one file or a folder of part files."""
+    path = table_path(base_dir, FEED_MESSAGES)
+    if is_folder(spark, path):
+        return feed.read_messages(spark, path)
     return feed.read_messages(spark, base_dir.rstrip("/"), file_glob=f"{FEED_MESSAGES}.parquet")
 
 

@@ -79,6 +79,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through Hadoop so any file system works."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -89,5 +96,5 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
-__all__ = ["build_session", "checkpoint_root", "fresh_folder", "exists", "list_names",
+__all__ = ["build_session", "checkpoint_root", "fresh_folder", "exists", "is_folder", "list_names",
            "local_path"]
