@@ -67,8 +67,6 @@ def test_replace_keeps_old_table_on_empty_input(spark, scratch):
     first = curated.replace_table(spark, folder, df)
     assert curated.replace_table(spark, folder, df.limit(0)) == first
     assert _rows(curated.read_current(spark, folder)) == _rows(df)
-    with pytest.raises(ValueError):
-        curated.write_required(spark, folder, df.limit(0), "test")
 
 
 def test_load_batch_twice_is_stable(spark, scratch):

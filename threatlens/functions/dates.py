@@ -91,7 +91,9 @@ def with_parsed_date(df: DataFrame, col: str, date_out: str, format_out: str | N
         .withColumn("_dskip", F.col(col).isNull() | F.lower(F.col("_dtext")).isin(SKIP_VALUES)) \
         .withColumn("_dfmt", date_format_of(F.col("_dtext")))
     parsed, out_fmt, status = _parse_steps(patterns)
-    staged = staged.withColumn("_dparsed", parsed)
+    # there is no year 0
+    staged = staged.withColumn("_dparsed", parsed).withColumn(
+        "_dparsed", F.when(F.year("_dparsed") > 0, F.col("_dparsed")))
     if format_out:
         staged = staged.withColumn(format_out, out_fmt)
     if status_out:

@@ -146,6 +146,18 @@ def _breach_raw_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_breach_export_ordered(read_table(spark, base_dir, BREACH_ROWS))
 
 
+def _nvd_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.nvd_ids(read_table(spark, base_dir, NVD_PAGES))
+
+
+def _kev_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.kev_ids(read_table(spark, base_dir, KEV_CATALOG))
+
+
+def _breach_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.breach_keys(read_table(spark, base_dir, BREACH_ROWS))
+
+
 def standardise_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.standardise_dates(read_table(spark, base_dir, BREACH_ROWS))
 
@@ -163,7 +175,8 @@ def vendor_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def canonicalise_vendor_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.canonicalise_vendor_lists(_cve_raw(spark, base_dir), _aliases(spark, base_dir))
+    lists = ingest.ingest_nvd_feed(read_table(spark, base_dir, NVD_PAGES), ["cve_id", "vendors"])
+    return cleaning.canonicalise_vendor_lists(lists, _aliases(spark, base_dir))
 
 
 def classify_industries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,8 +204,8 @@ def clean_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.cleaning_funnel(_cve_raw(spark, base_dir), _kev_raw(spark, base_dir),
-                                    _breach_raw_ordered(spark, base_dir), _aliases(spark, base_dir))
+    return cleaning.cleaning_funnel(_nvd_ids(spark, base_dir), _kev_ids(spark, base_dir),
+                                    _breach_keys(spark, base_dir))
 
 
 # Loads into the curated tables
@@ -218,6 +231,16 @@ def raw_layer_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.refresh_raw_tables(spark, base_dir, fresh_folder(spark, "raw"))
 
 
+def refresh_curated_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the cleaned feeds into a copy of the curated tables under the checkpoint root, rebuild the
+    industry summary and report, per table, rows attempted, written, rejected and held afterwards."""
+    root = fresh_folder(spark, "curated")
+    for name in (VULNERABILITIES, EXPLOITED, BREACHES):
+        curated.commit_version(spark, f"{root}/{name}", read_table(spark, base_dir, name))
+    return layers.load_curated(spark, _cve_raw(spark, base_dir), _kev_raw(spark, base_dir),
+                               _breach_raw_ordered(spark, base_dir), _aliases(spark, base_dir), root)
+
+
 # Data-quality audits
 
 def profile_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,8 +255,8 @@ def extraction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_count_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.row_count_gate({"cve_raw": _cve_raw(spark, base_dir), "kev_raw": _kev_raw(spark, base_dir),
-                                   "breach_raw": ingest_breach_export(spark, base_dir)})
+    return quality.row_count_gate({"cve_raw": _nvd_ids(spark, base_dir), "kev_raw": _kev_ids(spark, base_dir),
+                                   "breach_raw": _breach_keys(spark, base_dir)})
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,11 +264,13 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cve_kev_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.cve_kev_overlap(_cve_raw(spark, base_dir), _kev_raw(spark, base_dir))
+    return quality.cve_kev_overlap(_nvd_ids(spark, base_dir), _kev_ids(spark, base_dir))
 
 
 def vendor_name_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.vendor_name_comparison(_cve_raw(spark, base_dir), _kev_raw(spark, base_dir))
+    return quality.vendor_name_comparison(
+        ingest.ingest_nvd_feed(read_table(spark, base_dir, NVD_PAGES), ["cve_id", "vendors"]),
+        ingest.ingest_kev_catalog(read_table(spark, base_dir, KEV_CATALOG), ["cve_id", "vendor"]))
 
 
 def raw_industry_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,6 +396,12 @@ def shortest_exposure_path(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.shortest_exposure_path(g.vertices, g.exploits, g.affects, g.breached)
 
 
+def organisation_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closest exploited vulnerability of every organisation within six edges of one, and the path to it."""
+    g = Graph(spark, base_dir)
+    return graph.organisation_exposure(g.vertices, g.exploits, g.affects, g.breached)
+
+
 def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir).persist()
     risk = graph.vendor_risk_scores(g.vertices, g.exploits, g.affects)
@@ -410,7 +441,7 @@ def yearly_severity_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.lag_histogram(time_to_weaponisation(spark, base_dir))
+    return dashboard.lag_histogram(analysis.exploit_lags(_v(spark, base_dir), _k(spark, base_dir)))
 
 
 def severity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -418,7 +449,7 @@ def severity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lag_bracket_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.lag_bracket_distribution(time_to_weaponisation(spark, base_dir))
+    return dashboard.lag_bracket_distribution(analysis.exploit_lags(_v(spark, base_dir), _k(spark, base_dir)))
 
 
 def top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,6 +461,13 @@ def key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
                                   severity_exploitation(spark, base_dir), most_exploited_vendors(spark, base_dir))
 
 
+def filtered_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The key findings for Healthcare and Retail from 2015 on."""
+    return dashboard.filtered_key_findings(
+        industry_impact(spark, base_dir), yearly_threat_landscape(spark, base_dir),
+        severity_exploitation(spark, base_dir), most_exploited_vendors(spark, base_dir))
+
+
 # Snapshots, exports and streams (written under new folders of the checkpoint root)
 
 STANDARD_ANALYSES = {
@@ -478,7 +516,7 @@ def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_folder(spark, "routed")
     feed.route_stream(_message_stream(spark, base_dir), out, f"{out}/_checkpoint")
-    return feed.read_written(spark, f"{out}/routed").drop("batch")
+    return feed.routed_messages(spark, out)
 
 
 def _upsert(spark: SparkSession, base_dir: str, spec) -> DataFrame:
@@ -504,3 +542,11 @@ def stream_upsert_kev(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_upsert_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     return _upsert(spark, base_dir, feed.breach_upsert())
+
+
+def consume_feed_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring all three raw tables up to date from the stored messages and report, per table,
+    messages of its topic, applied, skipped, and the rows of the table."""
+    out = fresh_folder(spark, "consumed")
+    feed.consume_topics(_message_stream(spark, base_dir), out, f"{out}/_checkpoint")
+    return feed.consumed_totals(spark, out)

@@ -21,11 +21,11 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 
 
 def shortest_paths(adjacency: DataFrame, source: DataFrame, max_hops: int) -> DataFrame:
-    """Breadth-first search from the vertex in ``source`` (one column ``node``).
+    """Breadth-first search from the vertices in ``source`` (one column ``node``).
 
     Returns ``(node, path)`` for every vertex within ``max_hops`` edges, where
     ``path`` is a shortest path (the smallest such list of vertex ids) from the
-    source. Each round expands only the newly reached frontier and removes
+    nearest source. Each round expands only the newly reached frontier and removes
     vertices already visited with an anti join. Every level is checkpointed,
     so the visited set is a union of at most ``max_hops + 1`` short plans.
     """

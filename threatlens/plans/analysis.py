@@ -117,8 +117,9 @@ def severity_exploitation(vulns: DataFrame, exploited: DataFrame) -> DataFrame:
 
 
 def _catalogue_with_scores(exploited: DataFrame, vulns: DataFrame) -> DataFrame:
-    return exploited.select("cve_id", "vendor", "product", "exploitation_date").join(
-        vulns.select("cve_id", "severity"), "cve_id", "left")
+    """Catalogue entries with their score; the CVE table is cut to their ids before it is shuffled."""
+    scores = vulns.select("cve_id", "severity").join(exploited.select("cve_id"), "cve_id", "left_semi")
+    return exploited.select("cve_id", "vendor", "product", "exploitation_date").join(scores, "cve_id", "left")
 
 
 def most_exploited_vendors(exploited: DataFrame, vulns: DataFrame, min_cves: int = 3,
@@ -140,8 +141,8 @@ def most_exploited_vendors(exploited: DataFrame, vulns: DataFrame, min_cves: int
         .orderBy(F.desc("exploited_cves"), "vendor").limit(limit)
 
 
-def time_to_weaponisation(vulns: DataFrame, exploited: DataFrame) -> DataFrame:
-    """Catalogued CVEs with both dates and a lag of 0 days or more, fastest first."""
+def exploit_lags(vulns: DataFrame, exploited: DataFrame) -> DataFrame:
+    """Catalogued CVEs with both dates and a lag of 0 days or more, in no order."""
     v = vulns.select("cve_id", "vendor", "severity", "publish_date") \
         .filter(F.col("publish_date").isNotNull())
     k = exploited.select("cve_id", "exploitation_date").filter(F.col("exploitation_date").isNotNull())
@@ -149,8 +150,12 @@ def time_to_weaponisation(vulns: DataFrame, exploited: DataFrame) -> DataFrame:
     days = F.datediff("exploitation_date", "publish_date").cast("int")
     return joined.select("cve_id", "vendor", "severity", "publish_date", "exploitation_date",
                          days.alias("days_to_exploit"),
-                         time_bracket(days).alias("time_bracket")) \
-        .orderBy("days_to_exploit", "cve_id")
+                         time_bracket(days).alias("time_bracket"))
+
+
+def time_to_weaponisation(vulns: DataFrame, exploited: DataFrame) -> DataFrame:
+    """The exploitation lags, fastest first."""
+    return exploit_lags(vulns, exploited).orderBy("days_to_exploit", "cve_id")
 
 
 def breach_types(breaches: DataFrame) -> DataFrame:
@@ -196,7 +201,7 @@ def weaponisation_summary(vulns: DataFrame, exploited: DataFrame) -> DataFrame:
     d = F.col("days_to_exploit")
     n = F.count(F.lit(1))
     w30 = F.count_if(d <= 30)
-    return time_to_weaponisation(vulns, exploited).agg(
+    return exploit_lags(vulns, exploited).agg(
         n.alias("total_matched"),
         round_ratio(F.sum(d), n, 0).cast("bigint").alias("avg_days"),
         F.bround(F.percentile(d, 0.5), 0).cast("int").alias("median_days"),

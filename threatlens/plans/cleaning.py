@@ -186,16 +186,24 @@ def breach_rows_to_clean(breach_raw_ordered: DataFrame) -> DataFrame:
     )
 
 
-def clean_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
-    """Cleaned breaches, first of each (organisation, date) kept, numbered in input order."""
+def distinct_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
+    """Cleaned breaches, the first of each (organisation, date), not numbered yet."""
     rows = breach_rows_to_clean(breach_raw_ordered)
-    firsts = first_per_key(rows, [F.lower(strip(F.col("organisation"))), F.col("breach_date")],
-                           ["first_row_no"])
-    numbered = number_rows(firsts, ["first_row_no"], out="id")
+    return first_per_key(rows, [F.lower(strip(F.col("organisation"))), F.col("breach_date")], ["first_row_no"])
+
+
+def number_breaches(breaches: DataFrame) -> DataFrame:
+    """Distinct breaches with ids 1, 2, ... in input order."""
+    numbered = number_rows(breaches, ["first_row_no"], out="id")
     return numbered.select("id", "organisation", "industry", "breach_type", "breach_date",
                            "records_exposed", "state")
 
 
+def clean_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
+    """Cleaned breaches, first of each (organisation, date) kept, numbered in input order."""
+    return number_breaches(distinct_breaches(breach_raw_ordered))
+
+
 def _funnel(name: str, rows: DataFrame, kept: Column, key: Column | None = None) -> DataFrame:
     """One row of counts for a dataset in a single aggregation pass.
 
@@ -209,15 +217,15 @@ def _funnel(name: str, rows: DataFrame, kept: Column, key: Column | None = None)
                          (F.col("cleaned") - F.col("final")).alias("duplicates"), "final")
 
 
-def cleaning_funnel(cve_raw: DataFrame, kev_raw: DataFrame, breach_raw_ordered: DataFrame,
-                    aliases: DataFrame) -> DataFrame:
+def cleaning_funnel(cve_raw: DataFrame, kev_raw: DataFrame, breach_raw: DataFrame) -> DataFrame:
     """Per dataset: raw, cleaned (after row filters), dropped, duplicates and final rows.
 
-    Each dataset is counted in one pass; the CVE and catalogue tables are
-    already one row per key, so only breaches lose duplicates.
+    Only the keys of the raw tables are read. Each dataset is counted in one
+    pass; the CVE and catalogue tables are already one row per key, so only
+    breaches lose duplicates.
     """
     org = F.col("organisation")
-    breaches = with_parsed_date(breach_raw_ordered, "breach_date", "_date")
+    breaches = with_parsed_date(breach_raw, "breach_date", "_date")
     breach_key = F.struct(F.lower(strip(F.substring(org, 1, MAX_ORGANISATION))).alias("o"), F.col("_date").alias("d"))
     return (_funnel("cve", cve_raw, ~blank(F.col("cve_id")))
             .unionByName(_funnel("kev", kev_raw, ~blank(F.col("cve_id"))))

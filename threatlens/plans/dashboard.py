@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.bands import bracket_rank
@@ -122,21 +122,21 @@ def severity_histogram(vulns: DataFrame, minimum: float = 0.0, bins: int = 30) -
 
 def lag_bracket_distribution(weaponisation: DataFrame) -> DataFrame:
     """Per time bracket: count, share of all lags and box-plot figures."""
-    d = F.col("days_to_exploit")
-    per = weaponisation.groupBy("time_bracket").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    per = per.select("time_bracket", "count", F.col("_q")[0].cast("double").alias("q1"),
-                     F.col("_q")[1].cast("double").alias("median"), F.col("_q")[2].cast("double").alias("q3"))
-    fences = per.select("time_bracket", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    outliers = weaponisation.join(F.broadcast(fences), "time_bracket") \
-        .groupBy("time_bracket").agg(F.count_if((d < F.col("_lo")) | (d > F.col("_hi"))).alias("outliers"))
-    total = weaponisation.select(F.count(F.lit(1))).scalar()
-    return per.join(outliers, "time_bracket").select(
+    d, n = F.col("days_to_exploit"), F.col("n")
+    # a row for each lag in days; all figures come from these
+    days = weaponisation.groupBy("time_bracket", "days_to_exploit").agg(F.count(F.lit(1)).alias("n"))
+    bracket = Window.partitionBy("time_bracket")
+    days = days.withColumns({name: F.percentile(d, F.lit(share), n).over(bracket).cast("double")
+                             for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    outlier = (d < F.col("q1") - reach) | (d > F.col("q3") + reach)
+    per = days.groupBy("time_bracket", "q1", "median", "q3").agg(
+        F.sum("n").alias("count"), F.sum(F.when(outlier, n).otherwise(0)).alias("outliers"))
+    total = F.sum("count").over(Window.partitionBy(F.lit(1)))  # of one row for each bracket
+    return per.select(
         "time_bracket", bracket_rank(F.col("time_bracket")).cast("int").alias("bracket_rank"), "count",
         (F.col("count") * 100.0 / total).cast("double").alias("share_pct"), "q1", "median", "q3",
-        F.col("outliers").cast("bigint")).orderBy("bracket_rank")
+        "outliers").orderBy("bracket_rank")
 
 
 def top_vendors(vendors: DataFrame, threshold: float = 7.0, limit: int = 10) -> DataFrame:
@@ -145,26 +145,38 @@ def top_vendors(vendors: DataFrame, threshold: float = 7.0, limit: int = 10) ->
         .orderBy(F.desc("exploited_cves"), "vendor").limit(limit)
 
 
-def _leader(df: DataFrame, finding: str, label, metric: str) -> DataFrame:
-    """The row with the largest ``metric``, ties to the smallest label; none if empty."""
-    best = df.select(label.cast("string").alias("leader"), F.col(metric).cast("double").alias("value")) \
-        .filter(F.col("value").isNotNull())
-    return best.agg(F.min_by(F.struct("leader", "value"), F.struct(-F.col("value"), F.col("leader"))).alias("b")) \
-        .filter(F.col("b").isNotNull()).select(F.lit(finding).alias("finding"), "b.leader", "b.value")
+def _leaders(df: DataFrame, label: str, metrics: dict[str, str]) -> DataFrame:
+    """For each finding the row with the largest value of its metric, ties to the smallest label; none if empty."""
+    def best(finding: str, metric: str) -> Column:
+        leader, value = F.col(label).cast("string"), F.col(metric).cast("double")
+        row = F.struct(F.lit(finding).alias("finding"), leader.alias("leader"), value.alias("value"))
+        return F.min_by(row, F.when(value.isNotNull(), F.struct(-value, leader)))
+
+    found = df.agg(F.array_compact(F.array(*(best(f, m) for f, m in metrics.items()))).alias("rows"))
+    return found.select(F.inline("rows"))
 
 
 def key_findings(impact: DataFrame, landscape: DataFrame, severity: DataFrame, vendors: DataFrame) -> DataFrame:
     """Six leaders: sectors by breaches and records, peak CVE and breach years,
     riskiest severity band and most exploited vendor."""
-    parts = [
-        _leader(impact, "sector_by_breaches", F.col("industry"), "breach_count"),
-        _leader(impact, "sector_by_records", F.col("industry"), "total_records_exposed"),
-        _leader(landscape, "year_by_cves", F.col("year"), "total_cves"),
-        _leader(landscape, "year_by_breaches", F.col("year"), "total_breaches"),
-        _leader(severity, "band_by_exploitation", F.col("severity_band"), "exploitation_rate_pct"),
-        _leader(vendors, "vendor_by_exploits", F.col("vendor"), "exploited_cves"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (_leaders(impact, "industry", {"sector_by_breaches": "breach_count",
+                                          "sector_by_records": "total_records_exposed"})
+            .unionByName(_leaders(landscape, "year", {"year_by_cves": "total_cves",
+                                                      "year_by_breaches": "total_breaches"}))
+            .unionByName(_leaders(severity, "severity_band", {"band_by_exploitation": "exploitation_rate_pct"}))
+            .unionByName(_leaders(vendors, "vendor", {"vendor_by_exploits": "exploited_cves"})))
+
+
+def filtered_key_findings(impact: DataFrame, landscape: DataFrame, severity: DataFrame, vendors: DataFrame,
+                          first_year: int = 2015, last_year: int | None = None,
+                          industries: Sequence[str] = ("Healthcare", "Retail")) -> DataFrame:
+    """The key findings under the dashboard's filters.
+
+    Industries (none: all) narrow the sector findings and years the yearly ones; the other two stay.
+    """
+    if industries:
+        impact = impact.filter(F.col("industry").isin(list(industries)))
+    landscape = landscape.filter(F.col("year") >= first_year)
+    if last_year is not None:
+        landscape = landscape.filter(F.col("year") <= last_year)
+    return key_findings(impact, landscape, severity, vendors)

@@ -26,8 +26,12 @@ VERTEX_COLUMNS = ["id", "label", "key", "severity", "publish_date", "vendor", "i
                   "product", "industry", "state"]
 
 
+def vid_prefix(label: str) -> str:
+    return f"{label}: "
+
+
 def vid(label: str, key) -> F.Column:
-    return F.concat(F.lit(f"{label}: "), key)
+    return F.concat(F.lit(vid_prefix(label)), key)
 
 
 def _product_key(col: str = "product") -> F.Column:
@@ -353,6 +357,23 @@ def shortest_exposure_path(vertices: DataFrame, exploits: DataFrame, affects: Da
                                              F.col("path").alias("path_nodes"))
 
 
+def organisation_exposure(vertices: DataFrame, exploits: DataFrame, affects: DataFrame, breached: DataFrame,
+                          max_edges: int = MAX_PATH_EDGES) -> DataFrame:
+    """Per organisation in reach: edges to the closest exploited vulnerability, its smallest id and a path.
+
+    One search starts from all exploited vulnerabilities. It keeps the smallest path to each vertex,
+    which begins at the smallest of the closest ones.
+    """
+    edges = exploits.select("src", "dst").unionByName(affects.select("src", "dst")) \
+        .unionByName(breached.select("src", "dst"))
+    sources = exploits.select(F.col("src").alias("node")).distinct()
+    orgs = vertices.filter(F.col("label") == ORGANIZATION).select(F.col("id").alias("node"), "key")
+    reached = shortest_paths(undirected(edges), sources, max_edges).join(orgs, "node")
+    return reached.select(F.col("key").alias("organisation"), (F.size("path") - 1).cast("int").alias("path_length"),
+                          F.substring(F.get("path", F.lit(0)), len(vid_prefix(VULNERABILITY)) + 1, 1 << 30)
+                          .alias("nearest_cve"), F.col("path").alias("path_nodes"))
+
+
 def graph_summary(vertices: DataFrame, edges: list[DataFrame], risk: DataFrame,
                   communities: DataFrame) -> DataFrame:
     """One row: graph size, top risk vendor and score, number of communities.

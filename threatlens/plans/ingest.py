@@ -9,6 +9,10 @@ with regular expressions (flat, well-formed tables only).
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,10 +94,19 @@ def flatten_nvd_items(items: DataFrame) -> DataFrame:
     )
 
 
-def ingest_nvd_feed(pages: DataFrame) -> DataFrame:
-    """Raw CVE table: one row per id, the item at the greatest (page, position)."""
+def ingest_nvd_feed(pages: DataFrame, columns: Sequence[str] = tuple(CVE_RAW_COLUMNS)) -> DataFrame:
+    """Raw CVE table: one row per id, the item at the greatest (page, position).
+
+    Only ``columns``, which include ``cve_id``, are read and shuffled.
+    """
     records = flatten_nvd_items(nvd_items(pages)).filter(~blank(F.col("cve_id")))
-    return last_per_key(records, ["cve_id"], ["page_id", "pos"]).select(*CVE_RAW_COLUMNS)
+    return last_per_key(records.select("page_id", "pos", *columns), ["cve_id"], ["page_id", "pos"]).select(*columns)
+
+
+def nvd_ids(pages: DataFrame) -> DataFrame:
+    """The ids of the raw CVE table, without reading anything else of the feed."""
+    ids = pages.select(F.explode("vulnerabilities.cve.id").alias("id")).select(strip(F.col("id")).alias("cve_id"))
+    return ids.filter(~blank(F.col("cve_id"))).distinct()
 
 
 def valid_snapshots(catalog: DataFrame) -> DataFrame:
@@ -120,10 +133,21 @@ def kev_entries(catalog: DataFrame) -> DataFrame:
     )
 
 
-def ingest_kev_catalog(catalog: DataFrame) -> DataFrame:
-    """Raw KEV table: later snapshots overwrite earlier entries, nulls included."""
+def ingest_kev_catalog(catalog: DataFrame, columns: Sequence[str] = tuple(KEV_RAW_COLUMNS)) -> DataFrame:
+    """Raw KEV table: later snapshots overwrite earlier entries, nulls included.
+
+    Only ``columns``, which include ``cve_id``, are read and shuffled.
+    """
     records = kev_entries(catalog).filter(~blank(F.col("cve_id")))
-    return last_per_key(records, ["cve_id"], ["snapshot_id", "pos"]).select(*KEV_RAW_COLUMNS)
+    return last_per_key(records.select("snapshot_id", "pos", *columns), ["cve_id"],
+                        ["snapshot_id", "pos"]).select(*columns)
+
+
+def kev_ids(catalog: DataFrame) -> DataFrame:
+    """The ids of the raw KEV table, without reading anything else of the entries."""
+    ids = valid_snapshots(catalog).select(F.explode("vulnerabilities.cveID").alias("id")).select(
+        strip(F.col("id")).alias("cve_id"))
+    return ids.filter(~blank(F.col("cve_id"))).distinct()
 
 
 def breach_export_lines(rows: DataFrame) -> DataFrame:
@@ -156,15 +180,21 @@ def ingest_breach_export_ordered(rows: DataFrame, keys: tuple[str, ...] = BREACH
         .select(*BREACH_RAW_COLUMNS, "first_row_no")
 
 
+def breach_keys(rows: DataFrame) -> DataFrame:
+    """The keys of the raw breach table, without reading anything else of the export."""
+    return breach_export_lines(rows).filter(F.col("organisation") != "").select(*BREACH_KEYS).distinct()
+
+
 def ingest_breach_export(rows: DataFrame, keys: tuple[str, ...] = BREACH_KEYS) -> DataFrame:
     """Raw breach table, one row per ``keys`` (organisation and raw date by default;
     ``("organisation",)`` keeps one row per organisation)."""
     return ingest_breach_export_ordered(rows, keys).select(*BREACH_RAW_COLUMNS)
 
 
-# HTML entities decoded in table cells, '&amp;' last so nothing is decoded twice.
-HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"),
-                 ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
+# A character reference, a run of other text or a lone '&', so nothing is decoded twice.
+HTML_PARTS = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);|[^&]+|&"
+# Characters by the standard HTML name.
+HTML_NAMES = {"apos": "'", **{name: chr(code) for name, code in name2codepoint.items()}}
 
 # Header keywords in priority order and the field each one names.
 HEADER_KEYWORDS = [
@@ -180,11 +210,28 @@ PAGE_FIELDS = ["organisation", "industry", "breach_type", "breach_date", "record
                "state", "city"]
 
 
+def _character(reference: Column) -> Column:
+    """The character that a reference such as ``&eacute;``, ``&#233;`` or ``&#xE9;`` names, else null."""
+    hexadecimal = F.lower(F.substring(reference, 3, 1)) == "x"
+    digits = F.regexp_extract(reference, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    number = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
+    valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    numbered = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    names = F.from_json(F.lit(json.dumps(HTML_NAMES)), "map<string,string>")
+    named = F.try_element_at(names, F.regexp_extract(reference, "^&([a-zA-Z0-9]+);$", 1))
+    return F.when(F.startswith(reference, F.lit("&#")), numbered).when(F.startswith(reference, F.lit("&")), named)
+
+
+def unescape_html(text: Column) -> Column:
+    """Text with its HTML character references decoded once; unknown ones stay."""
+    parts = F.regexp_extract_all(text, F.lit(HTML_PARTS), F.lit(0))
+    decoded = F.array_join(F.transform(
+        parts, lambda p: F.when(F.length(p) > 2, F.coalesce(_character(p), p)).otherwise(p)), "")
+    return F.when(F.contains(text, F.lit("&")), decoded).otherwise(text)
+
+
 def _cell_text(cell: Column) -> Column:
-    text = F.regexp_replace(cell, r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return strip(text)
+    return strip(unescape_html(F.regexp_replace(cell, r"<[^>]*>", "")))
 
 
 def _header_fields(headers: Column) -> Column:

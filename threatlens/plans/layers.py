@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.plans import analysis, cleaning, enrich, ingest, quality
+from threatlens.session import checkpoint_root
 from threatlens.sources import curated
-from threatlens.sources.tables import (BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG, NVD_PAGES,
+from threatlens.sources.tables import (BREACH_ROWS, BREACHES, BREACHES_SCHEMA, EXPLOITED, KEV_CATALOG, NVD_PAGES,
                                       VENDOR_ALIASES, VULNERABILITIES, WIDTH_LIMITS, read_table)
 
 CVE_RAW, KEV_RAW, BREACH_RAW = "cve_raw", "kev_raw", "breach_raw"
@@ -47,24 +47,19 @@ def upsert_table(spark: SparkSession, folder: str, batch: DataFrame, keys: Seque
     o = old.select(*[F.col(c).alias(f"o_{c}") for c in columns], F.lit(True).alias("_old"))
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns], F.lit(True).alias("_new"))
     cond = [o[f"o_{k}"].eqNullSafe(b[f"b_{k}"]) for k in keys]
-    # The commit and the counts read the same joined rows; keep them for both
-    # (spilling to disk as needed) instead of running the batch's plan twice.
-    joined = o.join(b, cond, "full_outer").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        in_new = F.col("_new").isNotNull()
-        state = joined.select(*[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
-                                for c in columns])
-        curated.commit_version(spark, folder, state)
-        same = F.lit(True)
-        for c in values:
-            same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
-        in_old = F.col("_old").isNotNull()
-        counts = joined.agg(F.count_if(in_new).alias("rows_in"),
-                            F.count_if(in_new & ~in_old).alias("inserted"),
-                            F.count_if(in_new & in_old & ~same).alias("modified"),
-                            F.count_if(in_new & in_old & same).alias("unchanged")).collect()[0]
-    finally:
-        joined.unpersist()
+    # The commit and the counts read the same joined rows; store them instead of running the batch's plan twice.
+    checkpoint_root(spark)
+    joined = o.join(b, cond, "full_outer").checkpoint()
+    in_new, in_old = F.col("_new").isNotNull(), F.col("_old").isNotNull()
+    state = joined.select(*[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in columns])
+    curated.commit_version(spark, folder, state)
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
+    counts = joined.agg(F.count_if(in_new).alias("rows_in"),
+                        F.count_if(in_new & ~in_old).alias("inserted"),
+                        F.count_if(in_new & in_old & ~same).alias("modified"),
+                        F.count_if(in_new & in_old & same).alias("unchanged")).collect()[0]
     return spark.createDataFrame([tuple(counts)], "rows_in bigint, inserted bigint, modified bigint, unchanged bigint")
 
 
@@ -141,36 +136,45 @@ def refresh_curated_tables(spark: SparkSession, base_dir: str, raw_root: str, cu
     limits are rejected and counted. The CVE and catalogue tables take the
     cleaned rows as upserts by ``cve_id`` (the catalogue keeps each CVE's first
     name); the breach table is replaced whole, unless cleaning left no row, in
-    which case the old table stays. Returns attempted, written and rejected
-    rows per table.
+    which case the old table stays. See ``load_curated`` for the report.
     """
     cve_raw, kev_raw = read_raw(spark, raw_root, CVE_RAW), read_raw(spark, raw_root, KEV_RAW)
     breach_raw = read_raw(spark, raw_root, BREACH_RAW)
     gate = quality.row_count_gate({CVE_RAW: cve_raw, KEV_RAW: kev_raw, BREACH_RAW: breach_raw},
                                   minimums or quality.ROW_MINIMUMS)
     quality.require_gate(gate)
-    aliases = read_table(spark, base_dir, VENDOR_ALIASES)
-    # Each cleaned table is checked, written and counted; keep it for all three.
-    vulns = cleaning.clean_vulnerabilities(cve_raw, aliases).persist(StorageLevel.MEMORY_AND_DISK)
-    exploited = cleaning.clean_exploited(kev_raw, aliases).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if vulns.isEmpty():
-            raise ValueError("no CVE row survived cleaning; the curated tables were left unchanged")
-        rows = []
-        for table, batch, keep_old in [(VULNERABILITIES, vulns, ()),
-                                       (EXPLOITED, exploited, ("vulnerability_name",))]:
-            update = [c for c in batch.columns if c not in ("cve_id", *keep_old)]
-            rows += load_batch(spark, _table(curated_root, table), batch, table, update, keep_old).collect()
-    finally:
-        vulns.unpersist()
-        exploited.unpersist()
-    # Numbering checkpoints the cleaned breaches, so they are computed once.
-    breaches = cleaning.clean_breaches(breach_raw)
+    return load_curated(spark, cve_raw, kev_raw, breach_raw, read_table(spark, base_dir, VENDOR_ALIASES),
+                        curated_root)
+
+
+def load_curated(spark: SparkSession, cve_raw: DataFrame, kev_raw: DataFrame, breach_raw: DataFrame,
+                 aliases: DataFrame, curated_root: str) -> DataFrame:
+    """Clean raw tables, load the three curated tables and rebuild the industry summary.
+
+    Returns attempted, written and rejected rows per table and the rows it holds afterwards.
+    """
+    # Each cleaned table is checked, written and counted; store it once for all three.
+    checkpoint_root(spark)
+    vulns = cleaning.clean_vulnerabilities(cve_raw, aliases).checkpoint()
+    if vulns.isEmpty():
+        raise ValueError("no CVE row survived cleaning; the curated tables were left unchanged")
+    exploited = cleaning.clean_exploited(kev_raw, aliases).checkpoint()
+    breaches = cleaning.distinct_breaches(breach_raw).checkpoint()
+    counts = []
+    for table, batch, keep_old in [(VULNERABILITIES, vulns, ()), (EXPLOITED, exploited, ("vulnerability_name",))]:
+        update = [c for c in batch.columns if c not in ("cve_id", *keep_old)]
+        counts += load_batch(spark, _table(curated_root, table), batch, table, update, keep_old).collect()
     accepted, _ = _width_checked(breaches, BREACHES)
-    curated.replace_table(spark, _table(curated_root, BREACHES), accepted, SORT_KEYS[BREACHES])
-    rows += _load_row(BREACHES, breaches).collect()
-    return spark.createDataFrame([tuple(r) for r in rows],
-                                 "table_name string, attempted bigint, written bigint, rejected bigint")
+    curated.replace_table(spark, _table(curated_root, BREACHES), cleaning.number_breaches(accepted), SORT_KEYS[BREACHES])
+    counts += _load_row(BREACHES, breaches).collect()
+    write_industry_summary(spark, curated_root)
+    counts.append((INDUSTRY_SUMMARY, 1, 1, 0))
+    rows = []
+    for name, *figures in counts:
+        table = curated.read_current(spark, _table(curated_root, name))
+        rows.append((name, *figures, table.count() if table is not None else 0))
+    return spark.createDataFrame(
+        rows, "table_name string, attempted bigint, written bigint, rejected bigint, row_count bigint")
 
 
 def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, update: Sequence[str],
@@ -192,6 +196,8 @@ def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, u
 def write_industry_summary(spark: SparkSession, curated_root: str) -> str:
     """Rebuild the per-industry summary from the curated tables and commit it as a new version."""
     breaches = curated.read_current(spark, _table(curated_root, BREACHES))
+    if breaches is None:
+        breaches = spark.createDataFrame([], BREACHES_SCHEMA)
     vulns = curated.read_current(spark, _table(curated_root, VULNERABILITIES))
     summary = analysis.industry_summary(breaches, vulns).withColumn("updated_at", F.current_timestamp())
     return curated.commit_version(spark, _table(curated_root, INDUSTRY_SUMMARY), summary)

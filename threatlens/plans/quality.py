@@ -39,9 +39,8 @@ def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
 
 def extraction_audit(pages: DataFrame, catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Per feed: records fetched, published, skipped for a blank key, failed."""
-    nvd = ingest.nvd_items(pages).select(F.col("item.cve.id").alias("k"))
-    kev = ingest.valid_snapshots(catalog).select(F.explode("vulnerabilities").alias("e")) \
-        .select(F.col("e.cveID").alias("k"))
+    nvd = pages.select(F.explode("vulnerabilities.cve.id").alias("k"))
+    kev = ingest.valid_snapshots(catalog).select(F.explode("vulnerabilities.cveID").alias("k"))
     breach = rows.select(F.col("organization_name").alias("k"))
 
     def audit(name: str, keys: DataFrame) -> DataFrame:
@@ -83,18 +82,14 @@ def load_audit(rows: DataFrame) -> DataFrame:
     value differs from the key's previous line) or unchanged.
     """
     lines = ingest.breach_export_lines(rows)
-    kept = lines.filter(F.col("organisation") != "")
     values = F.struct(*[F.col(c) for c in ingest.BREACH_RAW_COLUMNS])
-    with_prev = with_previous(kept, ["organisation", "breach_date"], "row_no", values, "_prev")
-    inserted = F.count_if(F.col("_prev").isNull())
-    modified = F.count_if(F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(values))
-    unchanged = F.count_if(F.col("_prev").isNotNull() & F.col("_prev").eqNullSafe(values))
-    counts = with_prev.agg(inserted.alias("inserted"), modified.alias("modified"),
-                           unchanged.alias("unchanged"))
-    total = lines.select(F.count(F.lit(1))).scalar()
-    skipped = lines.select(F.count_if(F.col("organisation") == "")).scalar()
-    return counts.select(total.alias("rows_in"), "inserted", "modified", "unchanged",
-                         skipped.alias("skipped"), F.lit(0).cast("bigint").alias("errors"))
+    with_prev = with_previous(lines, ["organisation", "breach_date"], "row_no", values, "_prev")
+    kept, known = F.col("organisation") != "", F.col("_prev").isNotNull()
+    same = F.col("_prev").eqNullSafe(values)
+    return with_prev.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(kept & ~known).alias("inserted"),
+                         F.count_if(kept & known & ~same).alias("modified"),
+                         F.count_if(kept & known & same).alias("unchanged"),
+                         F.count_if(~kept).alias("skipped"), F.lit(0).cast("bigint").alias("errors"))
 
 
 def cve_kev_overlap(cve_raw: DataFrame, kev_raw: DataFrame, samples: int = 5) -> DataFrame:

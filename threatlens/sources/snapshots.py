@@ -99,6 +99,17 @@ def read_json_records(spark: SparkSession, folder: str, schema: T.StructType) ->
     return good, bad
 
 
+# Keeps spaces, quotes and line breaks. A null is an empty field and empty text a quoted one.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Text that no field holds; any other mark than '' lets Spark tell empty text from null when it reads.
+NO_TEXT = "\u0001"
+
+
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Headed CSV files in a new folder, read back unchanged by ``read_csv``."""
+    df.write.mode("errorifexists").options(**CSV_FORMAT).csv(folder)
+
+
 def export_csv(results: Mapping[str, DataFrame], folder: str, skip_empty: bool = False) -> dict[str, str]:
     """Write each result as headed CSV under ``folder/<name>``.
 
@@ -110,13 +121,14 @@ def export_csv(results: Mapping[str, DataFrame], folder: str, skip_empty: bool =
         if skip_empty and df.isEmpty():
             continue
         path = f"{folder}/{name}"
-        df.write.mode("errorifexists").option("header", True).csv(path)
+        write_csv(df, path)
         paths[name] = path
     return paths
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Rows of a folder written by ``write_csv``."""
+    return spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=NO_TEXT).schema(schema).csv(path)
 
 
 def exported_row_counts(spark: SparkSession, paths: Mapping[str, str],
