@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatlens.llm.common import kept_once
 from threatlens.llm.tokens import WordTokenizer
 
 #: Lengths in one block of the two-level sums.
@@ -40,7 +41,7 @@ def limit_report(histogram: DataFrame) -> DataFrame:
     ``longer_tokens`` beyond it, ``kept_tokens`` when every document is cut to
     it, ``total_documents``, ``total_tokens`` and ``share`` of documents that fit.
     """
-    rows = histogram.withColumns({"block": F.floor(F.col("length") / BLOCK),
+    rows = kept_once(histogram).withColumns({"block": F.floor(F.col("length") / BLOCK),
                                   "tokens": F.col("length") * F.col("documents")})
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding,
