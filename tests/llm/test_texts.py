@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threatlens.llm import edit_prints, html_text, language, packing, pieces, token_counts, toxicity
-from threatlens.llm.tokens import WordTokenizer, read_vocabulary
+from threatlens.llm.tokens import read_vocabulary, text_encoder
 
 # Invented texts, with odd white space, scripts and signs.
 TEXTS = [None, "", " ", "a", "two words", "  lead and  double ", "line\n\nbreak \n end", "Ünï ñ 日本語 🎉 it's 42!!",
@@ -30,10 +30,10 @@ def encode():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_word_tokens_equal_whole_text_tokens(encode):
-    tokenizer = WordTokenizer(read_vocabulary())
-    for text in TEXTS[1:]:
-        assert np.frombuffer(tokenizer.encode(text), dtype=np.uint32).tolist() == encode(text)
+def test_token_ids_equal_those_of_the_tokenizer_file(encode):
+    encoder = text_encoder(read_vocabulary())
+    for text in [*TEXTS[1:], "a" + " " * 1_000_000 + "b\n", "a" + "\n" * 1_000_000 + "b" + " " * 1_000_000]:
+        assert encoder(text) == encode(text)
 
 
 def test_limits_equal_brute_force(docs, encode):

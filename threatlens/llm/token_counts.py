@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.llm.common import kept_once
-from threatlens.llm.tokens import WordTokenizer
+from threatlens.llm.tokens import text_encoder
 
 #: Lengths in one block of the two-level sums.
 BLOCK = 4096
@@ -26,9 +26,9 @@ def length_histogram(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     @F.pandas_udf("long")
     def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(vocabulary)
+        encode = text_encoder(vocabulary)
         for texts in batches:
-            yield pd.Series([len(tokenizer.encode(text)) // 4 for text in texts], dtype="int64")
+            yield pd.Series([len(encode(text)) for text in texts], dtype="int64")
 
     return (docs.select(length(F.coalesce("text", F.lit(""))).alias("length"))
             .groupBy("length").agg(F.count("*").alias("documents")))

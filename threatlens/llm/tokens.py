@@ -1,52 +1,35 @@
-"""Token ids by a byte-level BPE vocabulary, word by word.
-
-Such a vocabulary never joins text across the space before a word, so a word's
-ids are the same wherever it stands. A task keeps the ids of the words it has met
-and only encodes new ones.
-"""
+"""Token ids by a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
 import re
-from array import array
+from collections.abc import Callable
 
 import tiktoken
 
 #: How the vocabulary splits a text before merging bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-#: A space followed by more white space or the end joins it; such texts are encoded whole.
-SPACE_RUN = re.compile(r" (?:\s|\Z)")
-
-
-class WordTokenizer(dict):
-    """Ids of words that follow a space, as packed 32-bit integers; holds at most ``limit`` words."""
-
-    def __init__(self, vocabulary: bytes, limit: int = 300_000):
-        super().__init__()
-        ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.ids = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
-                                     special_tokens={}).encode_ordinary
-        self.limit = limit
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.ids(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self.whole(" " + word)
-        if len(self) < self.limit and len(word) < 64:
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, four bytes each."""
-        if SPACE_RUN.search(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+#: White space that the splitter's stack may not hold if a word follows.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}+(?=.)", re.DOTALL)
+
+
+def text_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids; signs of special tokens count as plain text."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    ids = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        out, start = [], 0
+        # the last white space belongs to what follows it, so a text can be cut there
+        for space in LONG_SPACE.finditer(text) if len(text) > 100_000 else ():
+            out += ids(text[start:space.end() - 1])
+            start = space.end() - 1
+        return out + ids(text[start:]) if start else ids(text)
+
+    return encode
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
