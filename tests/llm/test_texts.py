@@ -27,13 +27,16 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True  # their names in a text are plain text
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_ids_equal_those_of_the_tokenizer_file(encode):
     encoder = text_encoder(read_vocabulary())
-    for text in [*TEXTS[1:], "a" + " " * 1_000_000 + "b\n", "a" + "\n" * 1_000_000 + "b" + " " * 1_000_000]:
-        assert encoder(text) == encode(text)
+    long_space = ["a" + " " * 120_000 + "b\n", "a" + "\n" * 120_000 + "b" + " " * 120_000]
+    for text in [*TEXTS[1:], "<|end|> <|endoftext|>", *long_space]:
+        assert np.array_equal(encoder(text), encode(text))
+    assert len(encoder(" " * 2_000_000 + "b")) < 2_000_000
 
 
 def test_limits_equal_brute_force(docs, encode):

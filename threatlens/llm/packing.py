@@ -22,7 +22,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +37,10 @@ PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 def cut_documents(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int) -> DataFrame:
     """Encode each text and cut what exceeds a sequence; only the first piece may then be shorter."""
+    end = end_id.to_bytes(4, "little")
 
-    def cut(ids: list[int]) -> list[tuple]:
-        length, packed = len(ids), np.array(ids, dtype="<u4").tobytes()
+    def cut(packed: bytes) -> list[tuple]:
+        length = len(packed) // 4
         first = length if length <= capacity else length % capacity or capacity
         edges = [0, *range(first, length + 1, capacity)]
         return [(k, a, b - a, zlib.crc32(packed[4 * a:4 * b]))
@@ -50,7 +50,7 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = text_encoder(vocabulary)
         for texts in batches:
-            yield pd.Series([cut([*encode(text), end_id]) for text in texts], dtype=object)
+            yield pd.Series([cut(encode(text).tobytes() + end) for text in texts], dtype=object)
 
     return docs.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("p")).select("doc_id", F.inline("p"))
 

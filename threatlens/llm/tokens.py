@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Callable
 
+import numpy as np
 import tiktoken
 
 #: How the vocabulary splits a text before merging bytes.
@@ -16,18 +17,23 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|
 LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}+(?=.)", re.DOTALL)
 
 
-def text_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
+def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids; signs of special tokens count as plain text."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    ids = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    # tiktoken looks for special tokens at every character if there is none
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
+                                 special_tokens={"<|end|>": len(ranks)})
 
-    def encode(text: str) -> list[int]:
-        out, start = [], 0
+    def ids(text: str) -> np.ndarray:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+
+    def encode(text: str) -> np.ndarray:
+        parts, start = [], 0
         # the last white space belongs to what follows it, so a text can be cut there
         for space in LONG_SPACE.finditer(text) if len(text) > 100_000 else ():
-            out += ids(text[start:space.end() - 1])
+            parts.append(ids(text[start:space.end() - 1]))
             start = space.end() - 1
-        return out + ids(text[start:]) if start else ids(text)
+        return np.concatenate([*parts, ids(text[start:])]) if parts else ids(text)
 
     return encode
 
