@@ -36,7 +36,7 @@ def test_token_ids_equal_those_of_the_tokenizer_file(encode):
     long_space = ["a" + " " * 120_000 + "b\n", "a" + "\n" * 120_000 + "b" + " " * 120_000]
     for text in [*TEXTS[1:], "<|end|> <|endoftext|>", *long_space]:
         assert np.array_equal(encoder(text), encode(text))
-    assert len(encoder(" " * 2_000_000 + "b")) < 2_000_000
+    assert len(encoder(" " * 2_000_000 + "b")) == 2_000_000
 
 
 def test_limits_equal_brute_force(docs, encode):

@@ -13,8 +13,8 @@ import tiktoken
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
-#: White space that the splitter's stack may not hold if a word follows.
-LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}+(?=.)", re.DOTALL)
+#: White space that the splitter's stack may not hold, looked for only where it starts.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}+")
 
 
 def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
@@ -31,8 +31,9 @@ def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
         parts, start = [], 0
         # the last white space belongs to what follows it, so a text can be cut there
         for space in LONG_SPACE.finditer(text) if len(text) > 100_000 else ():
-            parts.append(ids(text[start:space.end() - 1]))
-            start = space.end() - 1
+            if space.end() < len(text):
+                parts.append(ids(text[start:space.end() - 1]))
+                start = space.end() - 1
         return np.concatenate([*parts, ids(text[start:])]) if parts else ids(text)
 
     return encode
