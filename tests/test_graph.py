@@ -133,3 +133,27 @@ def test_affects_through_vendor_industry_table(spark):
     table = spark.createDataFrame([("ACME", "retail")], "vendor string, industry string")
     edges = graph.affects_edges(merged, breaches, vendor_industries=table).collect()
     assert [(r["src"], r["dst"]) for r in edges] == [("Software: Acme::Widget", "Organization: Shop A")]
+
+
+def test_insights_report_lists_the_figures_of_each_analysis(spark):
+    # Made-up results of the analyses; degree has no rows.
+    def one(schema, *rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    results = {
+        "stats": one("vulnerability_nodes long, software_nodes long", (5, 2)),
+        "summary": one("total_nodes long, total_rels long, community_count long", (7, 3, 1)),
+        "vulnerabilities": one("cve_id string, exploits_degree long", ("CVE-2", 1), ("CVE-1", 1), ("CVE-3", 0)),
+        "software": one("vendor string, product string, total_degree long", ("A", "y", 1), ("A", "x", 4)),
+        "communities": one("industry string, community_id int, founder string", ("E", 0, "E"), ("F", 0, "E"), ("G", 1, "G")),
+        "vendors": one("vendor string, composite_risk_score double", ("B", 0.5), ("A", 0.5)),
+        "degree": one("exploited_mean_degree double, other_mean_degree double"),
+    }
+    rows = [tuple(row) for row in graph.insights_report(results, top=2).collect()]
+    assert sorted(rows) == [
+        ("communities", 1, "E", 2.0), ("communities", 2, "G", 1.0),
+        ("scale", 1, "vulnerability_nodes", 5.0), ("scale", 2, "software_nodes", 2.0),
+        ("scale", 3, "total_nodes", 7.0), ("scale", 4, "total_rels", 3.0),
+        ("software", 1, "A / x", 4.0), ("software", 2, "A / y", 1.0),
+        ("vendors", 1, "A", 0.5), ("vendors", 2, "B", 0.5),
+        ("vulnerabilities", 1, "CVE-1", 1.0), ("vulnerabilities", 2, "CVE-2", 1.0)]

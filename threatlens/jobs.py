@@ -9,6 +9,8 @@ write under a new folder of the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -410,6 +412,37 @@ def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                graph.industry_communities(sim))
 
 
+def graph_insights_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persist the graph, run its analyses, export them as CSV and return the report's figures.
+
+    Everything goes under one new folder of the checkpoint root; empty results are not exported.
+    """
+    folder = fresh_folder(spark, "insights")
+    g = persist_graph(spark, base_dir, f"{folder}/graph")
+    similarity = graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
+    results = {
+        "stats": graph.graph_stats(g.vertices, g.exploits, g.affects, g.breached),
+        "vulnerabilities": graph.vulnerability_centrality(g.vertices, g.exploits),
+        "software": graph.software_centrality(g.vertices, g.exploits, g.affects),
+        "organisations": graph.organisation_centrality(g.vertices, g.breached),
+        "similarity": similarity,
+        "communities": graph.industry_communities(similarity),
+        "vendors": graph.vendor_risk_scores(g.vertices, g.exploits, g.affects),
+        "degree": graph.degree_by_exploitation(g.vertices, g.exploits),
+    }
+    # stored once for the exports, the summary and the report
+    for name, result in results.items():
+        result.write.parquet(f"{folder}/results/{name}")
+        results[name] = spark.read.schema(result.schema).parquet(f"{folder}/results/{name}")
+    results["summary"] = graph.graph_summary(g.vertices, [g.exploits, g.affects, g.breached], results["vendors"],
+                                             results["communities"])
+    exports = {name: df for name, df in results.items() if name != "degree"}
+    written = snapshots.export_csv(exports, f"{folder}/csv", skip_empty=True)
+    for name in exports.keys() - written.keys():
+        logging.getLogger(__name__).warning("graph export %s left out: it has no rows", name)
+    return graph.insights_report(results)
+
+
 # Dashboard figures
 
 def slice_by_year_industry(spark: SparkSession, base_dir: str) -> DataFrame:

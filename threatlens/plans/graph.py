@@ -400,3 +400,41 @@ def graph_summary(vertices: DataFrame, edges: list[DataFrame], risk: DataFrame,
                     F.count_distinct(F.when(kind == "community", F.col("community"))).alias("community_count")) \
         .select("total_nodes", "total_rels", F.col("_best.vendor").alias("top_risk_vendor"),
                 F.col("_best.score").alias("top_risk_score"), "community_count")
+
+
+def insights_report(results: dict[str, DataFrame], top: int = 10) -> DataFrame:
+    """The report's figures, one per row: ``section``, ``position`` from 1, ``item`` and ``value``.
+
+    ``results`` holds the graph's analyses by name. Centralities and vendor risk give their first ``top``
+    rows; a section without rows is absent.
+    """
+    def ranked(section: str, item: F.Column, value: str, *ties: str) -> DataFrame:
+        first = results[section].orderBy(F.desc(value), *ties).limit(top)
+        place = F.row_number().over(Window.orderBy(F.desc(value), *ties))
+        return first.select(F.lit(section).alias("section"), place.alias("position"), item.alias("item"),
+                            F.col(value).cast("double").alias("value"))
+
+    def listed(section: str, row: DataFrame, names: dict[str, str], start: int = 1) -> DataFrame:
+        """The columns of a one-row result as rows."""
+        figures = F.array(*[F.struct(F.lit(k).alias("position"), F.lit(item).alias("item"),
+                                     F.col(column).cast("double").alias("value"))
+                            for k, (column, item) in enumerate(names.items(), start)])
+        return row.select(F.lit(section).alias("section"), F.inline(figures))
+
+    stats = results["stats"].columns
+    communities = results["communities"].groupBy("community_id", "founder").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("communities").alias("section"), (F.col("community_id") + 1).alias("position"),
+        F.col("founder").alias("item"), F.col("n").cast("double").alias("value"))
+    parts = [
+        listed("scale", results["stats"], {name: name for name in stats}),
+        listed("scale", results["summary"], {name: name for name in ("total_nodes", "total_rels")}, len(stats) + 1),
+        ranked("vulnerabilities", F.col("cve_id"), "exploits_degree", "cve_id"),
+        ranked("software", F.concat_ws(" / ", "vendor", "product"), "total_degree", "vendor", "product"),
+        communities,
+        ranked("vendors", F.col("vendor"), "composite_risk_score", "vendor"),
+        listed("degree", results["degree"], {"exploited_mean_degree": "exploited", "other_mean_degree": "other"}),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
