@@ -96,8 +96,9 @@ class ContextTrees:
             np.add.at(total, within, seen)
             np.add.at(kinds, within, seen > 0)
             known = total > 0
-            escape = np.where(known, np.log2((total + kinds) / np.maximum(kinds, 1)), 0)
-            direct = np.log2((total + kinds)[within] / np.maximum(seen, 1))
+            both = np.maximum(total + kinds, 1)
+            escape = np.where(known, np.log2(both / np.maximum(kinds, 1)), 0)
+            direct = np.log2(both[within] / np.maximum(seen, 1))
             costs = np.where(seen > 0, direct, escape[within] + self.cost(run, length - 1))
             self.levels.append((Table(run), costs.astype(np.float32), Table(context), escape.astype(np.float32)))
 
