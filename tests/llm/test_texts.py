@@ -99,6 +99,21 @@ def test_main_text(source, text):
     assert html_text.main_text(source) == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<div class='content no-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<div class='elementor-widget-text-editor'><p>Text</p></div>", "Text"),
+    ("<form id=page><nav>Menu</nav><article><p>Text</p></article></form><footer>End</footer>", "Text"),
+    ("<div class=sidebar><article>The longer text</article></div><article>Short</article>", "The longer text\n\nShort"),
+    ("<div id=content><p>The longer text</p></div><aside><article>Teaser</article></aside>", "The longer text"),
+    ("<article><p>Text</p><div id=comments><article>A long comment</article></div></article>", "Text"),
+    ("<article><h2 id=related-work>Work</h2><section id=search-methods><p>Text</p></section>"
+     "<a id=search></a><a title='a hidden gem' href=/>Gem</a> shines<div class='related-posts'>More</div></article>",
+     "Work\n\nText\n\nGem shines"),
+    ("<div id=main-menu role=menu>Home</div><p>Text</p>", "Text")])
+def test_names_hide_no_main_text(source, text):
+    assert html_text.main_text(source) == text
+
+
 def test_language_of_held_out_texts(spark):
     # Invented two-language corpus.
     words = {"xx": ["gro", "mek", "tash", "urk"], "yy": ["lia", "neo", "sui", "aeo"]}

@@ -2,8 +2,8 @@
 
 Markup is stripped and every block element becomes a line. Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are known
-by their elements, roles and class names and give no lines; lines that are only
-links count as empty. Text lengths are then summed over sliding windows of lines:
+by their elements, roles and class names and give no lines, unless they hold the
+article; lines that are only links count as empty. Text lengths are then summed over sliding windows of lines:
 the text surges where a window rises from nothing and dives where one falls back,
 and all lines between a surge and its dive are kept. Where a page marks its
 article, only lines in there count and every surge is kept; elsewhere a surge must
@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,8 +32,8 @@ MARKUP = re.compile(
     r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+))?""")
+NO_DISPLAY = re.compile(r"display\s*:\s*none")
 
 # Elements that stand on lines of their own.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -42,7 +43,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
 ASIDE = frozenset("head nav footer aside form button menu dialog object canvas audio video".split())
-# Words in class names, ids and roles of such elements.
+# Class names, ids and roles of such elements.
 ASIDE_NAMES = frozenset("""ad ads adbox adsense advert adverts advertisement advertising alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus
     footer gdpr login menu menubar modal nav navbar navigation newsletter notice notices overlay pager pagination
@@ -50,49 +51,92 @@ ASIDE_NAMES = frozenset("""ad ads adbox adsense advert adverts advertisement adv
     sponsored subscribe toolbar widget widgets""".split())
 COMMENTS = frozenset("comment comments reply replies".split())
 HEADERS = frozenset("header masthead topbar".split())
+# Words that leave the meaning of such a name as it is: a comment-list holds comments, but no-sidebar is no sidebar.
+FILLING = frozenset("""area articles bar block body bottom box button buttons container entry form global icons inner
+    item items links list main outer posts primary secondary section site slot thread top unit wp wrap
+    wrapper""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening element that ends an open one of the same kind, up to the element that holds both.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
             "th": ("tr", "table"), "option": ("select",)}
 
 
+def is_named(attributes: dict[str, str], words: frozenset[str], inside: bool) -> bool:
+    """Whether a whole class name, id or role consists of ``words``, with or without filling ones.
+
+    Ids inside the article often repeat a heading, so there only an id that is one of ``words`` counts.
+    """
+    for attribute in ("class", "id", "role"):
+        for name in attributes.get(attribute, "").split():
+            own = set(re.findall("[a-z]{2,}", name))
+            if name in words or own & words and own <= words | FILLING and not (inside and attribute == "id"):
+                return True
+    return False
+
+
+class Aside(NamedTuple):
+    """A hidden element: where its tag starts, and the hidden one around it."""
+
+    start: int
+    outer: Aside | None
+
+
+class Place(NamedTuple):
+    """An open element and what its text belongs to."""
+
+    element: str = ""
+    aside: Aside | None = None
+    comments: bool = False
+    inside: bool = False  # the article
+    article: int = -1  # start of the outermost article with no hidden element between
+    header: bool = False
+    heading: bool = False
+    link: bool = False
+
+
 class Page:
-    """The lines of one page: text, characters outside links, whether inside the article."""
+    """The lines of one page: text, characters outside links, whether inside the article.
+
+    Elements that start at a place in ``shown`` are not hidden.
+    """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, shown: frozenset[int] = frozenset()):
         self.lines: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.plain = 0
-        self.open: list[tuple[str, str]] = []  # element, role: aside, header, article, link or none
+        self.open = [Place()]
+        self.shown = shown
+        self.articles: dict[int, tuple[int, Aside | None]] = {}  # by start: characters, hidden element around it
         at = 0
         for tag in MARKUP.finditer(source):
             self.text(source[at:tag.start()])
             at = tag.end()
-            if tag[3]:
-                (self.close if tag[2] else self.start)(tag[3].lower(), tag[4])
+            if tag[3] and tag[2]:
+                self.close(tag[3].lower())
+            elif tag[3]:
+                self.start(tag[3].lower(), tag[4], tag.start())
         self.text(source[at:])
         self.end_line()
 
-    def within(self, role: str) -> bool:
-        return any(r == role for _, r in self.open)
-
     def text(self, source: str) -> None:
-        if not source or self.within("aside"):
-            return
-        if self.within("header") and not any(element in HEADINGS for element, _ in self.open):
+        place = self.open[-1]
+        if place.article >= 0:
+            self.articles[place.article] = (
+                self.articles.get(place.article, (0, None))[0] + len(source.strip()), place.aside)
+        if not source or place.aside or place.header and not place.heading:
             return
         self.parts.append(source)
-        if not self.within("link"):
+        if not place.link:
             self.plain += len(source.strip())
 
     def end_line(self) -> None:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                self.lines.append((text, self.plain, self.within("article")))
+                self.lines.append((text, self.plain, self.open[-1].inside))
             self.parts, self.plain = [], 0
 
-    def start(self, element: str, attributes: str) -> None:
+    def start(self, element: str, attributes: str, at: int) -> None:
         if element == "br":
             self.parts.append(" ")
         if element in BLOCKS:
@@ -101,30 +145,41 @@ class Page:
             if element in SIBLINGS:
                 self.leave(element, SIBLINGS[element])
         if element not in VOID and not attributes.endswith("/"):
-            self.open.append((element, self.role(element, attributes)))
-
-    def role(self, element: str, attributes: str) -> str:
-        names = set(re.findall("[a-z]+", " ".join(NAMES.findall(attributes)).lower())) if attributes else set()
-        if element in ("article", "main") or "main" in names and "role" in attributes:
-            return "aside" if names & COMMENTS else "article"
-        if element in ("html", "body"):
-            return ""
-        if element in ASIDE or names & ASIDE_NAMES or attributes and HIDDEN.search(attributes):
-            return "aside"
-        if element == "header" or names & HEADERS and element not in HEADINGS:
-            return "header" if self.within("article") else "aside"
-        return "link" if element == "a" else ""
+            self.open.append(self.place(element, attributes, at))
+
+    def place(self, element: str, source: str, at: int) -> Place:
+        _, aside, comments, inside, article, header, heading, link = self.open[-1]
+        attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(source)}
+        heading = heading or element in HEADINGS
+        anchor = element == "a" and "href" not in attributes and ("name" in attributes or "id" in attributes)
+        named = bool(attributes) and element not in HEADINGS and not anchor
+        hidden = False
+        if element in ("article", "main") or attributes.get("role") == "main":
+            hidden = comments or named and is_named(attributes, COMMENTS, inside)
+            if not hidden:
+                inside, article = True, at if article < 0 else article
+        elif element not in ("html", "body"):
+            hidden = (element in ASIDE or named and is_named(attributes, ASIDE_NAMES, inside) or "hidden" in attributes
+                      or attributes.get("aria-hidden") == "true"
+                      or NO_DISPLAY.search(attributes.get("style", "")) is not None)
+            if not hidden and (element == "header" or named and is_named(attributes, HEADERS, inside)):
+                header, hidden = header or inside, not inside
+            link = link or element == "a"
+        if hidden and at not in self.shown:
+            aside, article = Aside(at, aside), -1
+            comments = comments or named and is_named(attributes, COMMENTS, inside)
+        return Place(element, aside, comments, inside, article, header, heading, link)
 
     def leave(self, element: str, holders: tuple[str, ...]) -> None:
         """End an open element, if there is one inside the nearest of its holders."""
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == element:
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].element == element:
                 del self.open[k:]
                 return
-            if self.open[k][0] in holders:
+            if self.open[k].element in holders:
                 return
 
-    def close(self, element: str, _: str) -> None:
+    def close(self, element: str) -> None:
         if element in BLOCKS:
             self.end_line()
         self.leave(element, ())
@@ -145,9 +200,8 @@ def between_surges(lengths: list[int], least: float) -> list[tuple[int, int]]:
     return spans
 
 
-def main_text(source: str | None) -> str:
-    """The page's main text, blocks parted by an empty line."""
-    lines = Page(source or "").lines
+def join_lines(lines: list[tuple[str, int, bool]]) -> str:
+    """The main text among a page's lines, blocks parted by an empty line."""
     marked = any(inside for _, _, inside in lines)
     if marked:
         lines = [line for line in lines if line[2]]
@@ -157,6 +211,24 @@ def main_text(source: str | None) -> str:
     return "\n\n".join(text for a, b in spans for text, _, _ in lines[a:b])
 
 
+def main_text(source: str | None) -> str:
+    """The page's main text.
+
+    An article in a hidden element is the page's own if it is longer than any article outside of them or, if
+    there is none, than the text found there. The page is then read again with the elements around it shown.
+    """
+    page = Page(source or "")
+    text = join_lines(page.lines)
+    size, aside = max(page.articles.values(), key=lambda article: article[0], default=(0, None))
+    if not aside or size <= len(text) and not any(inside for _, _, inside in page.lines):
+        return text
+    shown = set()
+    while aside:
+        shown.add(aside.start)
+        aside = aside.outer
+    return join_lines(Page(source, frozenset(shown)).lines)
+
+
 def extract_text(source: Column) -> Column:
     """Main text of a column of pages; empty where there is none."""
 
