@@ -114,6 +114,15 @@ def test_names_hide_no_main_text(source, text):
     assert html_text.main_text(source) == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<article><h1><a href=/>Title</a></h1><p>A</p><p>B</p><p>C</p><p>D</p><ul><li><a href=1>1</a><li><a href=2>2</a>"
+     "<li><a href=3>3</a></ul><p>E<p><a href=/>Last</a></article>", "Title A B C D 1 2 3 E Last"),
+    ("<article><a name=x><p>Text</p><p>More</p></article>", "Text More"),
+    ("<div><a name=x><p>Text</p><p>More</p></div>", "Text More")])
+def test_main_text_keeps_links_of_the_article(source, text):
+    assert html_text.main_text(source).split() == text.split()
+
+
 def test_language_of_held_out_texts(spark):
     # Invented two-language corpus.
     words = {"xx": ["gro", "mek", "tash", "urk"], "yy": ["lia", "neo", "sui", "aeo"]}

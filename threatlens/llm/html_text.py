@@ -3,11 +3,12 @@
 Markup is stripped and every block element becomes a line. Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are known
 by their elements, roles and class names and give no lines, unless they hold the
-article; lines that are only links count as empty. Text lengths are then summed over sliding windows of lines:
-the text surges where a window rises from nothing and dives where one falls back,
-and all lines between a surge and its dive are kept. Where a page marks its
-article, only lines in there count and every surge is kept; elsewhere a surge must
-reach a fair part of the highest one.
+article. Where a page marks its article, all lines in there are its text, links too.
+
+Elsewhere lines that are only links count as empty. Text lengths are summed over
+sliding windows of lines: the text surges where a window rises from nothing and dives
+where one falls back. All lines between a surge and its dive are kept if the surge
+reaches a fair part of the highest one.
 
 A null page has empty text. Broken or cut markup is read as far as it goes.
 """
@@ -164,7 +165,7 @@ class Page:
                       or NO_DISPLAY.search(attributes.get("style", "")) is not None)
             if not hidden and (element == "header" or named and is_named(attributes, HEADERS, inside)):
                 header, hidden = header or inside, not inside
-            link = link or element == "a"
+            link = link or element == "a" and not anchor
         if hidden and at not in self.shown:
             aside, article = Aside(at, aside), -1
             comments = comments or named and is_named(attributes, COMMENTS, inside)
@@ -202,13 +203,12 @@ def between_surges(lengths: list[int], least: float) -> list[tuple[int, int]]:
 
 def join_lines(lines: list[tuple[str, int, bool]]) -> str:
     """The main text among a page's lines, blocks parted by an empty line."""
-    marked = any(inside for _, _, inside in lines)
-    if marked:
-        lines = [line for line in lines if line[2]]
-    lengths = [plain for _, plain, _ in lines]
-    highest = max((sum(lengths[k:k + WINDOW]) for k in range(len(lengths))), default=0)
-    spans = between_surges(lengths, 1 if marked else min(SURGE, highest / 2))
-    return "\n\n".join(text for a, b in spans for text, _, _ in lines[a:b])
+    kept = [text for text, _, inside in lines if inside]
+    if not kept:
+        lengths = [plain for _, plain, _ in lines]
+        highest = max((sum(lengths[k:k + WINDOW]) for k in range(len(lengths))), default=0)
+        kept = [text for a, b in between_surges(lengths, min(SURGE, highest / 2)) for text, _, _ in lines[a:b]]
+    return "\n\n".join(kept)
 
 
 def main_text(source: str | None) -> str:
