@@ -123,6 +123,11 @@ def test_main_text_keeps_links_of_the_article(source, text):
     assert html_text.main_text(source).split() == text.split()
 
 
+@pytest.mark.parametrize("icon", ["<svg class='a>b' />", "<svg/>", "<svg><path/>Icon</svg>", "<svg-icon name=x></svg-icon>"])
+def test_main_text_goes_on_after_an_icon(icon):
+    assert html_text.main_text(icon + "<article><p>Text" + icon + " and more</p></article>") == "Text and more"
+
+
 def test_language_of_held_out_texts(spark):
     # Invented two-language corpus.
     words = {"xx": ["gro", "mek", "tash", "urk"], "yy": ["lia", "neo", "sui", "aeo"]}

@@ -30,7 +30,8 @@ SURGE = 100
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+))?""")
