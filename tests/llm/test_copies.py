@@ -82,6 +82,15 @@ def test_shards(docs):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_shards_are_even_with_one_very_common_text(spark):
+    # A third of all bytes are copies of one invented text.
+    rows = [(k, "same" * 50 if k < 1000 else f"{k:0200d}") for k in range(3000)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=20)
+    sizes = [row["size"] for row in placed.groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 20 and sum(sizes) == 3000 * 216
+    assert max(sizes) < 1.02 * sum(sizes) / 20
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 

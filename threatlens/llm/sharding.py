@@ -4,8 +4,9 @@ The key is a hash of the text, so equal texts share a key and a range. A sample
 of keys, drawn in proportion to size, gives the boundaries of many small ranges;
 a text sampled twice is large enough to be a range of its own. The exact bytes of
 each range then decide its shard, the largest first to the emptiest shard. A range
-that would overfill a shard is subdivided by document. Sizes are the UTF-8 bytes of
-the text (null: none) plus ``overhead``. Repeated rows are dealt each time.
+that would overfill a shard is subdivided by document, and its parts are summed and
+dealt like ranges. Sizes are the UTF-8 bytes of the text (null: none) plus
+``overhead``. Repeated rows are dealt each time.
 """
 
 from __future__ import annotations
@@ -31,14 +32,9 @@ def sample_splitters(rows: DataFrame, total: int, draws: int) -> np.ndarray:
     return np.array(sorted({-2 ** 63, *drawn, *own}), dtype="int64")
 
 
-def deal_ranges(ranges: list[tuple[int, int]], total: int, shards: int) -> list[tuple[int, int, int, int]]:
-    """Rows of range, its number of parts, part and shard for ranges of (id, bytes)."""
-    goal = total / shards
-    parts = []
-    for key, size in ranges:
-        n = 1 if size <= goal else int(np.ceil(8 * size / goal))
-        parts += [(size / n, key, n, part) for part in range(n)]
-    filled = [(0.0, shard) for shard in range(shards)]
+def deal_parts(parts: list[tuple[int, int, int, int]], shards: int) -> list[tuple[int, int, int, int]]:
+    """Rows of range, its number of parts, part and shard for parts of (bytes, range, number of parts, part)."""
+    filled = [(0, shard) for shard in range(shards)]
     out = []
     for size, key, n, part in sorted(parts, reverse=True):
         load, shard = heapq.heappop(filled)
@@ -63,9 +59,17 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, draws
     ranged = rows.withColumn("range", range_of("key"))
     # a row for each range, of which there are about shards * draws_per_shard
     sizes = [(r["range"], r["size"]) for r in ranged.groupBy("range").agg(F.sum("size").alias("size")).collect()]
-    plan = spark.createDataFrame(deal_ranges(sizes, total, shards), "range int, parts int, part int, shard int")
-    part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")) == F.col("part")
-    dealt = ranged.join(F.broadcast(plan), "range").where(part).drop("range", "parts", "part", "key")
+    goal = total / shards
+    parts = [(size, key, 1, 0) for key, size in sizes if size <= goal]
+    part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts"))
+    overfull = [(key, int(np.ceil(8 * size / goal))) for key, size in sizes if size > goal]
+    if overfull:
+        # about eight rows for each shard that these ranges fill
+        split = ranged.join(F.broadcast(spark.createDataFrame(overfull, "range int, parts int")), "range")
+        parts += [(r["size"], r["range"], r["parts"], r["part"]) for r in split.groupBy(
+            "range", "parts", part.alias("part")).agg(F.sum("size").alias("size")).collect()]
+    plan = spark.createDataFrame(deal_parts(parts, shards), "range int, parts int, part int, shard int")
+    dealt = ranged.join(F.broadcast(plan), "range").where(part == F.col("part")).drop("range", "parts", "part", "key")
     return number_rows(dealt, ["shard"], ["doc_id", "text_crc32"], "slot")
 
 
