@@ -142,6 +142,15 @@ def test_language_of_held_out_texts(spark):
     assert language.learn(empty) is None
 
 
+def test_a_rare_language_keeps_its_contexts(spark):
+    # A made-up language of very many signs, and one of a few words.
+    signs = "".join(map(chr, np.random.default_rng(4).integers(0x4E00, 0x9FA5, 400_000)))
+    rows = [(0, signs + signs, "xx"), (1, "lia neo", "yy")]
+    learned = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert learned.languages == ["xx", "yy"]
+    assert learned.bits([language.letters("lia neo")])[0].argmin() == 1
+
+
 def test_toxicity_learns_unlisted_words(spark):
     # Made-up insult "zorkface" among made-up prose.
     rng = np.random.default_rng(2)

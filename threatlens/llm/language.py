@@ -89,18 +89,20 @@ class ContextTrees:
         for length in range(1, ORDER + 2):
             own = counts[counts["length"] == length]
             run, where = np.unique(own["run"].to_numpy("uint64"), return_inverse=True)
-            seen = np.zeros((len(run), len(self.languages)))
-            np.add.at(seen, (where, own["lang"].map(column).to_numpy("int64")), own["n"].to_numpy("float64"))
             context, within = np.unique(run >> np.uint64(8), return_inverse=True)
-            total, kinds = (np.zeros((len(context), len(self.languages))) for _ in range(2))
-            np.add.at(total, within, seen)
-            np.add.at(kinds, within, seen > 0)
-            known = total > 0
-            both = np.maximum(total + kinds, 1)
-            escape = np.where(known, np.log2(both / np.maximum(kinds, 1)), 0)
-            direct = np.log2(both[within] / np.maximum(seen, 1))
-            costs = np.where(seen > 0, direct, escape[within] + self.cost(run, length - 1))
-            self.levels.append((Table(run), costs.astype(np.float32), Table(context), escape.astype(np.float32)))
+            costs = self.cost(run, length - 1)
+            escapes = np.zeros((len(context), len(self.languages)), dtype=np.float32)
+            spoken, times = own["lang"].map(column).to_numpy("int64"), own["n"].to_numpy("float64")
+            for k in column.values():  # one at a time, as runs times languages can be many
+                seen = np.bincount(where[spoken == k], times[spoken == k], len(run))
+                total = np.bincount(within, seen, len(context))
+                kinds = np.bincount(within, seen > 0, len(context))
+                both = np.maximum(total + kinds, 1)
+                escape = np.where(total > 0, np.log2(both / np.maximum(kinds, 1)), 0)
+                direct = np.log2(both[within] / np.maximum(seen, 1))
+                costs[:, k] = np.where(seen > 0, direct, escape[within] + costs[:, k])
+                escapes[:, k] = escape
+            self.levels.append((Table(run), costs, Table(context), escapes))
 
     def cost(self, run: np.ndarray, length: int) -> np.ndarray:
         """Bits that the last byte of each run costs in each language, given the ``length`` - 1 bytes before."""
@@ -142,11 +144,8 @@ class ContextTrees:
         np.add.at(out, owners, np.add.reduceat(costs, starts, dtype=np.float64))
 
 
-def learn(docs: DataFrame, per_language: int = 500, most: int = 1 << 19) -> ContextTrees | None:
-    """Context trees from about ``per_language`` texts of each value of ``lang``.
-
-    At most ``most`` runs of bytes are kept, the most frequent ones; null if there are no labelled texts.
-    """
+def learn(docs: DataFrame, per_language: int = 500) -> ContextTrees | None:
+    """Context trees from about ``per_language`` texts of each value of ``lang``; null if there are none."""
     labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     # a row for each language
     sizes = labelled.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count"))
@@ -162,8 +161,7 @@ def learn(docs: DataFrame, per_language: int = 500, most: int = 1 << 19) -> Cont
                     yield pd.DataFrame({"lang": lang, "length": length, "run": run.astype("int64"), "n": n})
 
     counts = (chosen.mapInPandas(count, "lang string, length int, run long, n long")
-              .groupBy("lang", "length", "run").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "lang", "length", "run").limit(most).toPandas())
+              .groupBy("lang", "length", "run").agg(F.sum("n").alias("n")).toPandas())
     return ContextTrees(counts) if len(counts) else None
 
 
