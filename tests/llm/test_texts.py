@@ -186,3 +186,23 @@ def test_small_edits_stay_near(spark):
         prints[[0]], prints[[2]])[0]
     frame = spark.createDataFrame([(row.tobytes(),) for row in prints], "fingerprint binary")
     assert edit_prints.near_pairs(frame).count() == 1
+
+
+@pytest.mark.parametrize("least", [0.8, 0.9])
+def test_near_pairs_equal_brute_force(spark, least):
+    rng = np.random.default_rng(5)
+    prints = []
+    for filled in [64] * 12 + [63, 48, 30, 12, 6, 3, 1] * 3:
+        first = np.where(np.arange(64) < filled, rng.integers(1, 256, 64), 0).astype(np.uint8)
+        for part in (0.1, 0.18, 1 / 3):  # slots that differ, spread evenly
+            other = first.copy()
+            changed = np.linspace(0, filled - 1, int(filled * part + 1e-9)).astype(int)
+            other[changed] = other[changed] % 255 + 1
+            prints += [first, other]
+    prints = np.unique(np.array(prints), axis=0)
+    a, b = np.triu_indices(len(prints), 1)
+    near = edit_prints.likeness(prints[a], prints[b]) >= least
+    expected = {(prints[x].tobytes(), prints[y].tobytes()) for x, y in zip(a[near], b[near])}
+    frame = spark.createDataFrame([(row.tobytes(),) for row in prints], "fingerprint binary")
+    found = [(bytes(row["a"]), bytes(row["b"])) for row in edit_prints.near_pairs(frame, least).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected

@@ -10,7 +10,7 @@ moves them along with the text and the walks cover all of it.
 A fingerprint keeps the least band value in each of ``SLOTS`` slots. The share of
 equal slots estimates the share of text in common. Equal texts have equal
 fingerprints; an empty text has a fingerprint of zeros. Candidates for near copies
-share a sampled group of slots and are then compared in full.
+share a whole group of slots, as all near copies do, and are then compared in full.
 """
 
 from __future__ import annotations
@@ -134,16 +134,33 @@ def print_likeness(left: Column, right: Column) -> Column:
     return compare(left, right)
 
 
-def near_pairs(prints: DataFrame, least: float = 0.8, slots: int = 4) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct values of ``fingerprint`` with at least this likeness.
+def slot_groups(least: float) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Groups of slots, as start and length, of which two fingerprints with this likeness share one.
 
-    Candidates agree in a whole group of ``slots`` sampled slots.
+    They differ in so small a part of the slots filled in either that one more group than slots that can
+    differ is enough if all slots are filled. Where some are empty in both, a shared group could be an empty
+    one; the second list has groups so short that a filled one is shared too.
+    """
+    differing = 2 * (1 - least) / (2 - least) + 1e-9
+    count = min(SLOTS, int(SLOTS * differing) + 1)
+    bounds = [SLOTS * k // count for k in range(count + 1)]
+    short = max(1, min(SLOTS, int(1 / differing)))
+    return ([(a, b - a) for a, b in zip(bounds, bounds[1:])],
+            [(a, min(short, SLOTS - a)) for a in range(0, SLOTS, short)])
+
+
+def near_pairs(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs ``a`` < ``b`` of distinct values of ``fingerprint`` with at least this likeness, above 0.
+
+    Candidates agree in a whole group of slots; see ``slot_groups``.
     """
     distinct = prints.select("fingerprint").distinct()
-    groups = [F.struct(F.lit(k).alias("group"), F.substring("fingerprint", k + 1, slots).alias("sample"))
-              for k in range(0, SLOTS, slots)]
-    keyed = distinct.select("fingerprint", F.explode(F.array(*groups)).alias("key")).where(
-        F.col("key.sample") != F.lit(bytes(slots)))
+    filled, partly = (F.array(*[
+        F.struct(F.lit(start).alias("start"), F.substring("fingerprint", start + 1, length).alias("sample"))
+        for start, length in groups]) for groups in slot_groups(least))
+    keys = F.when(F.contains("fingerprint", F.lit(b"\0")), F.array_union(filled, partly)).otherwise(filled)
+    keyed = distinct.select("fingerprint", F.explode(keys).alias("key")).where(
+        F.ltrim(F.hex("key.sample"), F.lit("0")) != "")
     pairs = (keyed.toDF("a", "key").join(keyed.toDF("b", "key"), "key").where("a < b").select("a", "b").distinct())
     return pairs.withColumn("likeness", print_likeness(F.col("a"), F.col("b"))).where(F.col("likeness") >= least)
 
