@@ -52,3 +52,30 @@ def number_rows(df: DataFrame, group: list[str], order: list[str], name: str) ->
     place = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order)) - 1
     return (dealt.withColumn("_place", place).join(starts, [*group, "_part"])
             .withColumn(name, F.col("_start") + F.col("_place")).drop("_part", "_place", "_start"))
+
+
+def deal_in_order(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """The rows stored in ranges of ``group`` and ``order``, with each row's range in ``part``.
+
+    ``order`` tells all rows of a group apart, so a range takes only a part of a very large group.
+    """
+    return kept_once(df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, *order)
+                     .withColumn("part", F.spark_partition_id()))
+
+
+def running_sums(dealt: DataFrame, group: list[str], order: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add running sums within each group in order, however large a group is.
+
+    ``dealt`` comes from ``deal_in_order``. Sums run within each range and go on from the ranges before. Two
+    neighbouring ranges share one group at most, so the table of groups over several ranges stays small.
+    """
+    inner = Window.partitionBy(*group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    split = dealt.groupBy(*group).agg(F.min("part").alias("_first"), F.max("part").alias("_last")).where("_first < _last")
+    carried = (dealt.join(F.broadcast(split.select(*group)), group, "left_semi").groupBy(*group, "part")
+               .agg(*(F.sum(value).alias(f"_{name}") for name, value in sums.items()))
+               .select(*group, "part", *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in sums)))
+    return (dealt.withColumns({name: F.sum(value).over(inner) for name, value in sums.items()})
+            .join(F.broadcast(carried), [*group, "part"], "left")
+            .withColumns({name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums})
+            .drop(*(f"_{name}" for name in sums)))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import (edit_prints, exact_dedup, html_text, language, packing, pieces, sharding, simhash,
-                            token_counts, toxicity)
+from threatlens.llm import (edit_prints, exact_dedup, html_text, language, packing, pieces, repetition, resampling,
+                            sharding, simhash, token_counts, toxicity)
 from threatlens.llm.common import held_out, open_table
 from threatlens.llm.tokens import read_vocabulary
 
@@ -81,3 +81,15 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edit fingerprints of every document, its edited copy and their likeness."""
     return edit_prints.compare_with_edits(open_table(spark, base_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents drawn for their likeness to the benchmark texts, with every document's weight."""
+    return resampling.resample(open_table(spark, base_dir, "documents"), open_table(spark, base_dir, "benchmark"))
+
+
+def repetition_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What repeats within each document and whether the quality rules keep it."""
+    found = repetition.judge_repetition(open_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words",
+                        "longest_repeat", "base_failed", "kept")
