@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from threatlens import jobs
 from threatlens.plans import layers
-from threatlens.sources import curated
+from threatlens.sources import curated, snapshots
 
 # The small test tables hold fewer catalogue rows than the production minimums.
 SMALL_MINIMUMS = {layers.CVE_RAW: 1, layers.KEV_RAW: 1, layers.BREACH_RAW: 1}
@@ -86,11 +87,10 @@ def test_load_batch_twice_is_stable(spark, scratch):
 
 def test_merged_extracts_read_back(spark, sf001, scratch):
     paths = layers.write_merged_extracts(spark, sf001, os.path.join(scratch, "extracts"))
-    merged = jobs.exploit_windows(spark, sf001)
-    back = spark.read.option("header", True).csv(paths["merged_cve_kev"])
-    assert back.columns == merged.columns and back.count() == merged.count()
-    exploited = spark.read.option("header", True).csv(paths["exploited_only"])
-    assert exploited.count() == jobs.exploited_extract(spark, sf001).count()
+    for name, job in (("merged_cve_kev", jobs.exploit_windows), ("exploited_only", jobs.exploited_extract),
+                      ("time_to_exploit", jobs.time_to_exploit_extract)):
+        rows = job(spark, sf001)
+        assert_same(snapshots.read_csv(spark, paths[name], rows.schema).collect(), rows.collect())
 
 
 def test_persisted_graph_gives_same_edges(spark, sf001, scratch):

@@ -57,18 +57,20 @@ def _landed(spark, folder):
 
 @pytest.mark.parametrize("continuous", [False, True])
 def test_bounded_runs_continue_where_the_last_one_ended(spark, scratch, continuous):
-    expected, out = _landed(spark, f"{scratch}/in"), f"{scratch}/out"
+    expected = _landed(spark, f"{scratch}/in")
     for done in (2, 4, 6):
-        feed.consume_topics(feed.read_messages(spark, f"{scratch}/in", files_per_trigger=1), out, f"{out}/_checkpoint",
-                            continuous=continuous, max_batches=2)
-        assert len(feed._attempts(spark, f"{out}/counts", "batch")) == done
-    assert sorted(map(tuple, feed.consumed_totals(spark, out).collect())) == expected
+        feed.log_messages(feed.read_messages(spark, f"{scratch}/in", files_per_trigger=1), f"{scratch}/log",
+                          f"{scratch}/checkpoint", continuous=continuous, max_batches=2)
+        assert feed.read_log(spark, f"{scratch}/log").select("read_at").distinct().count() == done
+    feed.log_messages(feed.read_messages(spark, f"{scratch}/in"), f"{scratch}/log", f"{scratch}/checkpoint", max_batches=9)
+    assert sorted(map(tuple, feed.consumed_totals(feed.read_log(spark, f"{scratch}/log")).collect())) == expected
 
 
 def test_streams_without_messages_give_empty_tables(spark, scratch):
-    assert feed.routed_messages(spark, scratch).count() == 0
-    assert feed.upsert_totals(spark, scratch).count() == 0
-    assert [r["row_count"] for r in feed.consumed_totals(spark, scratch).collect()] == [0, 0, 0]
+    log = feed.read_log(spark, f"{scratch}/log")
+    assert feed.route_messages(log).count() == 0
+    assert feed.upsert_totals(log, feed.cve_upsert()).count() == 0
+    assert [r["row_count"] for r in feed.consumed_totals(log).collect()] == [0, 0, 0]
 
 
 def test_exposure_takes_the_nearest_then_smallest_vulnerability(spark):

@@ -2,13 +2,14 @@
 
 import json
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same
 from threatlens import jobs
-from threatlens.operators.upsert import current_values
+from threatlens.plans import cleaning, layers
 from threatlens.streaming import feed
 
 
@@ -88,67 +89,69 @@ def _upsert_expected(rows, topic, keys, fields, parsers):
     return [(*k, *[v.get(f) for f in fields]) for k, v in state.items()]
 
 
-def _drain_in_two_runs(spark, tmp, handler_run):
-    src = os.path.join(tmp, "in")
-    table = _messages("sf0.01")
+@pytest.fixture(scope="module")
+def drained(spark):
+    """All messages logged in two runs of two micro-batches, the second after more messages have landed."""
+    folder, table = tempfile.mkdtemp(prefix="threatlens-stream-"), _messages("sf0.01")
     half = table.num_rows // 2
-    _split(table.slice(0, half), src, 2)
-    out, ckpt = os.path.join(tmp, "out"), os.path.join(tmp, "ckpt")
-    handler_run(feed.read_messages(spark, src, files_per_trigger=1), out, ckpt)
-    rest = os.path.join(tmp, "rest")
-    _split(table.slice(half), rest, 2)
-    for name in sorted(os.listdir(rest)):
-        os.rename(os.path.join(rest, name), os.path.join(src, "late-" + name))
-    handler_run(feed.read_messages(spark, src, files_per_trigger=1), out, ckpt)
-    return out, table.to_pylist()
-
-
-def test_route_survives_restart(spark, scratch):
-    out, rows = _drain_in_two_runs(spark, scratch, feed.route_stream)
-    got = feed.read_written(spark, f"{out}/routed").drop("batch").collect()
+    _split(table.slice(0, half), f"{folder}/in", 2)
+    _log(spark, folder)
+    for k, start in enumerate((half, half + half // 2)):
+        pq.write_table(table.slice(start, half // 2 if k == 0 else None), f"{folder}/in/late-{k}.parquet")
+    _log(spark, folder)
+    return folder, table.to_pylist()
+
+
+def _log(spark, folder, **run):
+    feed.log_messages(feed.read_messages(spark, f"{folder}/in", files_per_trigger=1), f"{folder}/log",
+                      f"{folder}/checkpoint", **run)
+
+
+def test_route_survives_restart(spark, drained):
+    folder, rows = drained
+    log = feed.read_log(spark, f"{folder}/log")
+    got = feed.route_messages(log).collect()
     assert_same(got, _route_expected(rows))
-    dropped = {r["reason"]: r["n"] for r in feed.read_written(spark, f"{out}/dropped")
-               .groupBy("reason").sum("messages").withColumnRenamed("sum(messages)", "n").collect()}
+    dropped = {r["reason"]: r["messages"] for r in feed.drop_reasons(log).collect()}
+    assert set(dropped) == {"unknown_topic", "null_value", "invalid_json"}
     assert sum(dropped.values()) == len(rows) - len(got)
 
 
-@pytest.mark.parametrize("spec_name", ["cve", "kev", "breach"])
-def test_upsert_survives_restart(spark, scratch, spec_name):
-    spec = {"cve": feed.cve_upsert, "kev": feed.kev_upsert, "breach": feed.breach_upsert}[spec_name]()
-    out, rows = _drain_in_two_runs(spark, scratch, lambda s, o, c: feed.upsert_stream(s, spec, o, c))
-    got = feed.upserted_table(spark, spec, out).collect()
+@pytest.mark.parametrize("make", [feed.cve_upsert, feed.kev_upsert, feed.breach_upsert])
+def test_upsert_survives_restart(spark, drained, make):
+    (folder, rows), spec = drained, make()
+    log = feed.read_log(spark, f"{folder}/log")
     parsers = {"severity": _severity, "vendors": _vendors}
-    expected = _upsert_expected(rows, spec.topic, spec.keys, list(spec.fields), parsers)
-    assert_same(got, expected)
-    totals = feed.upsert_totals(spark, out).collect()
-    assert len(totals) >= 4
-
-
-def test_replayed_batch_changes_nothing(spark, scratch):
-    spec = feed.cve_upsert()
-    table = _messages("sf0.01")
-    src = os.path.join(scratch, "in")
-    _split(table, src, 1)
-    batch = spark.read.parquet(src)
-    out = os.path.join(scratch, "out")
-    feed.write_once(spec.updates(batch), f"{out}/updates", "batch", 0)
-    cols = spec.keys + list(spec.fields)
-    before = feed.upserted_table(spark, spec, out).select(*cols).collect()
-    # A replay of batch 0 finds its copy and writes nothing.
-    feed.write_once(spec.updates(batch), f"{out}/updates", "batch", 0)
-    assert len(os.listdir(os.path.join(out, "updates", "batch=0"))) == 1
-    # The same messages delivered again under the next batch id change nothing either.
-    feed.write_once(spec.updates(batch), f"{out}/updates", "batch", 1)
-    assert_same(before, feed.upserted_table(spark, spec, out).select(*cols).collect())
-
-
-def test_compaction_keeps_the_table(spark, scratch):
-    spec = feed.kev_upsert()
-    out, rows = _drain_in_two_runs(spark, scratch, lambda s, o, c: feed.upsert_stream(s, spec, o, c))
-    cols = spec.keys + list(spec.fields)
-    before = feed.upserted_table(spark, spec, out).select(*cols).collect()
-    assert feed.compact_state(spark, spec, out) is not None
-    assert_same(before, feed.upserted_table(spark, spec, out).select(*cols).collect())
+    assert_same(spec.table(log).collect(), _upsert_expected(rows, spec.topic, spec.keys, list(spec.fields), parsers))
+    totals = feed.upsert_totals(log, spec).orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in totals] == [0, 1, 2, 3]
+    assert totals[-1]["running_total"] == sum(r["messages"] for r in totals) == spec.applied(log).count()
+
+
+def test_an_uncommitted_batch_is_replayed_once(spark, scratch):
+    _split(_messages("sf0.001"), f"{scratch}/in", 2)
+    _log(spark, scratch)
+    before = feed.read_log(spark, f"{scratch}/log").drop("read_at").collect()
+    # As after a crash between the sink's commit and the query's: the last batch runs again.
+    os.remove(f"{scratch}/checkpoint/commits/1")
+    os.remove(f"{scratch}/checkpoint/commits/.1.crc")
+    _log(spark, scratch)
+    assert_same(feed.read_log(spark, f"{scratch}/log").drop("read_at").collect(), before)
+
+
+def test_files_that_no_batch_committed_are_not_read(spark, scratch):
+    _split(_messages("sf0.001"), f"{scratch}/in", 1)
+    _log(spark, scratch)
+    count = feed.read_log(spark, f"{scratch}/log").count()
+    # A made-up file of a batch that stopped halfway.
+    with open(f"{scratch}/log/dataset=cve/part-99999.snappy.parquet", "wb") as file:
+        file.write(b"not parquet")
+    assert feed.read_log(spark, f"{scratch}/log").count() == count > 0
+
+
+def test_messages_delivered_again_change_nothing(spark, drained):
+    log, spec = feed.read_log(spark, f"{drained[0]}/log"), feed.cve_upsert()
+    assert_same(spec.table(log.unionByName(log)).collect(), spec.table(log).collect())
 
 
 def test_published_records_round_trip(spark, sf001, scratch):
@@ -185,46 +188,6 @@ def test_only_whole_json_objects_are_routed(spark):
     assert got == {i: python_object(v) for i, v in enumerate(values)}
 
 
-def test_routing_matches_python_reading(spark, sf001):
-    import json
-    import os
-
-    from threatlens.streaming.feed import TOPIC_DATASETS, route_messages
-
-    messages = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet"))
-    expected = set()
-    for r in messages.collect():
-        dataset = TOPIC_DATASETS.get(r["topic"])
-        if dataset is None or r["value"] is None:
-            continue
-        try:
-            obj = json.loads(r["value"])
-        except ValueError:
-            continue
-        if not isinstance(obj, dict):
-            continue
-        key = obj.get("organisation" if dataset == "breach" else "cve_id")
-        expected.add((r["topic"], r["partition"], r["offset"], dataset,
-                      None if key is None else str(key), len(obj)))
-    got = {tuple(r) for r in route_messages(messages).collect()}
-    assert got == expected
-
-
-def test_interrupted_attempt_is_left_aside(spark, scratch):
-    out = os.path.join(scratch, "outputs")
-    # A made-up attempt that stopped before committing: a data file but no _SUCCESS marker.
-    broken = os.path.join(out, "batch=0", "attempt=interrupted")
-    os.makedirs(broken)
-    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
-        f.write(b"not parquet")
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
-    feed.write_once(df, out, "batch", 0)
-    assert os.path.exists(broken)
-    assert sorted(tuple(r) for r in feed.read_written(spark, out).select("n", "s").collect()) == [(1, "a"), (2, "b")]
-    feed.write_once(df, out, "batch", 0)
-    assert len(os.listdir(os.path.join(out, "batch=0"))) == 2
-
-
 def test_stream_reads_a_folder_of_part_files(spark, sf001, scratch):
     table = spark.read.parquet(f"{sf001}/feed_messages.parquet").limit(132)
     table.repartition(3).write.parquet(f"{scratch}/many/feed_messages.parquet")
@@ -239,3 +202,27 @@ def test_text_after_an_object_is_not_json(spark):
     values = ['{"a":1}', '{"a":1}] junk', '{"a":1}} junk', '{"a":1} x', "[1]", ""]
     kept = feed.decode(spark.createDataFrame([(v,) for v in values], "value string")).where("_fields IS NOT NULL")
     assert [row["value"] for row in kept.collect()] == values[:1]
+
+
+def test_findings_do_not_depend_on_micro_batches(spark, sf001, drained, scratch):
+    aliases = spark.read.parquet(f"{sf001}/vendor_aliases.parquet")
+    many = jobs.findings(spark, feed.read_log(spark, f"{drained[0]}/log"), aliases, f"{scratch}/many").collect()
+    one = jobs.findings_from_stream(spark, sf001).collect()
+    assert len(one) == 6 and sorted(one) == sorted(many)
+    assert len([name for name in os.listdir(f"{scratch}/many/csv") if not name.startswith(".")]) == 10
+
+
+def test_raw_tables_follow_the_first_message_of_each_key(spark):
+    # Made-up messages: ids that differ in white space only, and a breach whose first message comes last in the list.
+    rows = [("nvd_cve_stream", 3, '{"cve_id":"A ","severity":3}'), ("nvd_cve_stream", 2, '{"cve_id":" A","severity":2}'),
+            ("nvd_cve_stream", 5, '{"cve_id":" A","vendors":"v"}'), ("kev_stream", 1, '{"cve_id":"A"}'),
+            ("breach_stream", 4, '{"organisation":"O","breach_date":null,"state":" x "}'),
+            ("breach_stream", 1, '{"organisation":"O ","industry":"MED"}')]
+    messages = spark.createDataFrame([(topic, 0, k, None, value, None) for topic, k, value in rows], feed.MESSAGE_SCHEMA)
+    cve, kev, breach = layers.raw_from_messages(feed.log_rows(messages))
+    assert [(r["cve_id"], r["severity"], r["vendors"]) for r in cve.collect()] == [("A", 2.0, ["v"])]
+    assert kev.count() == 1
+    found = breach.orderBy("first_row_no").collect()
+    assert [(r["organisation"], r["breach_date"], r["industry"], r["state"]) for r in found] == [
+        ("O", "", "MED", ""), ("O", "", "", "x")]
+    assert [r["industry"] for r in cleaning.distinct_breaches(breach).collect()] == ["Healthcare"]

@@ -18,11 +18,13 @@ from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, inges
 from threatlens.session import fresh_folder, is_folder
 from threatlens.sources import curated, snapshots
 from threatlens.streaming import feed
-from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, EXPLOITED, KEV_CATALOG,
-                                      FEED_MESSAGES, NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES,
+from threatlens.sources.tables import (BREACH_PAGES, BREACH_ROWS, BREACHES, BREACHES_SCHEMA, EXPLOITED,
+                                      EXPLOITED_SCHEMA, KEV_CATALOG, FEED_MESSAGES, NVD_PAGES, VENDOR_ALIASES, VULNERABILITIES,
                                       VULNERABILITIES_SCHEMA, WIDTH_LIMITS, read_table,
                                        table_path)
 
+LOG = logging.getLogger(__name__)
+
 
 def _v(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, VULNERABILITIES)
@@ -439,7 +441,7 @@ def graph_insights_report(spark: SparkSession, base_dir: str) -> DataFrame:
     exports = {name: df for name, df in results.items() if name != "degree"}
     written = snapshots.export_csv(exports, f"{folder}/csv", skip_empty=True)
     for name in exports.keys() - written.keys():
-        logging.getLogger(__name__).warning("graph export %s left out: it has no rows", name)
+        LOG.warning("graph export %s left out: it has no rows", name)
     return graph.insights_report(results)
 
 
@@ -503,37 +505,42 @@ def filtered_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Snapshots, exports and streams (written under new folders of the checkpoint root)
 
-STANDARD_ANALYSES = {
-    "industry_impact": industry_impact,
-    "yearly_threat_landscape": yearly_threat_landscape,
-    "severity_exploitation": severity_exploitation,
-    "most_exploited_vendors": most_exploited_vendors,
-    "time_to_weaponisation": time_to_weaponisation,
-    "breach_types": breach_types,
-    "monthly_cve_volume": monthly_cve_volume,
-    "industry_profile": industry_profile,
-    "top_exploited_products": top_exploited_products,
-    "weaponisation_summary": weaponisation_summary,
-}
+def standard_analyses(vulns: DataFrame, exploited: DataFrame, breaches: DataFrame) -> dict[str, DataFrame]:
+    """The ten standard analyses by name."""
+    return {
+        "industry_impact": analysis.industry_impact(breaches),
+        "yearly_threat_landscape": analysis.yearly_threat_landscape(vulns, breaches),
+        "severity_exploitation": analysis.severity_exploitation(vulns, exploited),
+        "most_exploited_vendors": analysis.most_exploited_vendors(exploited, vulns),
+        "time_to_weaponisation": analysis.time_to_weaponisation(vulns, exploited),
+        "breach_types": analysis.breach_types(breaches),
+        "monthly_cve_volume": analysis.monthly_cve_volume(vulns),
+        "industry_profile": analysis.industry_profile(breaches),
+        "top_exploited_products": analysis.top_exploited_products(exploited, vulns),
+        "weaponisation_summary": analysis.weaponisation_summary(vulns, exploited),
+    }
 
 
 def json_snapshot_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "snapshot")
     snapshots.write_json_snapshot(_v(spark, base_dir), folder)
-    good, _ = snapshots.read_json_snapshot(spark, folder, VULNERABILITIES_SCHEMA)
+    good, malformed = snapshots.read_json_snapshot(spark, folder, VULNERABILITIES_SCHEMA)
+    LOG.info("JSON snapshot %s has %d malformed lines", folder, malformed.count())
     return good
 
 
 def export_analysis_csv(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> DataFrame:
     folder = fresh_folder(spark, "export")
-    chosen = {n: STANDARD_ANALYSES[n](spark, base_dir) for n in (names or list(STANDARD_ANALYSES))}
+    results = standard_analyses(_v(spark, base_dir), _k(spark, base_dir), _b(spark, base_dir))
+    chosen = {name: results[name] for name in (names or results)}
     paths = snapshots.export_csv(chosen, folder)
     return snapshots.exported_row_counts(spark, paths, {n: df.schema for n, df in chosen.items()})
 
 
 def publish_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "published")
-    feed.write_messages(feed.publish_records(_cve_raw(spark, base_dir)), folder)
+    delivered = feed.write_messages(feed.publish_records(_cve_raw(spark, base_dir)), folder)
+    LOG.info("%d messages delivered to %s", delivered, folder)
     sent = spark.read.parquet(folder)
     return sent.select("topic", F.get_json_object("value", "$.cve_id").alias("cve_id"), "value")
 
@@ -546,40 +553,57 @@ def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.read_messages(spark, base_dir.rstrip("/"), file_glob=f"{FEED_MESSAGES}.parquet")
 
 
-def route_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = fresh_folder(spark, "routed")
-    feed.route_stream(_message_stream(spark, base_dir), out, f"{out}/_checkpoint")
-    return feed.routed_messages(spark, out)
+def _drained(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """The log of all stored messages, or of one topic's, read as a stream."""
+    out = fresh_folder(spark, "messages")
+    stream = _message_stream(spark, base_dir)
+    feed.log_messages(stream if topic is None else stream.where(F.col("topic") == topic), f"{out}/log", f"{out}/checkpoint")
+    return feed.read_log(spark, f"{out}/log")
 
 
-def _upsert(spark: SparkSession, base_dir: str, spec) -> DataFrame:
-    out = fresh_folder(spark, "upsert")
-    feed.upsert_stream(_message_stream(spark, base_dir), spec, out, f"{out}/_checkpoint")
-    return feed.upserted_table(spark, spec, out)
+def route_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = _drained(spark, base_dir)
+    for row in feed.drop_reasons(log).collect():
+        LOG.info("%d messages dropped: %s", row["messages"], row["reason"])
+    return feed.route_messages(log)
 
 
 def stream_upsert_cves(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _upsert(spark, base_dir, feed.cve_upsert())
+    return feed.cve_upsert().table(_drained(spark, base_dir, feed.CVE_TOPIC))
 
 
 def stream_upsert_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the CVE topic into the raw CVE table and report applied messages per micro-batch."""
-    out = fresh_folder(spark, "upsert")
-    feed.upsert_stream(_message_stream(spark, base_dir), feed.cve_upsert(), out, f"{out}/_checkpoint")
-    return feed.upsert_totals(spark, out)
+    return feed.upsert_totals(_drained(spark, base_dir, feed.CVE_TOPIC), feed.cve_upsert())
 
 
 def stream_upsert_kev(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _upsert(spark, base_dir, feed.kev_upsert())
+    return feed.kev_upsert().table(_drained(spark, base_dir, feed.KEV_TOPIC))
 
 
 def stream_upsert_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _upsert(spark, base_dir, feed.breach_upsert())
+    return feed.breach_upsert().table(_drained(spark, base_dir, feed.BREACH_TOPIC))
 
 
 def consume_feed_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bring all three raw tables up to date from the stored messages and report, per table,
     messages of its topic, applied, skipped, and the rows of the table."""
-    out = fresh_folder(spark, "consumed")
-    feed.consume_topics(_message_stream(spark, base_dir), out, f"{out}/_checkpoint")
-    return feed.consumed_totals(spark, out)
+    return feed.consumed_totals(_drained(spark, base_dir))
+
+
+def findings_from_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From the message stream to the key findings: drain the topics, clean the raw tables into new curated
+    tables, rebuild the industry summary, export the standard analyses and return their leaders."""
+    return findings(spark, _drained(spark, base_dir), _aliases(spark, base_dir), fresh_folder(spark, "findings"))
+
+
+def findings(spark: SparkSession, log: DataFrame, aliases: DataFrame, folder: str) -> DataFrame:
+    """The key findings of the messages in ``log``; curated tables and CSV exports go to ``folder``."""
+    layers.load_curated(spark, *layers.raw_from_messages(log), aliases, folder)
+    tables = [curated.read_current(spark, f"{folder}/{name}", schema) for name, schema in (
+        (VULNERABILITIES, VULNERABILITIES_SCHEMA), (EXPLOITED, EXPLOITED_SCHEMA), (BREACHES, BREACHES_SCHEMA))]
+    results = standard_analyses(*(spark.createDataFrame([], schema) if table is None else table for table, schema in zip(
+        tables, (VULNERABILITIES_SCHEMA, EXPLOITED_SCHEMA, BREACHES_SCHEMA))))
+    snapshots.export_csv(results, f"{folder}/csv")
+    return dashboard.key_findings(results["industry_impact"], results["yearly_threat_landscape"],
+                                  results["severity_exploitation"], results["most_exploited_vendors"])
