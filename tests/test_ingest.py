@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from threatlens import jobs
-from threatlens.sources.snapshots import read_json_records, write_json_snapshot
 from threatlens.sources.tables import NVD_PAGES_DDL
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -98,38 +97,6 @@ def test_extract_breach_tables(spark, scratch):
         (1, 1, "A & B", "", "", "2020", "12", "", "Ulm"), (1, 3, "Cee", "", "", "2022", "7", "", "")])
 
 
-def test_snapshot_reads_back_as_records(spark, scratch):
-    rows = spark.range(450).select(F.col("id").cast("string").alias("cve_id"))
-    write_json_snapshot(rows, f"{scratch}/snapshot")
-    good, bad = read_json_records(spark, f"{scratch}/snapshot", rows.schema)
-    assert (good.count(), bad.count()) == (450, 0)
-
-
-def test_read_json_records_by_file_kind(spark, scratch):
-    import json
-    import os
-
-    from pyspark.sql import types as T
-
-    from threatlens.sources.snapshots import read_json_records
-
-    # Made-up record files: a JSON array, a single object and JSON Lines with one broken line.
-    folder = os.path.join(scratch, "records")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "kev_2024.json"), "w", encoding="utf-8") as f:
-        json.dump([{"cve_id": "CVE-1", "vendor": "Äcme"}, {"cve_id": "CVE-2", "vendor": None}], f, indent=2)
-    with open(os.path.join(folder, "breach_one.json"), "w", encoding="utf-8") as f:
-        json.dump({"cve_id": None, "vendor": "x"}, f, indent=2)
-    with open(os.path.join(folder, "nvd_page.jsonl"), "w", encoding="utf-8") as f:
-        f.write('{"cve_id": "CVE-3", "vendor": "v"}\n{"cve_id": "CVE-4", broken\n{"cve_id": "CVE-5"}\n')
-    schema = T.StructType([T.StructField("cve_id", T.StringType()), T.StructField("vendor", T.StringType())])
-    good, bad = read_json_records(spark, folder, schema)
-    rows = sorted((r["dataset"], r["cve_id"], r["vendor"]) for r in good.collect())
-    assert rows == sorted([("kev", "CVE-1", "Äcme"), ("kev", "CVE-2", None), ("breach", None, "x"),
-                           ("cve", "CVE-3", "v"), ("cve", "CVE-5", None)])
-    assert bad.count() == 1
-
-
 def test_json_snapshot_round_trip_counts_malformed_lines(spark, sf001, scratch):
     import os
 

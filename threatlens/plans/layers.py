@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from threatlens.functions.text import strip
+from threatlens.operators.ordering import first_per_key
+from threatlens.operators.upsert import current_values, fold_states
 from threatlens.plans import analysis, cleaning, enrich, ingest, quality
 from threatlens.session import checkpoint_root
-from threatlens.sources import curated
+from threatlens.sources import curated, snapshots
+from threatlens.sources.backups import read_backups
 from threatlens.sources.tables import (BREACH_ROWS, BREACHES, BREACHES_SCHEMA, EXPLOITED, KEV_CATALOG, NVD_PAGES,
                                       VENDOR_ALIASES, VULNERABILITIES, WIDTH_LIMITS, read_table)
+from threatlens.streaming import feed
 
 CVE_RAW, KEV_RAW, BREACH_RAW = "cve_raw", "kev_raw", "breach_raw"
 INDUSTRY_SUMMARY = "industry_summary"
@@ -47,20 +52,57 @@ def upsert_table(spark: SparkSession, folder: str, batch: DataFrame, keys: Seque
     o = old.select(*[F.col(c).alias(f"o_{c}") for c in columns], F.lit(True).alias("_old"))
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns], F.lit(True).alias("_new"))
     cond = [o[f"o_{k}"].eqNullSafe(b[f"b_{k}"]) for k in keys]
-    # The commit and the counts read the same joined rows; store them instead of running the batch's plan twice.
-    checkpoint_root(spark)
-    joined = o.join(b, cond, "full_outer").checkpoint()
     in_new, in_old = F.col("_new").isNotNull(), F.col("_old").isNotNull()
-    state = joined.select(*[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in columns])
-    curated.commit_version(spark, folder, state)
     same = F.lit(True)
     for c in values:
         same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
-    counts = joined.agg(F.count_if(in_new).alias("rows_in"),
-                        F.count_if(in_new & ~in_old).alias("inserted"),
-                        F.count_if(in_new & in_old & ~same).alias("modified"),
-                        F.count_if(in_new & in_old & same).alias("unchanged")).collect()[0]
-    return spark.createDataFrame([tuple(counts)], "rows_in bigint, inserted bigint, modified bigint, unchanged bigint")
+    counts = Observation("upsert")
+    # counted while the rows are written
+    joined = o.join(b, cond, "full_outer").observe(
+        counts, F.count_if(in_new).alias("rows_in"), F.count_if(in_new & ~in_old).alias("inserted"),
+        F.count_if(in_new & in_old & ~same).alias("modified"), F.count_if(in_new & in_old & same).alias("unchanged"))
+    curated.commit_version(spark, folder, joined.select(
+        *[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in columns]))
+    found = counts.get
+    names = ["rows_in", "inserted", "modified", "unchanged"]
+    return spark.createDataFrame([tuple(found[name] for name in names)], ", ".join(f"{name} bigint" for name in names))
+
+
+def upsert_fields(spark: SparkSession, folder: str, states: DataFrame, spec: feed.UpsertSpec) -> None:
+    """Merge field states (see ``UpsertSpec.states``) into the table in ``folder`` and commit it.
+
+    A field that no record of the batch sets keeps its old value.
+    """
+    names = list(spec.fields)
+    states = states.select(*spec.keys, *names)
+    old = curated.read_current(spark, folder)
+    if old is not None:
+        never = F.lit(None)  # comes before every record of the batch
+        states = states.unionByName(old.select(*spec.keys, *(
+            F.struct(never.cast(states.schema[name].dataType["o"].dataType).alias("o"), F.col(name).alias("v")).alias(name)
+            for name in names)))
+    curated.commit_version(spark, folder, current_values(fold_states(states, spec.keys, names), spec.keys, names))
+
+
+def load_backups(spark: SparkSession, path: str, raw_root: str) -> DataFrame:
+    """Upsert the records of a JSON backup file, or of all files in a folder, into the raw tables under ``raw_root``.
+
+    Returns per ``dataset`` with a file: ``files``, ``records``, ``malformed`` lines, ``skipped`` records without a
+    key, and ``row_count``, the distinct keys among the others.
+    """
+    records, files = read_backups(spark, path)
+    checkpoint_root(spark)
+    records = records.checkpoint()  # parsed once for the tables and the counts
+    counts = None
+    for name, make in feed.RAW_TABLES.items():
+        spec = make()
+        own = records.where(F.col("topic") == spec.topic)
+        upsert_fields(spark, _table(raw_root, name), spec.states(own, F.col("place")), spec)
+        row = feed.table_counts(own, spec).select(F.lit(feed.TOPIC_DATASETS[spec.topic]).alias("dataset"), "*")
+        counts = row if counts is None else counts.unionByName(row)
+    valid = F.col("messages") - F.col("invalid")
+    return files.join(counts, "dataset").select("dataset", "files", valid.alias("records"), F.col("invalid").alias("malformed"),
+                                                (valid - F.col("applied")).alias("skipped"), "row_count")
 
 
 def refresh_raw_tables(spark: SparkSession, base_dir: str, raw_root: str) -> DataFrame:
@@ -177,6 +219,22 @@ def load_curated(spark: SparkSession, cve_raw: DataFrame, kev_raw: DataFrame, br
         rows, "table_name string, attempted bigint, written bigint, rejected bigint, row_count bigint")
 
 
+def raw_from_messages(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The raw CVE, KEV and breach tables that a message log describes, ready for ``load_curated``.
+
+    Keys and breach fields are trimmed and null breach fields become empty. Rows count in the order of their
+    key's first message, so of those that share a trimmed ``cve_id`` the first stays.
+    """
+    tables = []
+    for spec in (feed.cve_upsert(), feed.kev_upsert()):
+        rows = current_values(spec.states(log), [*spec.keys, "first"], list(spec.fields))
+        tables.append(first_per_key(rows.withColumn("cve_id", strip(F.col("cve_id"))), ["cve_id"], ["first"]).drop("first"))
+    spec = feed.breach_upsert()
+    rows = current_values(spec.states(log), [*spec.keys, "first"], list(spec.fields))
+    texts = [strip(F.coalesce(name, F.lit(""))).alias(name) for name in (*spec.keys, *spec.fields)]
+    return *tables, rows.select(*texts, F.col("first").alias("first_row_no"))
+
+
 def load_batch(spark: SparkSession, folder: str, batch: DataFrame, table: str, update: Sequence[str],
                keep_old: Sequence[str] = ()) -> DataFrame:
     """Merge a cleaned batch into a curated table by ``cve_id`` and commit the new state.
@@ -203,12 +261,6 @@ def write_industry_summary(spark: SparkSession, curated_root: str) -> str:
     return curated.commit_version(spark, _table(curated_root, INDUSTRY_SUMMARY), summary)
 
 
-def write_csv(df: DataFrame, folder: str) -> str:
-    """Write a result as headed CSV files in a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(folder)
-    return folder
-
-
 def write_merged_extracts(spark: SparkSession, base_dir: str, folder: str) -> dict[str, str]:
     """The merged CVE table, its exploited rows and its lag rows as headed CSV under ``folder``.
 
@@ -218,8 +270,5 @@ def write_merged_extracts(spark: SparkSession, base_dir: str, folder: str) -> di
                                     read_table(spark, base_dir, EXPLOITED))
     merged.write.mode("errorifexists").parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
-    return {
-        "merged_cve_kev": write_csv(merged, f"{folder}/merged_cve_kev"),
-        "exploited_only": write_csv(enrich.exploited_extract(merged), f"{folder}/exploited_only"),
-        "time_to_exploit": write_csv(enrich.time_to_exploit_extract(merged), f"{folder}/time_to_exploit"),
-    }
+    return snapshots.export_csv({"merged_cve_kev": merged, "exploited_only": enrich.exploited_extract(merged),
+                                 "time_to_exploit": enrich.time_to_exploit_extract(merged)}, folder)

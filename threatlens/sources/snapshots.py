@@ -46,59 +46,6 @@ def read_json_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -
     return good, bad
 
 
-# File-name prefixes that name a record file's dataset; other files hold CVE records.
-DATASET_PREFIXES = [("kev", "kev"), ("breach", "breach")]
-DEFAULT_DATASET = "cve"
-
-
-def dataset_of_file(file_name) -> "F.Column":
-    """The dataset a record file holds, from the start of its name (CVE by default)."""
-    name = F.lower(file_name)
-    out = None
-    for prefix, dataset in DATASET_PREFIXES:
-        cond = name.startswith(prefix)
-        out = F.when(cond, dataset) if out is None else out.when(cond, dataset)
-    return out.otherwise(DEFAULT_DATASET)
-
-
-# The first line of a file whose JSON goes on in the next line.
-OPEN_LINE = r"^(\[(?!.*\]$)|\{(.*[,\[{])?$)"
-
-
-def _documents(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the ``*.json`` files that hold one value over several lines."""
-    lines = spark.read.option("pathGlobFilter", "*.json").text(folder).select(
-        F.trim("value").alias("line"), F.col("_metadata.file_name").alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
-    first = lines.where("line != ''").groupBy("file_name").agg(F.min_by("line", "place").alias("line"))
-    return [r["file_name"] for r in first.where(F.col("line").rlike(OPEN_LINE)).collect()]
-
-
-def read_json_records(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Records of every JSON file in ``folder``, with the dataset its file name names.
-
-    A file holds one record per line, a JSON array of records or a single record;
-    its first line tells which, not its name. Returns the records (``schema`` plus
-    ``dataset`` and ``file_name``) and the malformed lines or documents with
-    their file name.
-    """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-    def read(glob: str, multi_line: bool) -> DataFrame:
-        return (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-                .option("columnNameOfCorruptRecord", CORRUPT).option("multiLine", multi_line)
-                .option("pathGlobFilter", glob).option("encoding", "UTF-8").json(folder)
-                .withColumn("file_name", F.col("_metadata.file_name")))
-
-    documents = _documents(spark, folder)
-    raw = read("*.{json,jsonl}", False).where(~F.col("file_name").isin(documents)).unionByName(
-        read("*.json", True).where(F.col("file_name").isin(documents)))
-    good = raw.filter(_well_formed(schema)).drop(CORRUPT) \
-        .withColumn("dataset", dataset_of_file(F.col("file_name")))
-    bad = raw.filter(_malformed(schema)).select(*schema.fieldNames(), "file_name", CORRUPT)
-    return good, bad
-
-
 # Keeps spaces, quotes and line breaks. A null is an empty field and empty text a quoted one.
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Text that no field holds; any other mark than '' lets Spark tell empty text from null when it reads.
