@@ -2,9 +2,12 @@
 
 import hashlib
 import os
+import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -123,6 +126,36 @@ def test_main_text_keeps_links_of_the_article(source, text):
     assert html_text.main_text(source).split() == text.split()
 
 
+LONG = ("Long text. " * 20).strip()
+
+
+@pytest.mark.parametrize("source, text", [
+    # links with text of the same element on both sides
+    (f"<div><p>{LONG}</p><ul><li><a href=1>A</a><li><a href=2>B</a><li><a href=3>C</a></ul><p>End.</p></div><div>More</div>",
+     f"{LONG}\n\nA\n\nB\n\nC\n\nEnd."),
+    (f"<form id=aspnet><ul><li><a href=/>Home</a></ul><div><p>{LONG}</p></div></form>", LONG),
+    (f"<div id=widget-container><p>{LONG}</p><div class=ad>Buy</div></div>", LONG),
+    (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG * 9}</p></div>", LONG),
+    ("<div><h1>Short</h1></div><div class=ad>A longer advert than text.</div>", "Short")])
+def test_pages_without_marks_keep_their_whole_text(source, text):
+    assert html_text.main_text(source) == text
+
+
+@pytest.mark.parametrize("start", ["", "<p><table><td>", "<li>"])
+def test_deeply_nested_pages_take_no_longer(start):
+    began = time.monotonic()
+    assert html_text.main_text(start + "<div>" * 60_000 + "Text") == "Text"
+    assert time.monotonic() - began < 10  # searching all open elements each time takes minutes
+
+
+def test_marks_are_only_a_hint():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")
+    pages = pq.read_table(folder)["html"].to_pylist()
+    assert len(pages) >= 200
+    for page in pages:
+        assert html_text.main_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", page)) == html_text.main_text(page)
+
+
 @pytest.mark.parametrize("icon", ["<svg class='a>b' />", "<svg/>", "<svg><path/>Icon</svg>", "<svg-icon name=x></svg-icon>"])
 def test_main_text_goes_on_after_an_icon(icon):
     assert html_text.main_text(icon + "<article><p>Text" + icon + " and more</p></article>") == "Text and more"

@@ -3,20 +3,24 @@
 Markup is stripped and every block element becomes a line. Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are known
 by their elements, roles and class names and give no lines, unless they hold the
-article. Where a page marks its article, all lines in there are its text, links too.
+article or most of the page's text.
 
-Elsewhere lines that are only links count as empty. Text lengths are summed over
-sliding windows of lines: the text surges where a window rises from nothing and dives
-where one falls back. All lines between a surge and its dive are kept if the surge
-reaches a fair part of the highest one.
+Text lengths are summed over sliding windows of lines: the text surges where a window
+rises from nothing and dives where one falls back. Lines that are only links count as
+empty, and surges that stay far below the highest one are left out. Where a page marks
+its article, that is a hint: only lines in there count, links too, and every surge is
+kept. Elsewhere a surge goes on over links and short lines up to the last text of the
+element that holds it.
 
-A null page has empty text. Broken or cut markup is read as far as it goes.
+A null page has empty text. Broken or cut markup is read as far as it goes, in time
+that grows with its length alone, and very long pages are read whole.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +32,9 @@ from pyspark.sql import functions as F
 WINDOW = 3
 SURGE = 100
 
+#: A hidden element with this share of a page's text, and at least a surge of it, is the page's main part.
+MOST = 0.8
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"""|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
@@ -58,6 +65,8 @@ FILLING = frozenset("""area articles bar block body bottom box button buttons co
     item items links list main outer posts primary secondary section site slot thread top unit wp wrap
     wrapper""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that group other blocks.
+HOLDERS = frozenset("html body div section form center td article main fieldset details".split())
 # An opening element that ends an open one of the same kind, up to the element that holds both.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
             "th": ("tr", "table"), "option": ("select",)}
@@ -77,10 +86,20 @@ def is_named(attributes: dict[str, str], words: frozenset[str], inside: bool) ->
 
 
 class Aside(NamedTuple):
-    """A hidden element: where its tag starts, and the hidden one around it."""
+    """A hidden element: where its tag starts, the hidden one around it, and whether it may hold the main text."""
 
     start: int
     outer: Aside | None
+    doubtful: bool
+
+
+class Line(NamedTuple):
+    """A block's text, its characters outside links, whether it is in the article, and the element that holds it."""
+
+    text: str
+    plain: int
+    inside: bool
+    holder: int
 
 
 class Place(NamedTuple):
@@ -94,21 +113,22 @@ class Place(NamedTuple):
     header: bool = False
     heading: bool = False
     link: bool = False
+    holder: int = -1  # start of the innermost element that groups blocks
 
 
 class Page:
-    """The lines of one page: text, characters outside links, whether inside the article.
-
-    Elements that start at a place in ``shown`` are not hidden.
-    """
+    """The lines of one page. Elements that start at a place in ``shown`` are not hidden."""
 
     def __init__(self, source: str, shown: frozenset[int] = frozenset()):
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
         self.plain = 0
         self.open = [Place()]
+        self.levels: dict[str, list[int]] = defaultdict(list)  # of the open elements, by name
         self.shown = shown
         self.articles: dict[int, tuple[int, Aside | None]] = {}  # by start: characters, hidden element around it
+        self.hidden: dict[Aside | None, int] = defaultdict(int)  # characters right in each hidden element
+        self.holders: dict[int, list[int]] = {-1: [0, 0]}  # by start: first line, end of the lines
         at = 0
         for tag in MARKUP.finditer(source):
             self.text(source[at:tag.start()])
@@ -119,9 +139,11 @@ class Page:
                 self.start(tag[3].lower(), tag[4], tag.start())
         self.text(source[at:])
         self.end_line()
+        self.cut(0)
 
     def text(self, source: str) -> None:
         place = self.open[-1]
+        self.hidden[place.aside] += len(source.strip())
         if place.article >= 0:
             self.articles[place.article] = (
                 self.articles.get(place.article, (0, None))[0] + len(source.strip()), place.aside)
@@ -135,7 +157,7 @@ class Page:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                self.lines.append((text, self.plain, self.open[-1].inside))
+                self.lines.append(Line(text, self.plain, self.open[-1].inside, self.open[-1].holder))
             self.parts, self.plain = [], 0
 
     def start(self, element: str, attributes: str, at: int) -> None:
@@ -146,11 +168,14 @@ class Page:
             self.leave("p", ("td", "th"))
             if element in SIBLINGS:
                 self.leave(element, SIBLINGS[element])
-        if element not in VOID and not attributes.endswith("/"):
+        if element not in VOID and (not attributes.endswith("/") or attributes.endswith("=/")):
+            self.levels[element].append(len(self.open))
             self.open.append(self.place(element, attributes, at))
+            if element in HOLDERS:
+                self.holders[at] = [len(self.lines), 0]
 
     def place(self, element: str, source: str, at: int) -> Place:
-        _, aside, comments, inside, article, header, heading, link = self.open[-1]
+        _, aside, comments, inside, article, header, heading, link, holder = self.open[-1]
         attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(source)}
         heading = heading or element in HEADINGS
         anchor = element == "a" and "href" not in attributes and ("name" in attributes or "id" in attributes)
@@ -168,18 +193,26 @@ class Page:
                 header, hidden = header or inside, not inside
             link = link or element == "a" and not anchor
         if hidden and at not in self.shown:
-            aside, article = Aside(at, aside), -1
             comments = comments or named and is_named(attributes, COMMENTS, inside)
-        return Place(element, aside, comments, inside, article, header, heading, link)
+            aside, article = Aside(at, aside, not comments and (element == "form" or element not in ASIDE)), -1
+        return Place(element, aside, comments, inside, article, header, heading, link,
+                     at if element in HOLDERS else holder)
 
     def leave(self, element: str, holders: tuple[str, ...]) -> None:
         """End an open element, if there is one inside the nearest of its holders."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].element == element:
-                del self.open[k:]
-                return
-            if self.open[k].element in holders:
-                return
+        level = self.levels[element][-1] if self.levels[element] else 0
+        if level and not any(self.levels[holder] and self.levels[holder][-1] > level for holder in holders):
+            self.cut(level)
+
+    def cut(self, level: int) -> None:
+        """End all elements from a level on."""
+        while len(self.open) > max(level, 1):
+            place = self.open.pop()
+            self.levels[place.element].pop()
+            if place.element in HOLDERS:
+                self.holders[place.holder][1] = len(self.lines)
+        if not level:
+            self.holders[-1][1] = len(self.lines)
 
     def close(self, element: str) -> None:
         if element in BLOCKS:
@@ -202,32 +235,58 @@ def between_surges(lengths: list[int], least: float) -> list[tuple[int, int]]:
     return spans
 
 
-def join_lines(lines: list[tuple[str, int, bool]]) -> str:
-    """The main text among a page's lines, blocks parted by an empty line."""
-    kept = [text for text, _, inside in lines if inside]
-    if not kept:
-        lengths = [plain for _, plain, _ in lines]
+def main_lines(page: Page) -> list[str]:
+    """The lines of a page that are its main text."""
+    marked = any(line.inside for line in page.lines)
+    if marked:
+        lengths, least = [len(line.text) if line.inside else 0 for line in page.lines], 1
+    else:
+        lengths = [line.plain for line in page.lines]
         highest = max((sum(lengths[k:k + WINDOW]) for k in range(len(lengths))), default=0)
-        kept = [text for a, b in between_surges(lengths, min(SURGE, highest / 2)) for text, _, _ in lines[a:b]]
-    return "\n\n".join(kept)
+        least = min(SURGE, highest / 2)
+    kept, end = [], 0
+    for start, stop in between_surges(lengths, least):
+        if not marked:
+            held = Counter()
+            for line in page.lines[start:stop]:
+                held[line.holder] += line.plain
+            # go on to the first and last text in the element that holds most of this one
+            first, last = page.holders[held.most_common(1)[0][0]]
+            text = [k for k in range(first, last) if lengths[k]]
+            start, stop = min(start, text[0]), max(stop, text[-1] + 1)
+        kept += [line.text for line in page.lines[max(start, end):stop] if line.inside or not marked]
+        end = max(end, stop)
+    return kept
+
+
+def read_page(source: str) -> Page:
+    """The page, with an element that would be hidden shown if it holds most of the text that is no comment."""
+    page = Page(source)
+    held = dict(page.hidden)
+    for aside in sorted((aside for aside in held if aside), key=lambda aside: -aside.start):  # inner ones first
+        if aside.doubtful and aside.outer:
+            held[aside.outer] = held.get(aside.outer, 0) + held[aside]
+    most = MOST * sum(count for aside, count in page.hidden.items() if not aside or aside.doubtful)
+    shown = frozenset(aside.start for aside, count in held.items() if aside and aside.doubtful and count >= max(most, SURGE))
+    return Page(source, shown) if shown else page
 
 
 def main_text(source: str | None) -> str:
-    """The page's main text.
+    """The page's main text, blocks parted by an empty line.
 
     An article in a hidden element is the page's own if it is longer than any article outside of them or, if
     there is none, than the text found there. The page is then read again with the elements around it shown.
     """
-    page = Page(source or "")
-    text = join_lines(page.lines)
+    page = read_page(source or "")
+    text = "\n\n".join(main_lines(page))
     size, aside = max(page.articles.values(), key=lambda article: article[0], default=(0, None))
-    if not aside or size <= len(text) and not any(inside for _, _, inside in page.lines):
+    if not aside or size <= len(text) and not any(line.inside for line in page.lines):
         return text
-    shown = set()
+    shown = set(page.shown)
     while aside:
         shown.add(aside.start)
         aside = aside.outer
-    return join_lines(Page(source, frozenset(shown)).lines)
+    return "\n\n".join(main_lines(Page(source, frozenset(shown))))
 
 
 def extract_text(source: Column) -> Column:
