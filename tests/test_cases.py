@@ -49,8 +49,7 @@ def test_field_upsert_keeps_absent_fields(spark):
         ("kev_stream", 0, 2, None, '{"cve_id": "1", "vendor": null}', ts + dt.timedelta(seconds=1)),
     ], feed.MESSAGE_SCHEMA)
     spec = feed.kev_upsert()
-    from threatlens.operators.upsert import current_values
-    row = current_values(spec.updates(messages), spec.keys, list(spec.fields)).collect()[0]
+    row = spec.table(feed.log_rows(messages)).collect()[0]
     assert (row["vendor"], row["product"]) == (None, "y")
 
 

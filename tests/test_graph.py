@@ -6,6 +6,7 @@ from collections import deque
 import pytest
 
 from threatlens.operators.graph import first_independent_set, shortest_paths, undirected
+from threatlens.operators.similarity import similar_sets
 from threatlens.plans import graph
 
 
@@ -27,6 +28,10 @@ def _bfs(edges, source, max_hops):
     return dist, adj
 
 
+def _jaccard(a, b):
+    return len(a & b) / len(a | b)
+
+
 def _greedy(nodes, links):
     assigned = {}
     founders = []
@@ -61,12 +66,24 @@ def test_shortest_paths_match_sequential_bfs(spark, seed):
 def test_communities_match_sequential_greedy(spark, seed):
     rnd = random.Random(seed)
     nodes = [f"i{i:02d}" for i in range(15)]
-    pairs = {tuple(sorted(rnd.sample(nodes, 2))) for _ in range(18)}
-    sims = [(a, b, 0.5) for a, b in pairs] + [(b, a, 0.5) for a, b in pairs] + [(n, n, 1.0) for n in nodes]
-    sim = spark.createDataFrame(sims, "industry_a string, industry_b string, jaccard double")
-    got = {r["industry"]: r["founder"] for r in graph.industry_communities(sim).collect()}
-    links = {(a, b) for a, b in pairs} | {(b, a) for a, b in pairs}
-    assert got == _greedy(nodes, links)
+    items = {n: set(rnd.sample("abcdefghijkl", rnd.randint(1, 6))) for n in nodes}
+    sets = spark.createDataFrame([(n, item) for n in nodes for item in items[n]], "industry string, item string")
+    rows = graph.industry_communities(sets).collect()
+    links = {(a, b) for a in nodes for b in nodes if a != b and _jaccard(items[a], items[b]) >= 0.3}
+    expected = _greedy(nodes, links)
+    assert {r["industry"]: r["founder"] for r in rows} == expected
+    ids = {founder: k for k, founder in enumerate(sorted(set(expected.values())))}
+    assert all(r["community_id"] == ids[r["founder"]] for r in rows)
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 2 / 3, 1.0])
+def test_similar_sets_equal_all_pairs(spark, least):
+    rnd = random.Random(7)
+    items = {f"s{k:02d}": set(rnd.sample(range(14), rnd.randint(1, 10))) for k in range(40)}
+    rows = spark.createDataFrame([(name, item) for name in items for item in items[name]], "name string, thing int")
+    found = {(r["a"], r["b"]): r["jaccard"] for r in similar_sets(rows, "name", "thing", least).collect()}
+    assert found == {(a, b): _jaccard(items[a], items[b]) for a in items for b in items
+                     if a < b and _jaccard(items[a], items[b]) >= least}
 
 
 def test_independent_set_chain(spark):
@@ -86,7 +103,7 @@ def test_similarity_and_communities_hand_case(spark):
     assert len(got) == 9
     assert got[("A", "A")] == 1.0 and got[("A", "B")] == pytest.approx(1 / 3)
     assert got[("B", "C")] == pytest.approx(1 / 3) and got[("A", "C")] == 0.0
-    comm = {r["industry"]: r["community_id"] for r in graph.industry_communities(sim).collect()}
+    comm = {r["industry"]: r["community_id"] for r in graph.industry_communities(sets).collect()}
     assert comm == {"A": 0, "B": 0, "C": 1}
     top = graph.top_similar_pairs(sim, 5).collect()
     assert [(r["industry_a"], r["industry_b"]) for r in top] == [("A", "B"), ("B", "C"), ("A", "C")]
@@ -95,6 +112,7 @@ def test_similarity_and_communities_hand_case(spark):
 def test_similarity_needs_two_industries(spark):
     sets = spark.createDataFrame([("A", "1")], "industry string, item string")
     assert graph.industry_similarity(sets).count() == 0
+    assert graph.industry_communities(sets).count() == 0
 
 
 def test_breached_in_keeps_latest_null(spark):
@@ -106,17 +124,16 @@ def test_breached_in_keeps_latest_null(spark):
 
 
 def test_risk_score_weighted_mean(spark):
-    v = spark.createDataFrame(
-        [("Vulnerability: c1", "Vulnerability", 10.0, None, None), ("Vulnerability: c2", "Vulnerability", 2.0, None, None),
-         ("Software: acme::a", "Software", None, "acme", "a"), ("Software: acme::b", "Software", None, "acme", "b")],
-        "id string, label string, severity double, vendor string, product string")
-    exploits = spark.createDataFrame([("Vulnerability: c1", "Software: acme::a"),
-                                      ("Vulnerability: c2", "Software: acme::b")], "src string, dst string")
+    exploits = spark.createDataFrame([("Vulnerability: c1", "Software: acme::a", "acme", "a", 10.0),
+                                      ("Vulnerability: c2", "Software: acme::b", "acme", "b", 2.0)],
+                                     "src string, dst string, vendor string, product string, severity double")
     affects = spark.createDataFrame([("Software: acme::a", f"Organization: o{i}") for i in range(3)],
                                     "src string, dst string")
-    row = graph.vendor_risk_scores(v, exploits, affects).collect()[0]
+    row = graph.vendor_risk_scores(exploits, affects).collect()[0]
     assert row["avg_severity"] == pytest.approx(8.0)
-    assert row["composite_risk_score"] == 0.0
+    assert (row["composite_risk_score"], row["exploited_cves"], row["affected_orgs"]) == (0.0, 2, 3)
+    exposure = graph.graph_vendor_exposure(exploits).collect()
+    assert [tuple(r) for r in exposure] == [("acme", 2, 6.0, 2)]
 
 
 def test_affects_through_vendor_industry_table(spark):

@@ -321,7 +321,7 @@ def graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exploits_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Graph(spark, base_dir).exploits
+    return Graph(spark, base_dir).exploits.select("src", "dst", "type", "days_to_exploit", "exploitation_date")
 
 
 def breached_in_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,12 +364,12 @@ def most_breached_industries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def graph_vendor_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir)
-    return graph.graph_vendor_exposure(g.vertices, g.exploits)
+    return graph.graph_vendor_exposure(g.exploits)
 
 
 def vendor_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir)
-    return graph.vendor_risk_scores(g.vertices, g.exploits, g.affects)
+    return graph.vendor_risk_scores(g.exploits, g.affects)
 
 
 def degree_by_exploitation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,9 +377,13 @@ def degree_by_exploitation(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.degree_by_exploitation(g.vertices, g.exploits)
 
 
-def industry_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+def _industry_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir).persist(tables=("vertices", "affects", "breached"))
-    return graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
+    return graph.industry_vendor_sets(g.vertices, g.affects, g.breached)
+
+
+def industry_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.industry_similarity(_industry_sets(spark, base_dir))
 
 
 def top_similar_industry_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -387,7 +391,7 @@ def top_similar_industry_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def industry_communities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.industry_communities(industry_similarity(spark, base_dir))
+    return graph.industry_communities(_industry_sets(spark, base_dir))
 
 
 def community_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -408,10 +412,9 @@ def organisation_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Graph(spark, base_dir).persist()
-    risk = graph.vendor_risk_scores(g.vertices, g.exploits, g.affects)
-    sim = graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
-    return graph.graph_summary(g.vertices, [g.exploits, g.affects, g.breached], risk,
-                               graph.industry_communities(sim))
+    risk = graph.vendor_risk_scores(g.exploits, g.affects)
+    sets = graph.industry_vendor_sets(g.vertices, g.affects, g.breached)
+    return graph.graph_summary(g.vertices, [g.exploits, g.affects, g.breached], risk, graph.industry_communities(sets))
 
 
 def graph_insights_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,15 +424,15 @@ def graph_insights_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = fresh_folder(spark, "insights")
     g = persist_graph(spark, base_dir, f"{folder}/graph")
-    similarity = graph.industry_similarity(graph.industry_vendor_sets(g.vertices, g.affects, g.breached))
+    sets = graph.industry_vendor_sets(g.vertices, g.affects, g.breached)
     results = {
         "stats": graph.graph_stats(g.vertices, g.exploits, g.affects, g.breached),
         "vulnerabilities": graph.vulnerability_centrality(g.vertices, g.exploits),
         "software": graph.software_centrality(g.vertices, g.exploits, g.affects),
         "organisations": graph.organisation_centrality(g.vertices, g.breached),
-        "similarity": similarity,
-        "communities": graph.industry_communities(similarity),
-        "vendors": graph.vendor_risk_scores(g.vertices, g.exploits, g.affects),
+        "similarity": graph.industry_similarity(sets),
+        "communities": graph.industry_communities(sets),
+        "vendors": graph.vendor_risk_scores(g.exploits, g.affects),
         "degree": graph.degree_by_exploitation(g.vertices, g.exploits),
     }
     # stored once for the exports, the summary and the report

@@ -20,32 +20,46 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return fwd.unionByName(back).distinct()
 
 
-def shortest_paths(adjacency: DataFrame, source: DataFrame, max_hops: int) -> DataFrame:
+def shortest_paths(adjacency: DataFrame, source: DataFrame, max_hops: int, targets: DataFrame | None = None) -> DataFrame:
     """Breadth-first search from the vertices in ``source`` (one column ``node``).
 
-    Returns ``(node, path)`` for every vertex within ``max_hops`` edges, where
-    ``path`` is a shortest path (the smallest such list of vertex ids) from the
-    nearest source. Each round expands only the newly reached frontier and removes
-    vertices already visited with an anti join. Every level is checkpointed,
-    so the visited set is a union of at most ``max_hops + 1`` short plans.
+    Returns ``(node, path)`` for every vertex within ``max_hops`` edges, or for those
+    also in ``targets``. ``path`` is a shortest path from the smallest of the nearest
+    sources. Each round expands only the newly reached frontier, removes vertices
+    already visited with an anti join and keeps one predecessor for each new vertex;
+    paths are put together at the end. Every level is checkpointed, so the visited
+    set is a union of at most ``max_hops + 1`` short plans.
     """
     spark = adjacency.sparkSession
     checkpoint_root(spark)
     adjacency = adjacency.checkpoint(eager=True)
-    frontier = source.select("node", F.array("node").alias("path")).checkpoint(eager=True)
-    levels = [frontier]
+    none = F.lit(None).cast("string").alias("before")
+    levels = [source.select("node", F.col("node").alias("source"), none).checkpoint(eager=True)]
     for _ in range(max_hops):
         visited = _union(levels).select("node")
-        step = frontier.join(adjacency, frontier["node"] == adjacency["a"]) \
-            .select(F.col("b").alias("node"), F.concat("path", F.array("b")).alias("path"))
-        step = step.join(visited, "node", "left_anti") \
-            .groupBy("node").agg(F.min("path").alias("path"))
-        step = step.checkpoint(eager=True)
+        step = levels[-1].join(adjacency, F.col("node") == F.col("a")).select(
+            F.col("b").alias("node"), F.struct("source", F.col("a").alias("before")).alias("way"))
+        step = step.join(visited, "node", "left_anti").groupBy("node").agg(F.min("way").alias("way"))
+        step = step.select("node", "way.*").checkpoint(eager=True)
         if step.isEmpty():
             break
         levels.append(step)
-        frontier = step
-    return _union(levels)
+    return _trace_back(levels, targets)
+
+
+def _trace_back(levels: list[DataFrame], targets: DataFrame | None) -> DataFrame:
+    """Paths to the targets from the search's levels, each a vertex and its predecessor one level up."""
+    going = None
+    for level in reversed(levels):
+        ends = level if targets is None else level.join(targets.distinct(), "node", "left_semi")
+        ends = ends.select("node", F.array("node").alias("path"), "before")
+        if going is not None:
+            step = going.join(level.select(F.col("node").alias("at"), F.col("before").alias("next")),
+                              F.col("before") == F.col("at"))
+            ends = ends.unionByName(step.select("node", F.concat(F.array("at"), "path").alias("path"),
+                                                F.col("next").alias("before")))
+        going = ends
+    return going.select("node", "path")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -2,46 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.numbers import int_div
 
 
-def _floor_div(num: Column, den: Column) -> Column:
-    """Exact floor of num / den for non-negative longs, den > 0."""
-    return int_div(num, den)
-
-
 def equal_width_bins(values: DataFrame, units: Column, bins: int, scale: int = 1,
-                     extra: dict[str, Column] | None = None) -> DataFrame:
+                     extra: dict[str, str] | None = None) -> DataFrame:
     """Histogram of ``units / scale`` in ``bins`` equal bins between min and max.
 
     ``units`` must be integral (scale decimals first, e.g. scores times 10), so
     bin membership is decided exactly: bin i holds [lo + (i-1)w, lo + iw), the
     maximum falls in the last bin and equal bounds put everything in bin 1.
-    ``extra`` aggregates over all values are repeated on every row. No values,
-    no rows.
+    ``extra`` names SQL aggregates over ``units`` and ``times``, how often each
+    value occurs; they are repeated on every row.
+    No values, no rows.
+
+    The input is read once and counted by value; bounds, bins and extras come
+    from those counts.
     """
-    extra = extra or {}
-    u = values.withColumn("_u", units.cast("long")).filter(F.col("_u").isNotNull())
-    stats = u.agg(F.min("_u").alias("_lo"), F.max("_u").alias("_hi"),
-                  F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in extra.items()])
-    lo = stats.select("_lo").scalar()
-    span = stats.select(F.col("_hi") - F.col("_lo")).scalar()
-    offset = (F.col("_u") - lo) * F.lit(bins)
-    binned = u.select(
-        F.when(span == 0, F.lit(1).cast("long"))
-        .otherwise(F.least(_floor_div(offset, span) + 1, F.lit(bins).cast("long"))).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)) / F.lit(float(scale))
-    start = F.col("_lo") / F.lit(float(scale))
-    grid = stats.filter(F.col("_n") > 0).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    grid = grid.withColumn("bin_start", start + (F.col("bin") - 1) * width) \
-        .withColumn("bin_end", start + F.col("bin") * width)
-    out = grid.join(F.broadcast(counts), grid["bin"] == counts["bin"], "left").drop(counts["bin"])
-    return out.select(F.col("bin").cast("int").alias("bin"),
-                      F.col("bin_start").cast("double"), F.col("bin_end").cast("double"),
-                      F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                      *[F.col(n) for n in extra])
+    counts = values.select(units.cast("long").alias("units")).where("units IS NOT NULL").groupBy("units").agg(
+        F.count(F.lit(1)).alias("times"))
+    everything = Window.partitionBy(F.lit(1))  # a row for each distinct value
+    lo, hi = F.min("units").over(everything), F.max("units").over(everything)
+    span = F.col("hi") - F.col("lo")
+    place = F.when(span == 0, F.lit(1).cast("long")).otherwise(
+        F.least(int_div((F.col("units") - F.col("lo")) * F.lit(bins), span) + 1, F.lit(bins).cast("long")))
+    binned = counts.withColumns({"lo": lo, "hi": hi}).withColumn("place", place)
+    grid = F.array(*(F.sum(F.when(F.col("place") == k, F.col("times")).otherwise(0)) for k in range(1, bins + 1)))
+    whole = binned.groupBy("lo", "hi").agg(grid.alias("counts"), *(F.expr(value).alias(name) for name, value in (extra or {}).items()))
+    width, start = span / F.lit(float(bins)) / F.lit(float(scale)), F.col("lo") / F.lit(float(scale))
+    return whole.select("*", F.posexplode("counts").alias("at", "count")).select(
+        (F.col("at") + 1).cast("int").alias("bin"), (start + F.col("at") * width).cast("double").alias("bin_start"),
+        (start + (F.col("at") + 1) * width).cast("double").alias("bin_end"), F.col("count").cast("bigint").alias("count"),
+        *(extra or {}))

@@ -135,7 +135,8 @@ def most_exploited_vendors(exploited: DataFrame, vulns: DataFrame, min_cves: int
         F.max(s).alias("highest_cvss"),
         F.min("exploitation_date").alias("first_exploited"),
         F.max("exploitation_date").alias("most_recent_exploit"),
-        F.count_distinct(F.year("exploitation_date")).cast("int").alias("years_active"),
+        # merged before the shuffle; one distinct count less keeps Spark from copying each row once more
+        F.size(F.collect_set(F.year("exploitation_date"))).alias("years_active"),
     )
     return per_vendor.filter(F.col("exploited_cves") >= min_cves) \
         .orderBy(F.desc("exploited_cves"), "vendor").limit(limit)

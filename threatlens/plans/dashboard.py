@@ -109,7 +109,7 @@ def lag_histogram(weaponisation: DataFrame, max_days: int = 1500, bins: int = 50
     lags = weaponisation.filter(F.col("days_to_exploit") <= max_days).select("days_to_exploit")
     d = F.col("days_to_exploit")
     return equal_width_bins(lags, d, bins, extra={
-        "mean_days": F.avg(d).cast("double"), "median_days": F.percentile(d, 0.5).cast("double")})
+        "mean_days": "sum(units * times) / sum(times)", "median_days": "percentile(units, 0.5, times)"})
 
 
 def severity_histogram(vulns: DataFrame, minimum: float = 0.0, bins: int = 30) -> DataFrame:
@@ -117,7 +117,7 @@ def severity_histogram(vulns: DataFrame, minimum: float = 0.0, bins: int = 30) -
     s = F.col("severity")
     scores = vulns.filter(s.isNotNull() & (s >= minimum)).select("severity")
     return equal_width_bins(scores, (s * 10).cast("long"), bins, scale=10,
-                            extra={"mean_severity": F.avg(s.cast("double"))})
+                            extra={"mean_severity": "sum(units * times) / sum(times) / 10"})
 
 
 def lag_bracket_distribution(weaponisation: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.operators.graph import first_independent_set, shortest_paths, undirected
-from threatlens.operators.ordering import first_per_key
+from threatlens.operators.ordering import first_per_key, number_rows
+from threatlens.operators.similarity import similar_sets
 from threatlens.session import checkpoint_root
 
 VULNERABILITY, SOFTWARE, INDUSTRY, ORGANIZATION = "Vulnerability", "Software", "Industry", "Organization"
@@ -83,11 +84,13 @@ def graph_vertices(merged: DataFrame, breaches: DataFrame) -> DataFrame:
 
 
 def exploits_edges(merged: DataFrame) -> DataFrame:
-    """Each exploited vulnerability to its software, with the lag and exploitation date."""
+    """Each exploited vulnerability to its software, with the lag, the exploitation date and what the two vertices
+    say of severity, vendor and product."""
     return exploited_rows(merged).select(
         vid(VULNERABILITY, F.col("cve_id")).alias("src"), vid(SOFTWARE, _software_key()).alias("dst"),
         F.lit(EXPLOITS).alias("type"), F.col("time_to_exploit_days").cast("int").alias("days_to_exploit"),
-        "exploitation_date")
+        "exploitation_date", F.col("severity").cast("double").alias("severity"), F.col("kev_vendor").alias("vendor"),
+        _product_key().alias("product"))
 
 
 def breached_in_edges(breaches: DataFrame) -> DataFrame:
@@ -194,27 +197,15 @@ def most_breached_industries(vertices: DataFrame, breached: DataFrame) -> DataFr
                                        "total_records_exposed").orderBy(F.desc("breach_events"), "industry")
 
 
-def _exploit_pairs(vertices: DataFrame, exploits: DataFrame) -> DataFrame:
-    """EXPLOITS edges with the CVE's severity and the software's vendor and product."""
-    vulns = vertices.filter(F.col("label") == VULNERABILITY).select(F.col("id").alias("src"), "severity")
-    soft = vertices.filter(F.col("label") == SOFTWARE).select(F.col("id").alias("dst"), "vendor", "product")
-    return exploits.select("src", "dst").join(vulns, "src").join(soft, "dst")
-
-
-def graph_vendor_exposure(vertices: DataFrame, exploits: DataFrame, top: int = 15) -> DataFrame:
+def graph_vendor_exposure(exploits: DataFrame, top: int = 15) -> DataFrame:
     """Per software vendor: exploited CVEs, their mean severity and distinct products."""
-    per_cve = _exploit_pairs(vertices, exploits).groupBy("vendor", "src").agg(
-        F.max("severity").alias("severity"))
-    products = _exploit_pairs(vertices, exploits).groupBy("vendor").agg(
-        F.count_distinct("product").alias("distinct_products_affected"))
-    per_vendor = per_cve.groupBy("vendor").agg(F.count(F.lit(1)).alias("exploited_cve_count"),
-                                               F.avg("severity").cast("double").alias("avg_severity"))
-    return per_vendor.join(products, "vendor").select(
-        "vendor", "exploited_cve_count", "avg_severity", "distinct_products_affected") \
+    return exploits.groupBy("vendor").agg(
+        F.count_distinct("src").alias("exploited_cve_count"), F.avg("severity").alias("avg_severity"),
+        F.count_distinct("product").alias("distinct_products_affected")) \
         .orderBy(F.desc("exploited_cve_count"), "vendor").limit(top)
 
 
-def vendor_risk_scores(vertices: DataFrame, exploits: DataFrame, affects: DataFrame, top: int = 20,
+def vendor_risk_scores(exploits: DataFrame, affects: DataFrame, top: int = 20,
                        weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> DataFrame:
     """Composite risk of the vendors with the most exploited CVEs.
 
@@ -222,20 +213,12 @@ def vendor_risk_scores(vertices: DataFrame, exploits: DataFrame, affects: DataFr
     the vendor's mean. The three measures are min-max scaled over the kept
     vendors (0 when constant) and weighted.
     """
-    fan_out = _degrees(affects, "src", "_fan").withColumnRenamed("id", "dst")
-    pairs = _exploit_pairs(vertices, exploits).join(fan_out, "dst", "left") \
-        .withColumn("_w", F.greatest(F.coalesce("_fan", F.lit(0)), F.lit(1)))
-    sev = F.col("severity")
-    per_vendor = pairs.groupBy("vendor").agg(
-        F.count_distinct("src").alias("exploited_cves"),
-        F.coalesce(F.sum(F.when(sev.isNotNull(), sev * F.col("_w"))) /
-                   F.sum(F.when(sev.isNotNull(), F.col("_w"))), F.lit(0.0)).cast("double").alias("avg_severity"))
-    soft = vertices.filter(F.col("label") == SOFTWARE).select(F.col("id").alias("src"), "vendor")
-    orgs = affects.select("src", "dst").join(soft, "src").groupBy("vendor").agg(
-        F.count_distinct("dst").alias("affected_orgs"))
-    kept = per_vendor.join(orgs, "vendor", "left") \
-        .withColumn("affected_orgs", F.coalesce("affected_orgs", F.lit(0)).cast("bigint")) \
-        .orderBy(F.desc("exploited_cves"), "vendor").limit(top)
+    # a CVE has a row for each organisation that its software affects, or one: as often as its severity counts
+    reach = exploits.select("src", "dst", "vendor", "severity").join(
+        affects.select(F.col("src").alias("dst"), F.col("dst").alias("organisation")), "dst", "left")
+    kept = reach.groupBy("vendor").agg(
+        F.count_distinct("src").alias("exploited_cves"), F.coalesce(F.avg("severity"), F.lit(0.0)).alias("avg_severity"),
+        F.count_distinct("organisation").alias("affected_orgs")).orderBy(F.desc("exploited_cves"), "vendor").limit(top)
     whole = Window.partitionBy(F.lit(1))
 
     def scaled(col: str):
@@ -309,22 +292,27 @@ def top_similar_pairs(similarity: DataFrame, top: int = 5) -> DataFrame:
         .orderBy(F.desc("jaccard"), "industry_a", "industry_b").limit(top)
 
 
-def industry_communities(similarity: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+def industry_communities(sets: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Greedy single pass in name order: each unassigned industry founds a community
-    and takes every unassigned industry at least ``threshold`` similar to it."""
-    checkpoint_root(similarity.sparkSession)
-    similarity = similarity.checkpoint(eager=True)
-    nodes = similarity.select(F.col("industry_a").alias("node")).distinct()
-    links = similarity.filter((F.col("industry_a") != F.col("industry_b")) & (F.col("jaccard") >= threshold)) \
-        .select(F.col("industry_a").alias("a"), F.col("industry_b").alias("b"))
+    and takes every unassigned industry at least ``threshold`` similar to it.
+
+    ``sets`` comes from ``industry_vendor_sets``. Fewer than two industries have no communities.
+    """
+    checkpoint_root(sets.sparkSession)
+    sets = sets.checkpoint()
+    nodes = sets.select(F.col("industry").alias("node")).distinct()
+    if len(nodes.take(2)) < 2:
+        nodes = nodes.limit(0)
+    links = undirected(similar_sets(sets, "industry", "item", threshold), "a", "b").checkpoint()
     state = first_independent_set(nodes, links)
     founders = state.filter("founder").select(F.col("node").alias("founder"))
-    ids = founders.withColumn("community_id", (F.row_number().over(Window.orderBy("founder")) - 1).cast("int"))
+    ids = number_rows(founders, ["founder"], out="community_id", start=0)
     own = founders.select(F.col("founder").alias("industry"), "founder")
     joined = links.join(founders.withColumnRenamed("founder", "b"), "b") \
         .join(state.filter(~F.col("founder")).select(F.col("node").alias("a")), "a") \
         .groupBy(F.col("a").alias("industry")).agg(F.min("b").alias("founder"))
-    return own.unionByName(joined).join(ids, "founder").select("industry", "community_id", "founder")
+    return own.unionByName(joined).join(ids, "founder").select(
+        "industry", F.col("community_id").cast("int").alias("community_id"), "founder")
 
 
 def community_members(communities: DataFrame) -> DataFrame:
@@ -348,10 +336,10 @@ def shortest_exposure_path(vertices: DataFrame, exploits: DataFrame, affects: Da
         source = exploits.select(F.min("src").alias("node")).filter(F.col("node").isNotNull())
     else:
         source = vertices.filter(F.col("id") == vid(VULNERABILITY, F.lit(source_cve))).select(F.col("id").alias("node"))
-    reached = shortest_paths(undirected(edges), source, max_edges)
     orgs = vertices.filter(F.col("label") == ORGANIZATION).select(F.col("id").alias("node"), "key")
     if organisation is not None:
         orgs = orgs.filter(F.col("key") == organisation)
+    reached = shortest_paths(undirected(edges), source, max_edges, orgs.select("node"))
     return reached.join(orgs, "node").select(F.col("key").alias("organisation"),
                                              (F.size("path") - 1).cast("int").alias("path_length"),
                                              F.col("path").alias("path_nodes"))
@@ -361,14 +349,13 @@ def organisation_exposure(vertices: DataFrame, exploits: DataFrame, affects: Dat
                           max_edges: int = MAX_PATH_EDGES) -> DataFrame:
     """Per organisation in reach: edges to the closest exploited vulnerability, its smallest id and a path.
 
-    One search starts from all exploited vulnerabilities. It keeps the smallest path to each vertex,
-    which begins at the smallest of the closest ones.
+    One search starts from all exploited vulnerabilities and keeps the smallest of the closest ones for each vertex.
     """
     edges = exploits.select("src", "dst").unionByName(affects.select("src", "dst")) \
         .unionByName(breached.select("src", "dst"))
     sources = exploits.select(F.col("src").alias("node")).distinct()
     orgs = vertices.filter(F.col("label") == ORGANIZATION).select(F.col("id").alias("node"), "key")
-    reached = shortest_paths(undirected(edges), sources, max_edges).join(orgs, "node")
+    reached = shortest_paths(undirected(edges), sources, max_edges, orgs.select("node")).join(orgs, "node")
     return reached.select(F.col("key").alias("organisation"), (F.size("path") - 1).cast("int").alias("path_length"),
                           F.substring(F.get("path", F.lit(0)), len(vid_prefix(VULNERABILITY)) + 1, 1 << 30)
                           .alias("nearest_cve"), F.col("path").alias("path_nodes"))
