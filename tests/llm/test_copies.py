@@ -1,9 +1,12 @@
 """Operators that compare documents: exact copies, near copies, shards, and the pipeline."""
 
+import hashlib
 import os
+import re
 from collections import defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from threatlens.llm import exact_dedup, sharding, simhash
@@ -43,6 +46,29 @@ def test_drop_copies_keeps_all_columns(docs):
     assert sorted(row["doc_id"] for row in left.collect()) == [2, 3, 5, 6, 7, 349]
 
 
+def normalised(text):
+    """The text with A to Z lower-cased, null as empty."""
+    return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+
+
+@pytest.mark.parametrize("most_bits", [exact_dedup.MOST_BITS, exact_dedup.BITMAP])
+def test_copies_equal_a_plain_grouping(spark, monkeypatch, most_bits):
+    # the smaller bound cuts the filter for these rows into slices
+    monkeypatch.setattr(exact_dedup, "MOST_BITS", most_bits)
+    texts = [f"Text {k}" for k in range(9000)] + [f"TEXT {k}" for k in range(0, 9000, 90)] + [None, "", "É", "é"]
+    docs = documents(spark, enumerate(texts)).repartition(4)
+    groups = defaultdict(list)
+    for k, text in enumerate(texts):
+        groups[normalised(text)].append(k)
+    expected = {(k, max(group), len(group), k == max(group), hashlib.sha256(text.encode()).hexdigest())
+                for text, group in groups.items() for k in group}
+    assert {tuple(row) for row in exact_dedup.copy_groups(docs).collect()} == expected
+    assert {row["doc_id"] for row in exact_dedup.drop_copies(docs).collect()} == {max(group) for group in groups.values()}
+    hashes = docs.select(exact_dedup.text_sha256(F.col("text")).alias("sha"))
+    maybe = exact_dedup.marked_rows(hashes, hashes, hashes.count()).where("maybe").count()
+    assert 202 <= maybe < 600  # the filter still lets most unique rows pass
+
+
 def test_near_groups_equal_brute_force(spark):
     base = [f"w{k}" for k in range(400)]
     texts = [" ".join(base), " ".join(base[:399] + ["x"]), " ".join(base[:200]), "", None, "one two", "ONE two"]
@@ -64,6 +90,21 @@ def test_near_groups_equal_brute_force(spark):
     assert simhash.near_groups(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_loses_only_its_near_copy(spark):
+    docs = documents(spark, [(1, "a b c d"), (2, "a b c d"), (2, "some other text of its own")])
+    assert sorted((r["doc_id"], r["text"]) for r in simhash.drop_near_copies(docs).collect()) == [
+        (1, "a b c d"), (2, "some other text of its own")]
+
+
+def test_fingerprints_equal_a_plain_count():
+    for text in ["", " \t", "One", "a B c", "a b c a b c a b c", " ".join(f"É{k % 7}" for k in range(50))]:
+        words = re.findall("[^\x20\x09-\x0d]+", normalised(text))
+        runs = [words[k:k + 3] for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in runs]
+        bits = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % 2 ** 64 == bits
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 101), (7, 7)], "x long, y long")
     found = {row["node"]: row["least"] for row in components(links).collect()}

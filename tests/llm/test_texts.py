@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -90,6 +91,21 @@ def test_pieces_decode_to_the_text(spark, docs):
         assert sum(by_id[i] for i in ids) == pytest.approx(best[-1])
 
 
+def test_pieces_keep_every_sign_and_cut_long_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    for text in ["▁", "a▁b", " ▁ ▁▁  x▁ ", "▁the the", "two  spaces   and\n\n  more ", "日本▁語  🎉"]:
+        assert codec.decode(codec.encode(text)) == text
+    # a word is cut alike alone and in a text with double spaces
+    assert codec.encode("some words here  ").tolist()[:3] == codec.encode("some words here").tolist()[:3]
+    long = "words  and more " * 100_000
+    tracemalloc.start()
+    ids = codec.encode(long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert codec.decode(ids) == long and peak < 40 * len(long)
+
+
 @pytest.mark.parametrize("source, text", [
     (None, ""), ("", ""), ("<nav><a href=/>Home</a></nav>", ""),
     ("<header>Site</header><article><h1>A &amp; B</h1><p>One\n two<br>three<p><b>Fo</b>ur"

@@ -2,7 +2,8 @@
 
 The first pass counts how often each position of a bit filter is hit and keeps
 the positions hit more than once. In the second pass a text may repeat only if
-both of its positions are kept; all other rows go straight to the result. Texts
+both of its positions are kept; all other rows go straight to the result. A filter for
+very many rows is worked through in slices of the hashes, each small enough to broadcast. Texts
 are equal when they are the same after lower-casing A to Z; a null text counts
 as empty. The row with the largest ``doc_id`` stays, one row if that repeats,
 and a null ``doc_id`` comes last.
@@ -11,13 +12,15 @@ and a null ``doc_id`` comes last.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.common import kept_once
+from threatlens.session import fresh_folder
 
-#: Bits of the filter for each row, and at most: 2^30 bits are 128 MB, the most that is broadcast.
+#: Bits of the filter for each row, and of a slice of it at most: 2^30 bits are 128 MB, the most that is broadcast.
 BITS_PER_ROW = 16
 MOST_BITS = 2 ** 30
 
@@ -39,6 +42,18 @@ def _positions(sha: Column, bits: int) -> list[Column]:
     return [F.pmod(F.conv(F.substring(sha, start, 15), 16, 10).cast("long"), F.lit(bits)) for start in (1, 20)]
 
 
+def slices(rows: DataFrame, count: int) -> list[DataFrame]:
+    """The rows with a ``sha`` in parts of one filter slice each; several parts are stored apart, so each is read once."""
+    number = -(-BITS_PER_ROW * count // MOST_BITS)
+    if number <= 1:
+        return [rows]
+    folder = fresh_folder(rows.sparkSession, "hash-slices")
+    part = F.pmod(F.conv(F.substring("sha", 40, 12), 16, 10).cast("long"), F.lit(number))
+    rows.withColumn("slice", part).write.partitionBy("slice").parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema.add("slice", "long")).parquet(folder)
+    return [stored.where(F.col("slice") == k).drop("slice") for k in range(number)]
+
+
 def repeated_positions(hashes: DataFrame, rows: int) -> tuple[DataFrame, int]:
     """First pass over ``sha``: bitmaps of the filter positions hit more than once, and the filter's bits."""
     bits = BITMAP
@@ -61,12 +76,20 @@ def mark_repeats(rows: DataFrame, bitmaps: DataFrame, bits: int) -> DataFrame:
     return rows.withColumn("maybe", (F.col("hit0") == 1) & (F.col("hit1") == 1)).drop("hit0", "hit1")
 
 
+def marked_rows(rows: DataFrame, hashes: DataFrame, count: int) -> DataFrame:
+    """``rows`` with ``maybe``; ``hashes`` has the same ``count`` values of ``sha`` and is cheaper to read."""
+    parts = slices(rows, count)
+    found = [mark_repeats(part, *repeated_positions(hashes if len(parts) == 1 else part.select("sha"), count // len(parts)))
+             for part in parts]
+    return reduce(DataFrame.unionByName, found)
+
+
 def copy_groups(docs: DataFrame) -> DataFrame:
     """Each document with its group of equal texts: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
     ``text_sha256``."""
     hashes = kept_once(docs.select("doc_id", text_sha256(F.col("text")).alias("sha"),
                                    F.monotonically_increasing_id().alias("row")))
-    marked = mark_repeats(hashes, *repeated_positions(hashes, hashes.count()))
+    marked = marked_rows(hashes, hashes, hashes.count())
     once = marked.where(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), F.col("sha").alias("text_sha256"))
@@ -83,7 +106,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row for each text, all columns as they were."""
     rows = docs.select(F.struct("*").alias("doc"), text_sha256(F.col("text")).alias("sha"))
     hashes = kept_once(rows.select("sha"))
-    marked = mark_repeats(rows, *repeated_positions(hashes, hashes.count()))
+    marked = marked_rows(rows, hashes, hashes.count())
     chosen = marked.where("maybe").groupBy("sha").agg(
         F.max_by("doc", F.coalesce(F.col("doc.doc_id"), F.lit(-2 ** 63))).alias("doc"))
     return marked.where(~F.col("maybe")).select("doc").unionByName(chosen.select("doc")).select("doc.*")

@@ -49,15 +49,15 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(np.packbits(2 * votes > shingles, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``fingerprint`` of every document."""
 
     @F.pandas_udf("long")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(text, shingle) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", prints(F.coalesce("text", F.lit(""))).alias("fingerprint"))
+    return docs.select("doc_id", *keep, prints(F.coalesce("text", F.lit(""))).alias("fingerprint"))
 
 
 def near_pairs(prints: DataFrame, distance: int = 3, segments: int = 2) -> DataFrame:
@@ -81,20 +81,26 @@ def near_pairs(prints: DataFrame, distance: int = 3, segments: int = 2) -> DataF
             .select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).distinct())
 
 
-def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``: the least id reachable over links of near fingerprints."""
-    rows = kept_once(fingerprints(docs, shingle))
+def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep``, ``fingerprint`` and ``component_id``: the least id reachable over links of
+    near fingerprints."""
+    rows = kept_once(fingerprints(docs, shingle, keep))
     nodes = kept_once(rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     links = (near_pairs(nodes.select("fingerprint"), distance)
              .join(nodes.toDF("a", "node_a"), "a").join(nodes.toDF("b", "node_b"), "b").select("node_a", "node_b"))
     least = nodes.join(components(links), "node", "left").select(
         "fingerprint", F.coalesce("least", "node").alias("component_id"))
     found = rows.join(least, "fingerprint", "left")
-    return found.select("doc_id", "fingerprint",
+    return found.select("doc_id", *keep, "fingerprint",
                         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without those that are linked to one with a smaller id, all columns as they were."""
-    gone = near_groups(docs, shingle, distance).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that are linked to one with a smaller id, all columns as they were.
+
+    Of rows that repeat an id, only those whose own text is linked go.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    found = near_groups(docs.select("doc_id", "text", text.alias("text_hash")), shingle, distance, ("text_hash",))
+    gone = found.where("component_id != doc_id").select(F.col("doc_id").alias("gone"), "text_hash").distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["gone"]) & (text == gone["text_hash"]), "left_anti")

@@ -75,7 +75,7 @@ class Voters:
         return sorted(k for k, n in found.items() if n >= 1) + [len(self.names) + k for k, p in enumerate(PATTERNS) if p.search(text)]
 
 
-def find_voters(labelled: DataFrame, most: int = 400) -> list[str]:
+def find_voters(labelled: DataFrame) -> list[str]:
     """Terms that toxic texts use clearly more often, the clearest first, after the fixed lists.
 
     ``labelled`` has ``text`` and ``toxic``. Clear means a log-likelihood ratio that
@@ -102,7 +102,7 @@ def find_voters(labelled: DataFrame, most: int = 400) -> list[str]:
                 + F.when(good > 0, good * F.log((1 - part) / (1 - share))).otherwise(0))
     clear = (found.where((F.col("bad") > 2) & (part > 2 * share)).withColumn("gain", gain)
              .where(F.col("gain") > 12 + 2 * np.log(sizes[0])))
-    learned = [r["term"] for r in clear.orderBy(F.desc("gain"), "term").limit(most).collect()]
+    learned = [r["term"] for r in clear.orderBy(F.desc("gain"), "term").collect()]
     return list(dict.fromkeys([*sorted(set().union(*INSULTS.values())), *learned]))
 
 
