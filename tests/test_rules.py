@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from threatlens import jobs
 from threatlens.functions.counts import parse_record_count
 from threatlens.functions.dates import with_parsed_date
 from threatlens.functions.industries import with_sector
-from threatlens.functions.vendors import canonicalise_column, vendor_mapping
+from threatlens.functions.vendors import canonicalise_column, vendor_key, vendor_mapping
 from threatlens.functions.text import strip, title_case
 
 D = dt.date
@@ -71,10 +72,7 @@ VENDOR_CASES = [
 ]
 
 
-@pytest.mark.parametrize("with_join", [False, True])
-def test_vendors(spark, with_join, monkeypatch):
-    if with_join:
-        monkeypatch.setattr("threatlens.functions.vendors.MAX_INLINE_ALIASES", 1)
+def test_vendors(spark):
     aliases = spark.createDataFrame(ALIASES, "alias string, canonical string")
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(VENDOR_CASES)], "i int, raw string")
     out = canonicalise_column(df, "raw", aliases, "canon", "stage").orderBy("i").collect()
@@ -119,12 +117,24 @@ def test_text_helpers(spark):
     assert rows[2]["b"] == "O'Neil 3Com"
 
 
-def test_vendor_paths_agree_on_real_spellings(spark, sf001, monkeypatch):
-    from threatlens import jobs
-    inline = sorted(jobs.canonicalise_vendors(spark, sf001).collect(), key=repr)
-    monkeypatch.setattr("threatlens.functions.vendors.MAX_INLINE_ALIASES", 1)
-    joined = sorted(jobs.canonicalise_vendors(spark, sf001).collect(), key=repr)
-    assert inline == joined
+def test_vendors_equal_a_search_through_all_names(spark, sf001):
+    aliases = spark.read.parquet(f"{sf001}/vendor_aliases.parquet")
+    table = {r["alias"]: r["canonical"] for r in aliases.collect()}
+    names = sorted(set(table.values()), key=lambda name: (-len(name), name))
+    raw = [row["vendor"] for row in jobs.ingest_kev_catalog(spark, sf001).select("vendor").distinct().collect()]
+    made_up = ["Inc", "x", *(name[1:-1] for name in names), *(f"the {name} x" for name in names), *(a + b for a, b in zip(names, names[5:]))]
+    df = spark.createDataFrame([(text,) for text in {*raw, *made_up}], "raw_vendor string")
+    keys = {r["raw_vendor"]: r["key"] for r in df.withColumn("key", vendor_key(F.col("raw_vendor"))).collect()}
+    for row in vendor_mapping(df, aliases).collect():
+        key = keys[row["raw_vendor"]]
+        if not (row["raw_vendor"] or "").strip():
+            expected = ("Unknown", None)
+        elif key in table:
+            expected = (table[key], "exact")
+        else:
+            part = next((name for name in names if name.lower() in key or key in name.lower()), None)
+            expected = (part, "substring") if part else (row["canonical_vendor"], "fallback")
+        assert (row["canonical_vendor"], row["stage"]) == expected, row
 
 
 def test_record_counts_are_exact(spark):

@@ -27,11 +27,6 @@ def map_literal(pairs: Iterable[tuple[str, str]]) -> str:
     return f"map_from_arrays(array({keys}), array({values}))"
 
 
-def lookup(column_sql: str, pairs: Iterable[tuple[str, str]]) -> Column:
-    """``pairs[column]`` or null, for a constant map."""
-    return F.expr(f"try_element_at({map_literal(pairs)}, {column_sql})")
-
-
 def first_match(branches: Sequence[tuple[str, str]], default_sql: str = "NULL") -> Column:
     """``CASE WHEN cond THEN value ...`` from (condition SQL, value) pairs in order."""
     if not branches:

@@ -39,7 +39,3 @@ def title_case(col: Column) -> Column:
 def printable(col: Column) -> Column:
     """Delete characters that are not printable."""
     return F.regexp_replace(col, NON_PRINTABLE, "")
-
-
-def nullif_blank(col: Column) -> Column:
-    return F.when(~blank(col), col)

@@ -1,9 +1,8 @@
 """Canonical vendor names for raw vendor spellings.
 
-The alias table is a small lookup: when its row count is within a checked
-bound it is compiled into one column expression (a literal map and an ordered
-``contains`` ladder), so canonicalisation adds no shuffle. A larger table is
-joined once per distinct spelling instead.
+Each distinct spelling is mapped once and joined back. Matches between a spelling and
+the names it contains, or that contain it, are equi-joins on pieces of text: only pieces
+as long as some name, or some spelling, are looked up, whatever the number of aliases.
 """
 
 from __future__ import annotations
@@ -11,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.sqltext import first_match, quote
-from threatlens.functions.sqltext import lookup as sql_lookup
 from threatlens.functions.text import blank, printable, strip, title_case
+from threatlens.session import checkpoint_root
 
 # Company suffixes removed from the end of a name (up to three times), each the
 # last word after a space or comma, in any case, with an optional final dot.
@@ -30,9 +28,6 @@ UNKNOWN = "Unknown"
 
 EXACT, SUBSTRING, FALLBACK = "exact", "substring", "fallback"
 
-# Largest alias table that is broadcast to every task.
-MAX_BROADCAST_ALIASES = 100_000
-
 
 def vendor_key(raw: Column) -> Column:
     """Lower-cased name without non-printables, company suffixes or repeated spaces."""
@@ -42,147 +37,52 @@ def vendor_key(raw: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"\s+", " "))
 
 
-class VendorLookup:
-    """The alias table held as literals: ``alias -> canonical`` and the canonical names.
-
-    Built only from a table whose row count is checked against
-    ``MAX_INLINE_ALIASES``, so the expression it yields stays small.
-    """
-
-    def __init__(self, aliases: dict[str, str]):
-        self.aliases = aliases
-        names = sorted(set(aliases.values()))
-        # Longest lower-cased name first, ties to the smaller name.
-        self.by_length = sorted(names, key=lambda n: (-len(n.lower()), n))
-
+def _explode_pieces(rows: DataFrame, column: str, lengths: Column, out: str) -> DataFrame:
+    """A row for each distinct piece of the column's text that is as long as one of ``lengths``."""
+    text = F.col(column)
+    rows = rows.withColumn("_length", F.explode(lengths)).where(F.col("_length") <= F.char_length(text))
+    starts = F.sequence(F.lit(1), F.char_length(text) - F.col("_length") + 1)
+    found = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, F.col("_length"))))
+    return rows.withColumn(out, F.explode(found)).drop("_length")
 
-# Largest alias table compiled into a column expression (a map literal and a
-# CASE ladder over the canonical names); beyond it the generated code outgrows
-# Java's method size limit, so bigger tables are joined instead.
-MAX_INLINE_ALIASES = 256
 
+def _lengths(rows: DataFrame, column: str) -> Column:
+    """The lengths that occur in a column; never more than the longest has characters."""
+    return F.coalesce(rows.select(F.collect_set(F.char_length(column))).scalar(), F.array().cast("array<int>"))
 
-def load_lookup(aliases: DataFrame, limit: int = MAX_INLINE_ALIASES) -> VendorLookup | None:
-    """Read a small alias table as literals, or None when it holds over ``limit`` rows."""
-    rows = aliases.select("alias", "canonical").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return VendorLookup({r["alias"]: r["canonical"] for r in rows})
-
-
-def with_canonical_vendor(df: DataFrame, col: str, lookup: VendorLookup, out: str,
-                          stage: str | None = None) -> DataFrame:
-    """Add ``out`` (and ``stage``) for the raw vendor names in ``col``.
-
-    The cleaned key and the exact and substring matches are computed as
-    columns one after another, so each expression is evaluated once per row.
-    """
-    key = F.col("_vkey")
-    sub = first_match([(f"contains({quote(n.lower())}, _vkey) OR contains(_vkey, {quote(n.lower())})", n)
-                       for n in lookup.by_length])
-    staged = (df.withColumn("_vkey", vendor_key(F.col(col)))
-              .withColumn("_vexact", sql_lookup("_vkey", sorted(lookup.aliases.items())))
-              .withColumn("_vsub", F.when(F.col("_vexact").isNull(), sub))
-              .withColumn("_vblank", blank(F.col(col))))
-    is_blank = F.col("_vblank")
-    staged = staged.withColumn(
-        out, F.when(is_blank, F.lit(UNKNOWN))
-        .otherwise(F.coalesce(F.col("_vexact"), F.col("_vsub"), title_case(key))))
-    if stage:
-        staged = staged.withColumn(
-            stage, F.when(is_blank, F.lit(None).cast("string"))
-            .when(F.col("_vexact").isNotNull(), EXACT)
-            .when(F.col("_vsub").isNotNull(), SUBSTRING).otherwise(FALLBACK))
-    return staged.drop("_vkey", "_vexact", "_vsub", "_vblank")
 
-
-def substrings(text: Column) -> Column:
-    """Every distinct non-empty substring of ``text`` (quadratic in its length)."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), n)
-    per_start = F.transform(starts, lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(text, i, j - i + 1)))
-    return F.when(n > 0, F.array_distinct(F.flatten(per_start))).otherwise(F.array().cast("array<string>"))
-
-
-def with_empty(parts: Column) -> Column:
-    return F.array_union(parts, F.array(F.lit("")))
-
-
-def _lookup(df: DataFrame, rows_bound: int) -> DataFrame:
-    """Broadcast a lookup table only when its row count is proven small."""
-    return F.broadcast(df) if rows_bound <= MAX_BROADCAST_ALIASES else df
-
-
-def vendor_mapping(spellings: DataFrame, aliases: DataFrame, alias_rows: int | None = None) -> DataFrame:
+def vendor_mapping(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Map distinct spellings ``raw_vendor`` to ``canonical_vendor`` and ``stage``.
 
     Stages: ``exact`` (alias table hit), ``substring`` (the longest canonical
     name that contains the key or is contained in it, ties to the smaller
     name), ``fallback`` (title case of the key); null for blank input, which
-    maps to Unknown. A small alias table is compiled into the expression;
-    a large one is joined, once per distinct spelling.
+    maps to Unknown.
     """
-    lookup = load_lookup(aliases)
-    names = spellings.select(F.col("raw_vendor")).distinct()
-    if lookup is not None:
-        return with_canonical_vendor(names, "raw_vendor", lookup, "canonical_vendor", "stage")
-    return _joined_mapping(names, aliases, alias_rows)
-
-
-def _joined_mapping(names: DataFrame, aliases: DataFrame, alias_rows: int | None) -> DataFrame:
-    if alias_rows is None:
-        alias_rows = aliases.count()
-    names = names.withColumn("_key", vendor_key(F.col("raw_vendor")))
-    alias_tab = _lookup(aliases.select(F.col("alias").alias("_alias"),
-                                       F.col("canonical").alias("_exact")), alias_rows)
-    with_exact = names.join(alias_tab, names["_key"] == alias_tab["_alias"], "left") \
-        .drop("_alias")
-    canon = aliases.select(F.col("canonical").alias("_canon")).distinct().withColumn("_lc", F.lower("_canon"))
-    misses = with_exact.filter(F.col("_exact").isNull()).select("raw_vendor", "_key")
-    # A name and a key match when one contains the other. Both directions are
-    # equi-joins on enumerated substrings, so no pair of spelling and name is
-    # compared unless they share the exact text.
-    # The empty text is part of every text. Adaptive execution broadcasts the
-    # name parts when their measured size is small.
-    name_parts = canon.select("_canon", "_lc", F.explode(with_empty(substrings(F.col("_lc")))).alias("_part"))
-    key_parts = misses.select("raw_vendor", F.explode(with_empty(substrings(F.col("_key")))).alias("_part"))
-    name_holds_key = misses.join(name_parts, misses["_key"] == name_parts["_part"]) \
-        .select("raw_vendor", "_canon", "_lc")
-    key_holds_name = key_parts.join(_lookup(canon, alias_rows), key_parts["_part"] == canon["_lc"]) \
-        .select("raw_vendor", "_canon", "_lc")
-    best = name_holds_key.unionByName(key_holds_name).groupBy("raw_vendor").agg(
-        F.min_by("_canon", F.struct(-F.length("_lc"), F.col("_canon"))).alias("_sub"))
-    mapped = with_exact.join(best, "raw_vendor", "left")
-    is_blank = blank(F.col("raw_vendor"))
-    return mapped.select(
+    # stored, as every step below starts from the few distinct spellings
+    checkpoint_root(spellings.sparkSession)
+    names = spellings.select("raw_vendor").distinct().withColumn("key", vendor_key(F.col("raw_vendor"))).checkpoint()
+    known = names.join(aliases.select(F.col("alias").alias("key"), F.col("canonical").alias("exact")), "key", "left")
+    keys = known.where("exact IS NULL AND key IS NOT NULL").select("key").distinct()
+    canon = aliases.select(F.col("canonical").alias("name")).distinct().withColumn("text", F.lower("name"))
+    in_key = _explode_pieces(keys, "key", _lengths(canon, "text"), "text").join(canon, "text")
+    in_name = _explode_pieces(canon, "text", _lengths(keys, "key"), "key").join(keys, "key")
+    longest = F.min_by("name", F.struct(-F.char_length("text"), "name"))
+    best = in_key.select("key", "name", "text").unionByName(in_name.select("key", "name", "text")).groupBy("key").agg(
+        longest.alias("part"))
+    is_blank, exact, part = blank(F.col("raw_vendor")), F.col("exact"), F.col("part")
+    return known.join(best, "key", "left").select(
         "raw_vendor",
-        F.when(is_blank, F.lit(UNKNOWN))
-        .otherwise(F.coalesce("_exact", "_sub", title_case(F.col("_key")))).alias("canonical_vendor"),
-        F.when(is_blank, F.lit(None).cast("string"))
-        .when(F.col("_exact").isNotNull(), EXACT)
-        .when(F.col("_sub").isNotNull(), SUBSTRING)
-        .otherwise(FALLBACK).alias("stage"),
-    )
+        F.when(is_blank, UNKNOWN).otherwise(F.coalesce(exact, part, title_case(F.col("key")))).alias("canonical_vendor"),
+        F.when(is_blank, F.lit(None)).when(exact.isNotNull(), EXACT).when(part.isNotNull(), SUBSTRING)
+        .otherwise(FALLBACK).alias("stage"))
 
 
-def canonicalise_column(df: DataFrame, col: str, aliases: DataFrame, out: str,
-                        stage: str | None = None, alias_rows: int | None = None) -> DataFrame:
-    """Add ``out`` (and optionally ``stage``) holding the canonical vendor of ``col``.
-
-    With a small alias table this is one column expression and no shuffle;
-    otherwise the distinct spellings are mapped and joined back.
-    """
-    lookup = load_lookup(aliases)
-    if lookup is not None:
-        return with_canonical_vendor(df, col, lookup, out, stage)
-    mapping = _joined_mapping(df.select(F.col(col).alias("raw_vendor")).distinct(), aliases, alias_rows)
-    mapping = mapping.filter(F.col("raw_vendor").isNotNull())
-    joined = df.join(mapping, df[col] == mapping["raw_vendor"], "left").drop("raw_vendor")
-    joined = joined.withColumn(
-        "canonical_vendor",
-        F.when(F.col(col).isNull(), F.lit(UNKNOWN)).otherwise(F.col("canonical_vendor")))
+def canonicalise_column(df: DataFrame, col: str, aliases: DataFrame, out: str, stage: str | None = None) -> DataFrame:
+    """Add ``out`` (and optionally ``stage``) holding the canonical vendor of ``col``."""
+    mapping = vendor_mapping(df.select(F.col(col).alias("raw_vendor")), aliases).where("raw_vendor IS NOT NULL").select(
+        F.col("raw_vendor").alias("_raw"), F.col("canonical_vendor").alias("_canonical"), F.col("stage").alias("_stage"))
+    joined = df.join(mapping, df[col] == mapping["_raw"], "left").withColumn(out, F.coalesce("_canonical", F.lit(UNKNOWN)))
     if stage:
-        joined = joined.withColumnRenamed("stage", stage)
-    else:
-        joined = joined.drop("stage")
-    return joined.withColumnRenamed("canonical_vendor", out)
+        joined = joined.withColumn(stage, F.col("_stage"))
+    return joined.drop("_raw", "_canonical", "_stage")

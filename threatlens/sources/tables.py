@@ -86,10 +86,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in FEED_SCHEMAS:
         reader = reader.schema(FEED_SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
-
-
-def curated(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three curated tables: vulnerabilities, exploited entries, breaches."""
-    return (read_table(spark, base_dir, VULNERABILITIES),
-            read_table(spark, base_dir, EXPLOITED),
-            read_table(spark, base_dir, BREACHES))
