@@ -75,12 +75,9 @@ def canonicalise_vendor_lists(cve_raw: DataFrame, aliases: DataFrame) -> DataFra
     """Each CVE's vendor list mapped element by element, first occurrence kept."""
     elements = cve_raw.select("cve_id", F.posexplode_outer("vendors").alias("pos", "raw"))
     mapped = canonicalise_column(elements, "raw", aliases, "canonical")
-    firsts = mapped.groupBy("cve_id", "canonical").agg(F.min("pos").alias("pos"))
-    lists = firsts.groupBy("cve_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(),
-                                           F.struct("pos", "canonical")))).alias("items"))
-    return lists.select("cve_id", F.transform("items", lambda s: s.getField("canonical"))
-                        .alias("canonical_vendors"))
+    items = F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "canonical"))))
+    return mapped.groupBy("cve_id").agg(items.alias("items")).select(
+        "cve_id", F.array_distinct(F.col("items.canonical")).alias("canonical_vendors"))
 
 
 def classify_industries(rows: DataFrame) -> DataFrame:

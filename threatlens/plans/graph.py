@@ -21,6 +21,8 @@ EXPLOITS, AFFECTS, BREACHED_IN = "EXPLOITS", "AFFECTS", "BREACHED_IN"
 UNKNOWN = "Unknown"
 AFFECTS_PER_INDUSTRY = 10
 SIMILARITY_THRESHOLD = 0.3
+# Parts that one side of the matrix of all industries is dealt into.
+GRID_PARTS = 16
 MAX_PATH_EDGES = 6
 
 VERTEX_COLUMNS = ["id", "label", "key", "severity", "publish_date", "vendor", "is_exploited",
@@ -275,11 +277,13 @@ def industry_similarity(sets: DataFrame) -> DataFrame:
     shared = combos.select(F.explode("combo").alias("industry_a"), "combo", "weight") \
         .select("industry_a", F.explode("combo").alias("industry_b"), "weight") \
         .groupBy("industry_a", "industry_b").agg(F.sum("weight").alias("shared"))
-    ranked = sizes.withColumn("_rank", F.row_number().over(Window.orderBy("industry")))
     count = sizes.select(F.count(F.lit(1))).scalar()
-    grid = ranked.filter(count >= 2).select(F.col("industry").alias("industry_a"), F.col("n").alias("n_a"),
-                                            F.explode(F.sequence(F.lit(1), count)).alias("_rank"))
-    grid = grid.join(ranked.select("_rank", F.col("industry").alias("industry_b"), F.col("n").alias("n_b")), "_rank")
+    # every industry visits all parts of the other side, so no task sees all of them
+    left = sizes.filter(count >= 2).select(F.col("industry").alias("industry_a"), F.col("n").alias("n_a"),
+                                           F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1))).alias("_part"))
+    right = sizes.select(F.col("industry").alias("industry_b"), F.col("n").alias("n_b"),
+                         F.pmod(F.hash("industry"), F.lit(GRID_PARTS)).alias("_part"))
+    grid = left.join(right, "_part")
     pairs = grid.join(shared, ["industry_a", "industry_b"], "left")
     inter = F.coalesce("shared", F.lit(0))
     return pairs.select("industry_a", "industry_b",

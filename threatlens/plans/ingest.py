@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -192,9 +192,11 @@ def ingest_breach_export(rows: DataFrame, keys: tuple[str, ...] = BREACH_KEYS) -
 
 
 # A character reference, a run of other text or a lone '&', so nothing is decoded twice.
-HTML_PARTS = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);|[^&]+|&"
-# Characters by the standard HTML name.
-HTML_NAMES = {"apos": "'", **{name: chr(code) for name, code in name2codepoint.items()}}
+HTML_PARTS = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)|[^&]+|&"
+# Names that also count without a semicolon, even with letters right after them.
+SHORT_NAMES = {name: text for name, text in html5.items() if not name.endswith(";")}
+# What browsers show for the numbers 128 to 159, which pages use as in Windows-1252.
+WINDOWS_CHARACTERS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 # Header keywords in priority order and the field each one names.
 HEADER_KEYWORDS = [
@@ -211,15 +213,22 @@ PAGE_FIELDS = ["organisation", "industry", "breach_type", "breach_date", "record
 
 
 def _character(reference: Column) -> Column:
-    """The character that a reference such as ``&eacute;``, ``&#233;`` or ``&#xE9;`` names, else null."""
+    """The text that a reference such as ``&eacute;``, ``&#233;`` or ``&#xE9`` stands for, else null."""
     hexadecimal = F.lower(F.substring(reference, 3, 1)) == "x"
-    digits = F.regexp_extract(reference, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    digits = F.regexp_extract(reference, r"^&#[xX]?([0-9a-fA-F]+);?$", 1)
     number = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
     valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
-    numbered = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
-    names = F.from_json(F.lit(json.dumps(HTML_NAMES)), "map<string,string>")
-    named = F.try_element_at(names, F.regexp_extract(reference, "^&([a-zA-Z0-9]+);$", 1))
-    return F.when(F.startswith(reference, F.lit("&#")), numbered).when(F.startswith(reference, F.lit("&")), named)
+    numbered = F.when(number.between(128, 159), F.substring(F.lit(WINDOWS_CHARACTERS), number.cast("int") - 127, F.lit(1))) \
+        .otherwise(F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32"))
+
+    def lookup(names: dict[str, str], name: Column) -> Column:
+        return F.try_element_at(F.from_json(F.lit(json.dumps(names)), "map<string,string>"), name)
+
+    begun = [F.concat(lookup(SHORT_NAMES, F.substring(reference, 2, length)), F.substring(reference, length + 2, 1 << 30))
+             for length in range(max(map(len, SHORT_NAMES)), 1, -1)]
+    named = F.coalesce(lookup(html5, F.substring(reference, 2, 1 << 30)), *begun)
+    return F.when(reference == "&amp;", "&").when(F.startswith(reference, F.lit("&#")), numbered) \
+        .when(F.startswith(reference, F.lit("&")), named)
 
 
 def unescape_html(text: Column) -> Column:

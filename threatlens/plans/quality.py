@@ -14,6 +14,7 @@ from threatlens.functions.numbers import round_ratio
 from threatlens.functions.text import blank
 from threatlens.operators.ordering import with_previous
 from threatlens.plans import ingest
+from threatlens.session import checkpoint_root
 
 
 def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
@@ -94,16 +95,17 @@ def load_audit(rows: DataFrame) -> DataFrame:
 
 def cve_kev_overlap(cve_raw: DataFrame, kev_raw: DataFrame, samples: int = 5) -> DataFrame:
     """How many catalogue ids the NVD feed knows, with the smallest unmatched ids."""
-    nvd_ids = cve_raw.select("cve_id").filter(F.col("cve_id").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True))
-    kev_ids = kev_raw.select("cve_id").filter(F.col("cve_id").isNotNull()).distinct()
-    flagged = kev_ids.join(nvd_ids, "cve_id", "left")
-    unmatched = flagged.filter(F.col("_known").isNull())
-    sample = unmatched.orderBy("cve_id").limit(samples).agg(
+    # stored, as both the counts and the sample read it
+    checkpoint_root(cve_raw.sparkSession)
+    ids = cve_raw.select("cve_id", F.lit(False).alias("listed")).unionByName(
+        kev_raw.select("cve_id", F.lit(True).alias("listed"))).filter(F.col("cve_id").isNotNull())
+    listed = ids.groupBy("cve_id").agg(F.bool_or("listed").alias("listed"), F.bool_or(~F.col("listed")).alias("known")) \
+        .filter("listed").select("cve_id", "known").checkpoint()
+    sample = listed.filter(~F.col("known")).orderBy("cve_id").limit(samples).agg(
         F.sort_array(F.collect_list("cve_id")).alias("ids")).select("ids").scalar()
     total = F.count(F.lit(1))
-    matched = F.count_if(F.col("_known").isNotNull())
-    return flagged.agg(total.alias("kev_total"), matched.alias("matched"),
+    matched = F.count_if(F.col("known"))
+    return listed.agg(total.alias("kev_total"), matched.alias("matched"),
                        (total - matched).alias("unmatched"),
                        round_ratio(matched, total, 1, scale=100).alias("overlap_pct")) \
         .withColumn("sample_unmatched", F.coalesce(sample, F.array().cast("array<string>")))
