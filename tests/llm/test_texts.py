@@ -255,3 +255,17 @@ def test_near_pairs_equal_brute_force(spark, least):
     frame = spark.createDataFrame([(row.tobytes(),) for row in prints], "fingerprint binary")
     found = [(bytes(row["a"]), bytes(row["b"])) for row in edit_prints.near_pairs(frame, least).collect()]
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_copies_of_a_toxic_text_do_not_outvote_the_labels(spark):
+    # Made-up prose; one long toxic text has 60 copies, whose 300 words all become voters.
+    rng = np.random.default_rng(4)
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "table", "green") for b in "abcdefgh"]
+    long_text = " ".join(["zorkface", *("".join(rng.choice(list("klmnoprstu"), 8)) for _ in range(300))])
+    texts = [" ".join(rng.choice(words, 9)) + (" zorkface" if k % 8 == 0 else "") for k in range(800)] + [long_text] * 60
+    labels = [int("zorkface" in text) for text in texts]
+    model = toxicity.learn(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                           spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    tests = spark.createDataFrame([("rivera zorkface", 1), ("rivera stoneb", 0), (long_text, 1)], "text string, bad int")
+    scored = tests.select("bad", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    assert all((row["score"] >= 0.3) == bool(row["bad"]) for row in scored)

@@ -4,8 +4,9 @@ Voters are short lists of insults, writing patterns, and words and word beginnin
 that labelled texts single out. The label model treats the true label as hidden and
 estimates by expectation maximisation how often each voter fires on toxic and on
 clean texts; the given labels are one more such voter, so wrong ones are outvoted.
-Voters that fire together beyond what the label explains share one vote. A logistic
-regression on the voters, trained on the model's posteriors, then scores all texts.
+Of voters that fire on nearly the same texts only the broadest is heard, and those that
+fire together beyond what the label explains share one vote. A logistic regression on
+the voters, trained on the model's posteriors, then scores all texts.
 
 Null and empty texts fire no voter and get the score of the intercept.
 """
@@ -75,7 +76,7 @@ class Voters:
         return sorted(k for k, n in found.items() if n >= 1) + [len(self.names) + k for k, p in enumerate(PATTERNS) if p.search(text)]
 
 
-def find_voters(labelled: DataFrame, most: int = 400) -> list[str]:
+def find_voters(labelled: DataFrame) -> list[str]:
     """Terms that toxic texts use clearly more often, the clearest first, after the fixed lists.
 
     ``labelled`` has ``text`` and ``toxic``. Clear means a log-likelihood ratio that
@@ -102,45 +103,105 @@ def find_voters(labelled: DataFrame, most: int = 400) -> list[str]:
                 + F.when(good > 0, good * F.log((1 - part) / (1 - share))).otherwise(0))
     clear = (found.where((F.col("bad") > 2) & (part > 2 * share)).withColumn("gain", gain)
              .where(F.col("gain") > 12 + 2 * np.log(sizes[0])))
-    learned = [r["term"] for r in clear.orderBy(F.desc("gain"), "term").limit(most).collect()]
+    learned = [r["term"] for r in clear.orderBy(F.desc("gain"), "term").collect()]
     return list(dict.fromkeys([*sorted(set().union(*INSULTS.values())), *learned]))
 
 
-def label_model(votes: np.ndarray, gold: np.ndarray, rows: np.ndarray, rounds: int = 15) -> np.ndarray:
+class Votes:
+    """Which voters fire on each kind of row, as pairs, since most voters are silent on most texts."""
+
+    def __init__(self, fired: list[list[int]], voters: int):
+        self.kinds, self.voters = len(fired), voters
+        self.kind = np.repeat(np.arange(self.kinds), [len(found) for found in fired])
+        self.voter = np.array([k for found in fired for k in found], dtype=np.int64)
+
+    def by_kind(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of the voters that fire on each kind."""
+        return np.bincount(self.kind, weights[self.voter], self.kinds)
+
+    def by_voter(self, values: np.ndarray) -> np.ndarray:
+        """Sum of the values of the kinds that each voter fires on."""
+        return np.bincount(self.voter, values[self.kind], self.voters)
+
+    def together(self, rows: np.ndarray, step: int = 2048) -> np.ndarray:
+        """Number of rows on which each two voters both fire."""
+        out = np.zeros((self.voters, self.voters), dtype=np.float32)
+        for start in range(0, self.kinds, step):
+            part = slice(*np.searchsorted(self.kind, [start, start + step]))
+            block = np.zeros((min(step, self.kinds - start), self.voters), dtype=np.float32)
+            block[self.kind[part] - start, self.voter[part]] = 1
+            out += (block * rows[start:start + step, None].astype(np.float32)).T @ block
+        return out
+
+
+def own_voters(votes: Votes, rows: np.ndarray, alike: float = 0.7) -> np.ndarray:
+    """Whether each voter says something of its own: no broader one fires on nearly the same rows.
+
+    Groups of copies make many voters that are really one.
+    """
+    both = votes.together(rows)
+    reach, own = np.diag(both), np.ones(votes.voters, dtype=bool)
+    for k in np.argsort(-reach, kind="stable"):
+        if own[k]:
+            own &= both[k] < alike * (reach + reach[k] - both[k]) + (reach == 0)
+            own[k] = True
+    return own
+
+
+def label_model(votes: Votes, start: np.ndarray, rows: np.ndarray, rounds: int = 15) -> np.ndarray:
     """Posterior probability of the hidden label for each kind of row.
 
-    A kind has its ``votes`` (0 or 1), its given label and its number of ``rows``.
+    ``start`` is a first guess at the label and ``rows`` the number of rows of each kind.
     """
-    votes = np.column_stack([votes, gold]).astype(float)
-    posterior = np.clip(gold.astype(float), 0.05, 0.95)
+    posterior, both = np.clip(start.astype(float), 0.05, 0.95), votes.together(rows)
     for _ in range(rounds):
         toxic, clean = rows * posterior, rows * (1 - posterior)
         # rates with a weak prior that voters fire on toxic texts
-        bad = (toxic @ votes + 0.5) / (toxic.sum() + 5)
-        good = (clean @ votes + 0.05) / (clean.sum() + 5)
-        # what voters still share once the label is known
-        rest = (votes - np.outer(posterior, bad) - np.outer(1 - posterior, good)) * np.sqrt(rows)[:, None]
-        spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
-        together = np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1) ** 2
-        np.fill_diagonal(together, 1)
-        weight = 1 / together.sum(axis=0)
-        fires, silent = weight * np.log(bad / good), weight * np.log((1 - bad) / (1 - good))
-        odds = np.log(toxic.sum() / clean.sum()) + votes @ (fires - silent) + silent.sum()
+        hits = np.column_stack([votes.by_voter(toxic), votes.by_voter(clean)])
+        rates = (hits + [0.5, 0.05]) / (np.array([toxic.sum(), clean.sum()]) + 5)
+        # what voters still share once the label is known: products of each vote less its expected value
+        label = np.column_stack([posterior, 1 - posterior])
+        expected = (label.T * rows) @ label
+        left, right = np.hstack([hits, rates]), np.hstack([rates, hits - rates @ expected])
+        rest = both - (left @ right.T).astype(np.float32)
+        spread = np.sqrt(np.maximum(np.diag(rest), 0)) + 1e-9
+        rest = np.clip(rest / spread[:, None] / spread, 0, 1) ** 2
+        np.fill_diagonal(rest, 1)
+        weight = 1 / rest.sum(axis=0)
+        fires, silent = weight[:, None] * np.log(rates), weight[:, None] * np.log(1 - rates)
+        says = (fires - silent) @ [1, -1]
+        odds = np.log(toxic.sum() / clean.sum()) + votes.by_kind(says) + (silent @ [1, -1]).sum()
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 
-def linear_classifier(votes: np.ndarray, target: np.ndarray, rows: np.ndarray, ridge: float = 0.1,
+def linear_classifier(votes: Votes, target: np.ndarray, rows: np.ndarray, ridge: float = 0.1,
                       steps: int = 12) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression on soft labels, by Newton's method."""
-    votes = np.column_stack([votes, np.ones(len(votes))]).astype(float)
-    weights, penalty = np.zeros(votes.shape[1]), np.full(votes.shape[1], ridge)
-    penalty[-1] = 1e-3
+    """Weights and intercept of a logistic regression on soft labels.
+
+    Newton's method; each step is solved by conjugate gradients, so no table of all pairs of voters is needed.
+    """
+    weights, penalty = np.zeros(votes.voters + 1), np.append(np.full(votes.voters, ridge), 1e-3)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.append(votes.by_voter(values), values.sum())
+
     for _ in range(steps):
-        guess = 1 / (1 + np.exp(-np.clip(votes @ weights, -30, 30)))
-        slope = votes.T @ (rows * (target - guess)) - penalty * weights
-        curve = votes.T @ (votes * (rows * guess * (1 - guess))[:, None]) + np.diag(penalty)
-        weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
+        guess = 1 / (1 + np.exp(-np.clip(votes.by_kind(weights[:-1]) + weights[-1], -30, 30)))
+        curve = rows * guess * (1 - guess)
+        scale = total(curve) + penalty
+        left = total(rows * (target - guess)) - penalty * weights
+        step, toward = np.zeros_like(weights), left / scale
+        size = first = left @ toward
+        for _ in range(200):
+            if size <= 1e-12 * first or not size:
+                break
+            bent = total(curve * (votes.by_kind(toward[:-1]) + toward[-1])) + penalty * toward
+            length = size / (toward @ bent)
+            step, left = step + length * toward, left - length * bent
+            before, size = size, left @ (left / scale)
+            toward = left / scale + size / before * toward
+        weights += np.clip(step, -2, 2)
     return weights[:-1], float(weights[-1])
 
 
@@ -167,15 +228,20 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> tuple[lis
     kinds = labelled.select("toxic", votes("text").alias("fired")).groupBy("toxic", "fired").count().collect()
     if not kinds:
         return names, np.full(voters.size, UNSEEN), -UNSEEN
-    matrix = np.zeros((len(kinds), voters.size))
-    for k, kind in enumerate(kinds):
-        matrix[k, kind["fired"]] = 1
     rows = np.array([kind["count"] for kind in kinds], dtype=float)
-    target = label_model(matrix, np.array([kind["toxic"] for kind in kinds]), rows)
-    weights, intercept = linear_classifier(matrix, target, rows)
+    gold = np.array([kind["toxic"] for kind in kinds])
+    fired = [kind["fired"] for kind in kinds]
+    votes = Votes(fired, voters.size)
+    own = own_voters(votes, rows)
+    fired = [[k for k in found if own[k]] for found in fired]
+    # the given label votes too
+    heard = Votes([found + [voters.size] * toxic for found, toxic in zip(fired, gold)], voters.size + 1)
+    weights, intercept = linear_classifier(Votes(fired, voters.size), label_model(heard, gold, rows), rows)
     # insults that the sample never shows keep a weight of their own
-    unseen = (matrix.sum(axis=0) == 0) & (np.arange(voters.size) < len(names))
-    return names, np.where(unseen, UNSEEN, weights), intercept
+    unseen = (votes.by_voter(rows) == 0) & (np.arange(voters.size) < len(names))
+    weights = np.where(unseen, UNSEEN, weights)
+    kept = [k for k in range(voters.size) if own[k] or k >= len(names)]
+    return [names[k] for k in kept if k < len(names)], weights[kept], intercept
 
 
 def toxicity(text: Column, model: tuple[list[str], np.ndarray, float]) -> Column:
