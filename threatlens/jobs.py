@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, layers, quality
+from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, layers, likelihood, quality, releases
 from threatlens.session import fresh_folder, is_folder
 from threatlens.sources import curated, snapshots
 from threatlens.streaming import feed
@@ -212,8 +212,29 @@ def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
                                     _breach_keys(spark, base_dir))
 
 
+def kev_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each release of the exploited catalogue added, changed or withdrew."""
+    return releases.kev_catalog_changes(read_table(spark, base_dir, KEV_CATALOG))
+
+
+def exploitation_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each CVE is to be listed as exploited. What was learned is stored and then read back to score."""
+    labelled = likelihood.with_listed(_v(spark, base_dir), _k(spark, base_dir))
+    folder = fresh_folder(spark, "likelihood")
+    likelihood.learn(labelled).write.parquet(folder)
+    return likelihood.score(labelled, spark.read.parquet(folder), "listed").select("cve_id", "listed", "likelihood")
+
+
 # Loads into the curated tables
 
+def merge_breach_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One breach table from the export and the archived web pages, written whole under the checkpoint root."""
+    merged = cleaning.merge_breach_sources(_breach_raw_ordered(spark, base_dir),
+                                           ingest.extract_breach_tables(read_table(spark, base_dir, BREACH_PAGES)))
+    written = curated.replace_table(spark, fresh_folder(spark, "breaches"), merged, layers.SORT_KEYS[BREACHES])
+    return merged if written is None else spark.read.parquet(written)
+
+
 def load_vulnerabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     batch = clean_vulnerabilities(spark, base_dir)
     accepted, _ = curated.split_by_width(batch, WIDTH_LIMITS[VULNERABILITIES])

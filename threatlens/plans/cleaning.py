@@ -189,11 +189,11 @@ def distinct_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
     return first_per_key(rows, [F.lower(strip(F.col("organisation"))), F.col("breach_date")], ["first_row_no"])
 
 
-def number_breaches(breaches: DataFrame) -> DataFrame:
-    """Distinct breaches with ids 1, 2, ... in input order."""
+def number_breaches(breaches: DataFrame, *others: str) -> DataFrame:
+    """Distinct breaches with ids 1, 2, ... in input order, and the columns ``others``."""
     numbered = number_rows(breaches, ["first_row_no"], out="id")
     return numbered.select("id", "organisation", "industry", "breach_type", "breach_date",
-                           "records_exposed", "state")
+                           "records_exposed", "state", *others)
 
 
 def clean_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
@@ -201,6 +201,27 @@ def clean_breaches(breach_raw_ordered: DataFrame) -> DataFrame:
     return number_breaches(distinct_breaches(breach_raw_ordered))
 
 
+def merge_breach_sources(export_ordered: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """Breaches of the export and of the web pages, cleaned as one input that starts with the export.
+
+    Of rows with the same organisation and date the first stays whole; ``in_export`` and ``in_pages`` say
+    which sources have one.
+    """
+    def placed(rows: DataFrame, pages: bool, *place: str) -> DataFrame:
+        order = F.struct(F.lit(pages).alias("pages"), *(
+            F.col(name).cast("long").alias(f"place{i}") for i, name in enumerate(place)))
+        return rows.select("organisation", "industry", "breach_type", "breach_date", "records_exposed", "state",
+                           order.alias("first_row_no"))
+
+    rows = breach_rows_to_clean(placed(export_ordered.withColumn("_none", F.lit(0)), False, "first_row_no", "_none")
+                                .unionByName(placed(page_rows, True, "page_id", "row_index")))
+    pages = F.col("first_row_no.pages")
+    merged = rows.groupBy(F.lower(strip(F.col("organisation"))), F.col("breach_date").alias("_day")).agg(
+        F.min(F.struct("first_row_no", *[name for name in rows.columns if name != "first_row_no"])).alias("first"),
+        F.bool_or(~pages).alias("in_export"), F.bool_or(pages).alias("in_pages"))
+    return number_breaches(merged.select("first.*", "in_export", "in_pages"), "in_export", "in_pages")
+
+
 def _funnel(name: str, rows: DataFrame, kept: Column, key: Column | None = None) -> DataFrame:
     """One row of counts for a dataset in a single aggregation pass.
 
