@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.plans import analysis, cleaning, dashboard, enrich, graph, ingest, layers, likelihood, quality, releases
+from threatlens.plans import (analysis, cleaning, dashboard, enrich, extraction, graph, graph_store, ingest, layers,
+                              likelihood, quality, releases)
 from threatlens.session import fresh_folder, is_folder
 from threatlens.sources import curated, snapshots
 from threatlens.streaming import feed
@@ -259,7 +260,10 @@ def raw_layer_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_curated_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the cleaned feeds into a copy of the curated tables under the checkpoint root, rebuild the
     industry summary and report, per table, rows attempted, written, rejected and held afterwards."""
-    root = fresh_folder(spark, "curated")
+    return _refresh_curated(spark, base_dir, fresh_folder(spark, "curated"))
+
+
+def _refresh_curated(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     for name in (VULNERABILITIES, EXPLOITED, BREACHES):
         curated.commit_version(spark, f"{root}/{name}", read_table(spark, base_dir, name))
     return layers.load_curated(spark, _cve_raw(spark, base_dir), _kev_raw(spark, base_dir),
@@ -337,6 +341,17 @@ def persist_graph(spark: SparkSession, base_dir: str, folder: str) -> Graph:
     return Graph(spark, base_dir).persist(folder)
 
 
+def refresh_threat_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the graph of the curated tables, refresh these from the feeds, merge the graph that they give then and
+    report, per kind of vertex and edge, what was created and changed."""
+    root = fresh_folder(spark, "threat-graph")
+    curated.commit_version(spark, f"{root}/graph", graph_store.graph_rows(
+        _v(spark, base_dir), _k(spark, base_dir), _b(spark, base_dir)))
+    _refresh_curated(spark, base_dir, root)
+    refreshed = (curated.read_current(spark, f"{root}/{name}") for name in (VULNERABILITIES, EXPLOITED, BREACHES))
+    return graph_store.merge_graph(spark, f"{root}/graph", graph_store.graph_rows(*refreshed))
+
+
 def graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     return Graph(spark, base_dir).vertices
 
@@ -569,6 +584,17 @@ def publish_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return sent.select("topic", F.get_json_object("value", "$.cve_id").alias("cve_id"), "value")
 
 
+def extract_and_publish_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every record of the three stored feeds, keep a JSON backup of each feed and return the messages."""
+    records = extraction.feed_records(read_table(spark, base_dir, NVD_PAGES), read_table(spark, base_dir, KEV_CATALOG),
+                                      read_table(spark, base_dir, BREACH_ROWS))
+    sent, report = extraction.publish_feeds(spark, records, fresh_folder(spark, "feeds"))
+    for row in report.collect():
+        LOG.info("%(topic)s: %(fetched)d records fetched, %(published)d published, %(skipped)d skipped, %(failed)d failed",
+                 row.asDict())
+    return sent.withColumnRenamed("key", "record_key")
+
+
 def _message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored messages as a stream, whether the table is one file or a folder of part files."""
     path = table_path(base_dir, FEED_MESSAGES)
@@ -596,6 +622,12 @@ def stream_upsert_cves(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.cve_upsert().table(_drained(spark, base_dir, feed.CVE_TOPIC))
 
 
+def cve_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each CVE record in the message stream, written as a table under the checkpoint root."""
+    history = feed.cve_upsert().history(_drained(spark, base_dir, feed.CVE_TOPIC))
+    return spark.read.parquet(curated.commit_version(spark, fresh_folder(spark, "cve-history"), history))
+
+
 def stream_upsert_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the CVE topic into the raw CVE table and report applied messages per micro-batch."""
     return feed.upsert_totals(_drained(spark, base_dir, feed.CVE_TOPIC), feed.cve_upsert())

@@ -10,8 +10,9 @@ small DataFrame of counts describing what it did.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.functions.text import strip
@@ -36,6 +37,31 @@ def _table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+class MatchedRows(NamedTuple):
+    """Rows of a table (``o_<column>``) beside the batch rows with their key (``b_<column>``)."""
+
+    rows: DataFrame
+    in_old: Column
+    in_new: Column
+    same: Column  # no value differs
+    merged: list[Column]  # the batch row where there is one, else the old row
+
+
+def match_rows(old: DataFrame, batch: DataFrame, keys: Sequence[str]) -> MatchedRows:
+    """Every row of both tables, matched by ``keys``; null keys match each other."""
+    columns = batch.columns
+    o = old.select(*[F.col(c).alias(f"o_{c}") for c in columns], F.lit(True).alias("_old"))
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns], F.lit(True).alias("_new"))
+    cond = [o[f"o_{k}"].eqNullSafe(b[f"b_{k}"]) for k in keys]
+    in_new, in_old = F.col("_new").isNotNull(), F.col("_old").isNotNull()
+    same = F.lit(True)
+    for c in columns:
+        if c not in keys:
+            same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
+    return MatchedRows(o.join(b, cond, "full_outer"), in_old, in_new, same, [
+        F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in columns])
+
+
 def upsert_table(spark: SparkSession, folder: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``batch`` (one row per key) into the table in ``folder`` and commit it.
 
@@ -43,26 +69,16 @@ def upsert_table(spark: SparkSession, folder: str, batch: DataFrame, keys: Seque
     row: rows_in, inserted, modified (some value changed) and unchanged. A
     rerun with the same batch commits the same rows and counts no change.
     """
-    keys = list(keys)
-    columns = batch.columns
     old = curated.read_current(spark, folder)
     if old is None:
         old = spark.createDataFrame([], batch.schema)
-    values = [c for c in columns if c not in keys]
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in columns], F.lit(True).alias("_old"))
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns], F.lit(True).alias("_new"))
-    cond = [o[f"o_{k}"].eqNullSafe(b[f"b_{k}"]) for k in keys]
-    in_new, in_old = F.col("_new").isNotNull(), F.col("_old").isNotNull()
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"b_{c}"))
+    rows, in_old, in_new, same, merged = match_rows(old, batch, keys)
     counts = Observation("upsert")
     # counted while the rows are written
-    joined = o.join(b, cond, "full_outer").observe(
+    joined = rows.observe(
         counts, F.count_if(in_new).alias("rows_in"), F.count_if(in_new & ~in_old).alias("inserted"),
         F.count_if(in_new & in_old & ~same).alias("modified"), F.count_if(in_new & in_old & same).alias("unchanged"))
-    curated.commit_version(spark, folder, joined.select(
-        *[F.when(in_new, F.col(f"b_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in columns]))
+    curated.commit_version(spark, folder, joined.select(*merged))
     found = counts.get
     names = ["rows_in", "inserted", "modified", "unchanged"]
     return spark.createDataFrame([tuple(found[name] for name in names)], ", ".join(f"{name} bigint" for name in names))
