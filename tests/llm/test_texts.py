@@ -6,8 +6,10 @@ import re
 import time
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -200,6 +202,32 @@ def test_a_rare_language_keeps_its_contexts(spark):
     assert learned.bits([language.letters("lia neo")])[0].argmin() == 1
 
 
+def test_code_lengths_equal_a_plain_model_however_many_languages():
+    # Invented languages over a few letters, so that most share some runs and lack others.
+    rng = np.random.default_rng(6)
+    samples = {f"l{k:02d}": "".join(rng.choice(list("abcdefgh")[k % 5:k % 5 + 3] + [" "], 60)) for k in range(40)}
+    counts = {lang: Counter(data[at - length:at] for length in range(1, language.ORDER + 2)
+                            for at in range(max(length, language.ORDER + 1), len(data) + 1))
+              for lang, data in ((lang, language.letters(text)) for lang, text in samples.items())}
+    table = pd.DataFrame([(lang, len(run), int.from_bytes(run, "big"), n) for lang, runs in counts.items() for run, n in runs.items()],
+                         columns=["lang", "length", "run", "n"])
+    trees = language.ContextTrees(table)
+    assert sum(len(direct.bits) for direct, _ in trees.levels) == len(table)  # nothing is kept for what a language lacks
+
+    def cost(seen, run):
+        if not run:
+            return 8
+        after = [n for other, n in seen.items() if len(other) == len(run) and other[:-1] == run[:-1]]
+        if run in seen:
+            return np.log2((sum(after) + len(after)) / seen[run])
+        return (np.log2((sum(after) + len(after)) / len(after)) if after else 0) + cost(seen, run[1:])
+
+    texts = [language.letters(text) for text in ("abc bca", "hgf ab zé", "", "ddd " * 9)]
+    expected = [[sum(cost(counts[lang], text[max(0, at - language.ORDER):at + 1]) for at in range(language.ORDER, len(text)))
+                 for lang in trees.languages] for text in texts]
+    assert np.allclose(trees.bits(texts), expected, rtol=1e-5)
+
+
 def test_toxicity_learns_unlisted_words(spark):
     # Made-up insult "zorkface" among made-up prose.
     rng = np.random.default_rng(2)

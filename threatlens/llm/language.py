@@ -3,9 +3,10 @@
 For each language a tree of byte contexts of up to ``ORDER`` bytes counts what
 followed them in labelled texts. A byte costs the bits of its probability in the
 longest context that the language knows; if it never followed there, an escape is
-paid and the next shorter context decides. Statistics stay frozen, so the cost of
-each run of bytes is the same everywhere: it is tabled once for all languages. The
-language with the shortest code wins.
+paid and the next shorter context decides. Statistics stay frozen, so each kind of
+run of bytes is priced once for a batch of texts. What a language has never seen
+takes no memory, so the trees grow with the labelled texts and not with the number
+of languages times all runs. The language with the shortest code wins.
 
 Letters are lower-cased and all else counts as one space. A text that is null or
 has no letter is ``und`` with score 0. Without labelled texts every text is ``und``.
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 #: Bytes in the longest context.
 ORDER = 3
 
-#: Bytes scored at once.
-STEP = 1 << 19
+#: Bytes times languages scored at once.
+STEP = 1 << 21
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 FREE = np.uint64(2 ** 64 - 1)
@@ -78,6 +79,25 @@ class Table:
         return rows
 
 
+class Bits:
+    """For each key, bits in those languages that know it."""
+
+    def __init__(self, keys: np.ndarray, owners: np.ndarray, languages: np.ndarray, bits: np.ndarray):
+        """Entries belong to the key at their place in ``owners``."""
+        order = np.argsort(owners, kind="stable")
+        self.table, self.starts = Table(keys), np.searchsorted(owners[order], np.arange(len(keys) + 1))
+        self.languages, self.bits = languages[order].astype(np.int32), bits[order].astype(np.float32)
+
+    def find(self, keys: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """All entries of the keys: the places of key and language, and the bits."""
+        rows = self.table.find(keys)
+        known = np.flatnonzero(rows >= 0)
+        starts, ends = self.starts[rows[known]], self.starts[rows[known] + 1]
+        sizes = ends - starts
+        entries = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+        return (np.repeat(known, sizes), self.languages[entries]), self.bits[entries]
+
+
 class ContextTrees:
     """Code lengths in bits under the frozen context trees of all languages."""
 
@@ -85,51 +105,42 @@ class ContextTrees:
         """``counts``: columns lang, length, run, n; runs of 1 to ``ORDER`` + 1 bytes."""
         self.languages = sorted(counts["lang"].unique())
         column = {lang: k for k, lang in enumerate(self.languages)}
-        self.levels = []  # for each length of run: its table and costs, its contexts and their escapes
+        self.levels = []  # for each length of run: what its last byte costs, and what leaving its context costs
         for length in range(1, ORDER + 2):
             own = counts[counts["length"] == length]
+            spoken, times = own["lang"].map(column).to_numpy("int64"), own["n"].to_numpy("float64")
             run, where = np.unique(own["run"].to_numpy("uint64"), return_inverse=True)
             context, within = np.unique(run >> np.uint64(8), return_inverse=True)
-            costs = self.cost(run, length - 1)
-            escapes = np.zeros((len(context), len(self.languages)), dtype=np.float32)
-            spoken, times = own["lang"].map(column).to_numpy("int64"), own["n"].to_numpy("float64")
-            for k in column.values():  # one at a time, as runs times languages can be many
-                seen = np.bincount(where[spoken == k], times[spoken == k], len(run))
-                total = np.bincount(within, seen, len(context))
-                kinds = np.bincount(within, seen > 0, len(context))
-                both = np.maximum(total + kinds, 1)
-                escape = np.where(total > 0, np.log2(both / np.maximum(kinds, 1)), 0)
-                direct = np.log2(both[within] / np.maximum(seen, 1))
-                costs[:, k] = np.where(seen > 0, direct, escape[within] + costs[:, k])
-                escapes[:, k] = escape
-            self.levels.append((Table(run), costs, Table(context), escapes))
+            # contexts by language
+            pairs, pair = np.unique(within[where] * len(column) + spoken, return_inverse=True)
+            kinds = np.bincount(pair)
+            both = np.bincount(pair, times) + kinds
+            self.levels.append((Bits(run, where, spoken, np.log2(both[pair] / times)),
+                                Bits(context, pairs // len(column), pairs % len(column), np.log2(both / kinds))))
 
     def cost(self, run: np.ndarray, length: int) -> np.ndarray:
         """Bits that the last byte of each run costs in each language, given the ``length`` - 1 bytes before."""
         if not length:
             return np.full((len(run), len(self.languages)), 8, dtype=np.float32)
-        table, costs, contexts, escapes = self.levels[length - 1]
-        run = run & np.uint64(2 ** (8 * length) - 1)
-        rows = table.find(run)
-        out = costs[rows] if len(costs) else np.zeros((len(run), len(self.languages)), dtype=np.float32)
-        new = np.flatnonzero(rows < 0)
-        if len(new):
-            out[new] = self.cost(run[new], length - 1)
-            context = contexts.find(run[new] >> np.uint64(8))
-            known = context >= 0
-            out[new[known]] += escapes[context[known]]
+        out = self.cost(run & np.uint64(2 ** (8 * length - 8) - 1), length - 1)
+        direct, escapes = self.levels[length - 1]
+        places, bits = escapes.find(run >> np.uint64(8))
+        out[places] += bits
+        places, bits = direct.find(run)
+        out[places] = bits
         return out
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """Code length of each text in each language; texts start with ``ORDER`` spaces."""
         out = np.zeros((len(texts), len(self.languages)))
         parts, owners, size = [], [], 0
+        step = max(STEP // len(self.languages), 1 << 12)
         for k, text in enumerate(texts):
-            for start in range(0, len(text), STEP):
-                parts.append(text[max(0, start - ORDER):start + STEP])
+            for start in range(0, len(text), step):
+                parts.append(text[max(0, start - ORDER):start + step])
                 owners.append(k)
                 size += len(parts[-1])
-                if size >= STEP:
+                if size >= step:
                     self._add(out, parts, owners)
                     parts, owners, size = [], [], 0
         if parts:
@@ -137,7 +148,8 @@ class ContextTrees:
         return out
 
     def _add(self, out: np.ndarray, parts: list[bytes], owners: list[int]) -> None:
-        costs = self.cost(runs(np.frombuffer(b"".join(parts), dtype=np.uint8), ORDER + 1), ORDER + 1)
+        kinds, places = np.unique(runs(np.frombuffer(b"".join(parts), dtype=np.uint8), ORDER + 1), return_inverse=True)
+        costs = self.cost(kinds, ORDER + 1)[places]
         starts = np.cumsum([0, *map(len, parts[:-1])])
         for lead in range(ORDER):
             costs[starts + lead] = 0
