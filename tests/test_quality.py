@@ -5,8 +5,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from threatlens import jobs
+from threatlens.functions.text import digest
+from threatlens.operators.ordering import with_previous
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -92,6 +95,38 @@ def test_load_audit_matches_sequential_upserts(spark, folder):
                    "unchanged": counts["unchanged"], "skipped": counts["skipped"], "errors": 0}
 
 
+def test_load_audit_shuffles_each_line_twice(spark):
+    plan = jobs.load_audit(spark, _base("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 3, 1000])
+def test_previous_row_of_a_key(spark, bucket_rows):
+    # made-up rows: one key has half of them, keys and values may be null, and positions have gaps
+    rows = [(None if k % 7 == 1 else "hot" if k % 2 else f"k{k % 5}", k % 3 or None, 3 * k, None if k % 4 == 1 else f"v{k}")
+            for k in range(60)]
+    last, expected = {}, set()
+    for name, part, at, value in rows:
+        expected.add((name, part, at, value, last.get((name, part))))
+        last[name, part] = value
+    df = spark.createDataFrame(rows, "name string, part int, at long, value string").repartition(3)
+    found = with_previous(df, ["name", "part"], "at", F.col("value"), "before", bucket_rows)
+    assert found.columns == [*df.columns, "before"]
+    found = [tuple(row) for row in found.collect()]
+    assert len(found) == len(rows) and set(found) == expected
+    # a row without a position follows no other and comes before the rest
+    df = spark.createDataFrame([("a", None, "x"), ("a", 5, "y"), ("b", 0, "z")], "name string, at long, value string")
+    found = with_previous(df, ["name"], "at", F.col("value"), "before", bucket_rows).collect()
+    assert {tuple(row) for row in found} == {("a", None, "x", None), ("a", 5, "y", "x"), ("b", 0, "z", None)}
+
+
+def test_digests_tell_borders_apart(spark):
+    rows = [("ab", "c"), ("a", "bc"), ("", "abc"), ("a,b", "c"), ("a", "b,c"), ("é", ""), ("", "é"), ("ab", "c")]
+    found = spark.createDataFrame(rows, "a string, b string").select(digest(F.col("a"), F.col("b")).alias("d")).collect()
+    assert len({bytes(row["d"]) for row in found}) == len(set(rows))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_extraction_audit(spark, folder):
     base = _base(folder)

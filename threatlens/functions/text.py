Load audit: shuffle a digest of each breach line, and only twice

Symptom: load_audit shuffled 55 MB for a breach export of about 0.01 GB.
Evidence: The plan had six exchanges. Each line's previous line was found with two windows, an aggregation and a join, and all of them moved the texts of the line.
Fix: Lines are compared by a SHA-256 digest of their values, so texts stay where they are read. The first lines of a key's buckets meet in a second window, which replaces the aggregation and the join. The counts are the same.
Effect: at 1 GB of input CPU 272 -> 208 s, shuffle 0.56 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 35 MB; at 6 GB of input CPU 700 -> 391 s, shuffle 3.40 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 239 -> 75 MB; with hot keys, at 1 GB of input CPU 276 -> 199 s, shuffle 0.56 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 69 -> 35 MB.

@@ -26,6 +26,12 @@ def blank(col: Column) -> Column:
     return col.isNull() | (strip(col) == "")
 
 
+def digest(*texts: Column) -> Column:
+    """SHA-256 of several texts that are not null; their lengths lead, so ``ab, c`` and ``a, bc`` differ."""
+    lengths = [F.octet_length(text).cast("string") for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def title_case(col: Column) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter.
 

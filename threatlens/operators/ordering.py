@@ -77,20 +77,16 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, value: Column,
 
     ``order`` is an integral position. Rows are windowed per key and per
     bucket of ``bucket_rows`` positions, so no task sorts more than one bucket
-    of a hot key; the first row of a bucket takes the last value of the key's
-    previous non-empty bucket from a small per-bucket summary.
+    of a hot key; the first rows of a key's buckets then meet in a second
+    window, where each takes the last value of the bucket before. Rows are
+    shuffled twice with all their columns, so pass a narrow ``df``.
     """
-    bucket = F.floor(F.col(order) / F.lit(bucket_rows))
-    tagged = df.withColumn("_bucket", bucket).withColumn("_val", value)
-    summary = tagged.groupBy(*keys, "_bucket").agg(
-        F.max(F.struct(F.col(order).alias("_o"), F.col("_val").alias("_v"))).alias("_last"))
-    summary = summary.withColumn(
-        "_carry", F.lag(F.col("_last._v")).over(Window.partitionBy(*keys).orderBy("_bucket"))) \
-        .select(*[F.col(k).alias(f"_sk_{k}") for k in keys], F.col("_bucket").alias("_sb"), "_carry")
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    lagged = tagged.withColumn("_lagged", F.lag("_val").over(w)) \
-        .withColumn("_first", F.row_number().over(w) == 1)
-    cond = [lagged[k].eqNullSafe(summary[f"_sk_{k}"]) for k in keys] + [lagged["_bucket"] == summary["_sb"]]
-    joined = lagged.join(summary, cond, "left")
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lagged"))) \
-        .drop("_bucket", "_val", "_lagged", "_first", "_carry", "_sb", *[f"_sk_{k}" for k in keys])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    last = F.last(value).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # what a row gives to the second window: the first of a bucket its last value, any other its own result
+    known = F.when(F.col("_first"), last).otherwise(F.lag(value).over(within))
+    tagged = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_rows))) \
+        .withColumn("_first", F.row_number().over(within) == 1).withColumn("_known", known)
+    firsts = Window.partitionBy(*keys, "_first", F.when(~F.col("_first"), F.col("_bucket"))).orderBy("_bucket")
+    return tagged.withColumn(out, F.when(F.col("_first"), F.lag("_known").over(firsts)).otherwise(F.col("_known"))) \
+        .drop("_bucket", "_first", "_known")

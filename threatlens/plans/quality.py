@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.counts import record_count
 from threatlens.functions.numbers import round_ratio
-from threatlens.functions.text import blank
+from threatlens.functions.text import blank, digest
 from threatlens.operators.ordering import with_previous
 from threatlens.plans import ingest
 from threatlens.session import checkpoint_root
@@ -82,9 +82,11 @@ def load_audit(rows: DataFrame) -> DataFrame:
     A line is skipped (blank organisation), inserted (new key), modified (a
     value differs from the key's previous line) or unchanged.
     """
-    lines = ingest.breach_export_lines(rows)
-    values = F.struct(*[F.col(c) for c in ingest.BREACH_RAW_COLUMNS])
-    with_prev = with_previous(lines, ["organisation", "breach_date"], "row_no", values, "_prev")
+    # only a digest of each line's values is shuffled, not its texts
+    values = F.col("_values")
+    lines = ingest.breach_export_lines(rows).select(
+        *ingest.BREACH_KEYS, "row_no", digest(*[F.col(c) for c in ingest.BREACH_RAW_COLUMNS]).alias("_values"))
+    with_prev = with_previous(lines, ingest.BREACH_KEYS, "row_no", values, "_prev")
     kept, known = F.col("organisation") != "", F.col("_prev").isNotNull()
     same = F.col("_prev").eqNullSafe(values)
     return with_prev.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(kept & ~known).alias("inserted"),
